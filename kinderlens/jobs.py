@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kinderlens.config import DEFAULTS, ReportSettings
-from kinderlens.plans import activity, affiliation, centers, extracts, leavers, users
+from kinderlens.plans import activity, affiliation, centers, extracts, leavers, quality, users
+from kinderlens.session import shared_folder
 from kinderlens.sources.activity_log import latest_log_day, scan_daily_log
 from kinderlens.sources.tables import ServiceTables, load_tables
 
@@ -205,11 +206,6 @@ def active_center_daily(spark: SparkSession, root: str, max_centers="default") -
     return activity.active_center_daily(t, t.activity_log, _settings(max_centers))
 
 
-def monthly_active_centers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    t = load_tables(spark, root)
-    return activity.monthly_active_centers(t, t.activity_log, run_date(t, as_of))
-
-
 def center_event_counts(spark: SparkSession, root: str) -> DataFrame:
     return activity.center_event_counts(load_tables(spark, root).activity_log)
 
@@ -236,3 +232,28 @@ def approx_top_active_centers(spark: SparkSession, root: str, k: int = 100) -> D
 
 def report_window(spark: SparkSession, root: str) -> DataFrame:
     return activity.report_window(load_tables(spark, root).activity_log)
+
+
+def monthly_active_centers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Centers active in the month before ``as_of``'s month. By default ``as_of`` is the first
+    day of the month after the latest filed day, so the latest month in the log is covered."""
+    t = load_tables(spark, root)
+    if as_of is None:
+        latest = run_date(t, None)
+        as_of = (latest.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    return activity.monthly_active_centers(t, t.activity_log, run_date(t, as_of))
+
+
+def dangling_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dangling_references(load_tables(spark, root))
+
+
+def load_service_tables(spark: SparkSession, root: str, staging_root: str | None = None) -> DataFrame:
+    """Stage the service tables under ``staging_root`` (default: the shared folder)."""
+    staging_root = staging_root or f"{shared_folder(spark)}/kinderlens/staging/{_slug(root)}"
+    return quality.load_service_tables(spark, root, staging_root)
+
+
+def _slug(path: str) -> str:
+    """A folder name that tells output of different table roots apart."""
+    return "".join(ch if ch.isalnum() else "_" for ch in path.strip("/")) or "root"
