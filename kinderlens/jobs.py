@@ -12,9 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from kinderlens.config import DEFAULTS, ReportSettings
-from kinderlens.plans import activity, affiliation, centers, extracts, leavers, quality, users
-from kinderlens.session import shared_folder
-from kinderlens.sources.activity_log import latest_log_day, scan_daily_log
+from kinderlens.plans import activity, affiliation, centers, extracts, ingest, leavers, monthly, quality, users
+from kinderlens.session import NoSharedFolder, ensure_checkpoint_dir, shared_folder
+from kinderlens.sinks import documents, ndjson, snapshots
+from kinderlens.streaming import log_stream
+from kinderlens.sources import activity_log as log_source
+from kinderlens.sources.activity_log import latest_log_day
 from kinderlens.sources.tables import ServiceTables, load_tables
 
 
@@ -181,9 +184,10 @@ def monthly_leavers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 # Activity log -------------------------------------------------------------
 
-def scan_daily_log_job(spark: SparkSession, root: str, day=None) -> DataFrame:
+def scan_daily_log(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """The rows filed under ``day`` (default: the latest filed day)."""
     t = load_tables(spark, root)
-    return scan_daily_log(t.activity_log, run_date(t, day))
+    return log_source.scan_daily_log(t.activity_log, run_date(t, day))
 
 
 def active_center_ids(spark: SparkSession, root: str, as_of=None, max_centers="default") -> DataFrame:
@@ -257,3 +261,105 @@ def load_service_tables(spark: SparkSession, root: str, staging_root: str | None
 def _slug(path: str) -> str:
     """A folder name that tells output of different table roots apart."""
     return "".join(ch if ch.isalnum() else "_" for ch in path.strip("/")) or "root"
+
+
+# Publishing -------------------------------------------------------------------
+
+def _published_root(spark: SparkSession, root: str, out_root: str | None) -> str:
+    return out_root or f"{shared_folder(spark)}/kinderlens/published/{_slug(root)}"
+
+
+def encode_documents(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The user_count report as documents of the run date's index."""
+    t = load_tables(spark, root)
+    day = run_date(t, as_of)
+    numbered = documents.number_user_count(affiliation.user_count(t))
+    return documents.encode_documents(numbered, monthly.index_name("user_count", day))
+
+
+def write_snapshot(spark: SparkSession, root: str, as_of=None, out_root: str | None = None) -> DataFrame:
+    """Publish center_count as the run date's snapshot and return the snapshot read back."""
+    t = load_tables(spark, root)
+    day = run_date(t, as_of)
+    published = _published_root(spark, root, out_root)
+    name = monthly.index_name("center_count", day)
+    snapshots.write_snapshot(documents.number_center_count(centers.center_count(t)), published, name)
+    return snapshots.read_snapshot(spark, published, name)
+
+
+def export_snapshot_ndjson(spark: SparkSession, root: str, as_of=None, out_root: str | None = None) -> DataFrame:
+    """Write center_count as a bulk NDJSON body into the date's folder; return its lines."""
+    t = load_tables(spark, root)
+    day = run_date(t, as_of)
+    name = monthly.index_name("center_count", day)
+    folder = f"{_published_root(spark, root, out_root)}/bulk/{name}"
+    return ndjson.write_bulk_ndjson(documents.number_center_count(centers.center_count(t)), name, folder)
+
+
+def upsert_snapshot_documents(spark: SparkSession, root: str, as_of=None, out_root: str | None = None) -> DataFrame:
+    """Merge center_count into the stored snapshot of the run date by document id."""
+    t = load_tables(spark, root)
+    day = run_date(t, as_of)
+    ensure_checkpoint_dir(spark)
+    return snapshots.upsert_snapshot(
+        spark, documents.number_center_count(centers.center_count(t)),
+        _published_root(spark, root, out_root), monthly.index_name("center_count", day),
+    )
+
+
+def monthly_service_report(spark: SparkSession, root: str, as_of=None, max_centers="default",
+                           out_root: str | None = None) -> DataFrame:
+    t = load_tables(spark, root)
+    return monthly.publish_monthly_report(
+        t, run_date(t, as_of), _published_root(spark, root, out_root), _settings(max_centers)
+    )
+
+
+def month_end_run_dates(tables: ServiceTables) -> list[dt.date]:
+    """The last filed day of every calendar month in the log (one small row per month)."""
+    from pyspark.sql import functions as F
+
+    rows = (
+        tables.activity_log.groupBy(F.trunc("log_date", "MM")).agg(F.max("log_date").alias("d")).collect()
+    )
+    return sorted(r["d"] for r in rows)
+
+
+def monthly_report_backfill(spark: SparkSession, root: str, dates=None, max_centers="default",
+                            out_root: str | None = None) -> DataFrame:
+    """Republish the monthly report for ``dates`` (default: every month end in the log)."""
+    t = load_tables(spark, root)
+    days = [run_date(t, d) for d in dates] if dates is not None else month_end_run_dates(t)
+    return monthly.backfill_monthly_reports(t, days, _published_root(spark, root, out_root), _settings(max_centers))
+
+
+# Ingestion and streams -----------------------------------------------------------
+
+def _stream_folder(spark: SparkSession, root: str, name: str) -> str:
+    return f"{shared_folder(spark)}/kinderlens/streams/{_slug(root)}/{name}"
+
+
+LOG_FILES = "activity_log*.parquet"
+
+
+def ingest_activity_log(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Load the raw log under ``root`` into a log_date-partitioned table (default: shared folder)."""
+    table = table or f"{shared_folder(spark)}/kinderlens/log/{_slug(root)}"
+    return ingest.ingest_activity_log(spark, f"{root.rstrip('/')}/{LOG_FILES}", table)
+
+
+def stream_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    folder = _stream_folder(spark, root, "log_ingest")
+    return log_stream.stream_log_ingest(spark, root, f"{folder}/table", f"{folder}/checkpoint", glob=LOG_FILES)
+
+
+def stream_center_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    folder = _stream_folder(spark, root, "center_event_counts")
+    return log_stream.stream_center_event_counts(
+        spark, root, f"{folder}/partials", f"{folder}/checkpoint", glob=LOG_FILES)
+
+
+def stream_active_centers(spark: SparkSession, root: str) -> DataFrame:
+    folder = _stream_folder(spark, root, "active_centers")
+    return log_stream.stream_active_centers(
+        spark, load_tables(spark, root), root, f"{folder}/partials", f"{folder}/checkpoint", glob=LOG_FILES)

@@ -56,6 +56,9 @@ def dangling_references(tables) -> DataFrame:
     return out
 
 
+QUARANTINE_SCHEMA = "reason string, row string, table_name string"
+
+
 def _id_column(name: str) -> str | None:
     return "id" if "id" in SERVICE_SCHEMAS[name].fieldNames() else None
 
@@ -126,7 +129,7 @@ def staged_counts(spark: SparkSession, staging_root: str) -> DataFrame:
     for p in parts[1:]:
         staged = staged.unionByName(p)
     rejected = (
-        spark.read.parquet(f"{staging_root}/quarantine")
+        spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{staging_root}/quarantine")
         .groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected_count"))
     )
     out = staged.join(F.broadcast(rejected), "table_name", "left").select(
