@@ -30,8 +30,10 @@ def test_run_day_filter_and_pruning_reach_the_log_scan(spark):
     df = jobs.active_center_ids(spark, f"{data_dir()}/sf0.01", as_of="2026-06-30")
     text = plan_text(df)
     spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "PushedFilters: [IsNotNull(log_date), EqualTo(log_date,2026-06-30)" in text
-    assert "ReadSchema: struct<log_date:date,center:bigint,menu:string,action:string>" in text
+    scan = [line for line in text.split("\n") if "FileScan" in line]
+    assert len(scan) == 1
+    assert "EqualTo(log_date,2026-06-30)" in scan[0] and "EqualTo(action,create)" in scan[0]
+    assert "ReadSchema: struct<log_date:date,center:bigint,menu:string,action:string>" in scan[0]
 
 
 def test_results_do_not_depend_on_partitioning(spark):
