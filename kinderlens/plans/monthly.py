@@ -6,11 +6,12 @@ active_center, active_user and device_ver, writes each as the snapshot
 every published document flattened to one row per document field, read back
 from the snapshots.
 
-Inputs used by several reports are computed once and checkpointed to the
-shared folder: the unique centers (feeding user_count and center_count) and
-the run day's active center details (feeding active_center and active_user).
-Checkpointing cuts their lineage, so a lost executor later in the run does not
-send Spark back to rescan the activity log.
+The written snapshots are the materialization: nothing is cached in executor
+memory. The run day's active center details, which feed two reports, are
+checkpointed to the shared folder so the day of the activity log is scanned
+once and a lost executor does not send Spark back to it. In a backfill, the
+reports that do not depend on the run date are computed for the first date
+only; later dates copy them from that date's written snapshots.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kinderlens.config import DEFAULTS, PUBLISHED_REPORTS, ReportSettings
 from kinderlens.functions.dates import date_suffix
@@ -29,54 +31,58 @@ from kinderlens.session import ensure_checkpoint_dir
 from kinderlens.sinks.documents import number_center_count, number_device_ver, number_user_count
 from kinderlens.sinks.snapshots import read_snapshot, write_snapshot
 
+DATE_INDEPENDENT = ("user_count", "center_count", "device_ver")
+
+# A wide document has one field per label; a finished report has a handful of labels.
+MAX_WIDE_LABELS = 10_000
+
 
 def index_name(report: str, as_of: dt.date) -> str:
     return f"{report}-{date_suffix(as_of)}"
 
 
 def wide_document(long: DataFrame, label: str, value: str) -> DataFrame:
-    """One document (id 0) with a field per label. Labels are the few distinct values of a
-    finished report; they are the only values ever collected to the driver."""
-    labels = sorted(r[0] for r in long.select(label).distinct().collect())
-    if not labels:
-        return long.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("doc_id"))
-    wide = long.groupBy().pivot(label, labels).agg(F.first(value))
-    return wide.select(F.lit(0).cast("bigint").alias("doc_id"), *[F.col(f"`{x}`") for x in labels])
-
-
-class DateIndependentReports:
-    """The published reports that do not depend on the run date (all-time totals and all
-    devices), computed once per job and reused for every run date of a backfill."""
-
-    def __init__(self, tables, settings: ReportSettings = DEFAULTS):
-        ensure_checkpoint_dir(tables.spark)
-        unique = centers.unique_centers(tables).checkpoint(eager=True)
-        aff = affiliation.user_affiliation(tables, unique)
-        self.user_count = number_user_count(
-            affiliation.user_count(tables, aff, settings), settings.foreign_label
-        ).checkpoint(eager=True)
-        counts = (
-            centers.with_bucket(unique, settings).where(F.col("bucket").isNotNull())
-            .groupBy(F.col("bucket").alias("kind")).agg(F.count(F.lit(1)).alias("center_count"))
-        )
-        self.center_count = number_center_count(counts, settings.foreign_label).checkpoint(eager=True)
-        self.device_ver = number_device_ver(users.device_counts(tables.push_devices, settings)).checkpoint(eager=True)
+    """One document (id 0) with a field per label, built from the (label, count) rows of a
+    finished report. Those rows are bounded by the number of labels and are the only report
+    rows brought to the driver."""
+    rows = long.select(label, value).limit(MAX_WIDE_LABELS + 1).collect()
+    if len(rows) > MAX_WIDE_LABELS:
+        raise ValueError(f"more than {MAX_WIDE_LABELS} labels for one wide document")
+    rows = sorted(rows, key=lambda r: r[0])
+    schema = T.StructType([T.StructField("doc_id", T.LongType(), False)]
+                          + [T.StructField(r[0], T.LongType(), True) for r in rows])
+    return long.sparkSession.createDataFrame([tuple([0] + [r[1] for r in rows])], schema)
+
+
+def date_independent_reports(tables, settings: ReportSettings = DEFAULTS) -> dict[str, DataFrame]:
+    """The numbered reports that do not depend on the run date: all-time user and center counts
+    and all devices."""
+    unique = centers.unique_centers(tables)
+    aff = affiliation.user_affiliation(tables, unique)
+    counts = (
+        centers.with_bucket(unique, settings).where(F.col("bucket").isNotNull())
+        .groupBy(F.col("bucket").alias("kind")).agg(F.count(F.lit(1)).alias("center_count"))
+    )
+    return {
+        "user_count": number_user_count(affiliation.user_count(tables, aff, settings), settings.foreign_label),
+        "center_count": number_center_count(counts, settings.foreign_label),
+        "device_ver": number_device_ver(users.device_counts(tables.push_devices, settings)),
+    }
 
 
 def monthly_documents(tables, as_of: dt.date, settings: ReportSettings = DEFAULTS,
-                      shared: DateIndependentReports | None = None) -> dict[str, DataFrame]:
+                      shared: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The five numbered reports of ``as_of``, by report name."""
-    shared = shared or DateIndependentReports(tables, settings)
+    ensure_checkpoint_dir(tables.spark)
+    shared = shared if shared is not None else date_independent_reports(tables, settings)
     log = tables.activity_log
     details = activity.active_center_details(tables, log, as_of, settings).checkpoint(eager=True)
     active_centers = activity.active_center(tables, log, as_of, settings, details)
     active_users = users.active_user(tables, log, as_of, settings, details)
     return {
-        "user_count": shared.user_count,
-        "center_count": shared.center_count,
+        **shared,
         "active_center": wide_document(active_centers, "kind", "active_center_count"),
         "active_user": wide_document(active_users, "type", "active_user_count"),
-        "device_ver": shared.device_ver,
     }
 
 
@@ -96,7 +102,7 @@ def flattened_snapshots(spark: SparkSession, out_root: str, as_of: dt.date) -> D
 
 
 def publish_monthly_report(tables, as_of: dt.date, out_root: str, settings: ReportSettings = DEFAULTS,
-                           shared: DateIndependentReports | None = None) -> DataFrame:
+                           shared: dict[str, DataFrame] | None = None) -> DataFrame:
     """Compute and publish the five snapshots of ``as_of``; return them flattened."""
     docs = monthly_documents(tables, as_of, settings, shared)
     for report in PUBLISHED_REPORTS:
@@ -110,10 +116,12 @@ def backfill_monthly_reports(tables, dates: Iterable[dt.date], out_root: str,
     their ``as_of``. Each date's snapshots are replaced as a whole, so rerunning after a stop
     redoes the unfinished dates without duplicating finished ones."""
     unique_dates = sorted(set(dates))
-    shared = DateIndependentReports(tables, settings)
+    shared = None
     parts = []
     for day in unique_dates:
         publish_monthly_report(tables, day, out_root, settings, shared)
+        if shared is None:
+            shared = {r: read_snapshot(tables.spark, out_root, index_name(r, day)) for r in DATE_INDEPENDENT}
         parts.append(flattened_snapshots(tables.spark, out_root, day).select(
             F.lit(day).alias("as_of"), "index_name", "doc_id", "field", "value"))
     if not parts:

@@ -34,26 +34,38 @@ REFERENCES = (
 
 
 def dangling_references(tables) -> DataFrame:
-    """Per reference: rows whose value is NULL, and rows whose value matches no target id."""
-    parts = []
+    """Per reference: rows whose value is NULL, and rows whose value matches no target id.
+
+    References to the same target are stacked first, so each target's ids are
+    read and joined once; every referencing column is reduced to (value, rows)
+    before that join.
+    """
+    by_target: dict[str, list[tuple[str, str]]] = {}
     for source, column, target in REFERENCES:
-        values = tables.table(source).groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        by_target.setdefault(target, []).append((source, column))
+    parts = []
+    for target, sources in by_target.items():
+        values = None
+        for source, column in sources:
+            counted = tables.table(source).groupBy(F.col(column).alias("v")).agg(
+                F.count(F.lit(1)).alias("n")).withColumn("reference", F.lit(f"{source}.{column}"))
+            values = counted if values is None else values.unionByName(counted)
         targets = tables.table(target).select(F.col("id").alias("v")).distinct().withColumn("hit", F.lit(True))
-        matched = values.join(targets, "v", "left")
-        parts.append(
-            matched.agg(
-                F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
-                F.sum(F.when(F.col("v").isNotNull() & F.col("hit").isNull(), F.col("n")).otherwise(0)).alias("dangling_rows"),
-            ).select(
-                F.lit(f"{source}.{column}").alias("reference"),
-                F.coalesce(F.col("null_rows"), F.lit(0)).cast("bigint").alias("null_rows"),
-                F.coalesce(F.col("dangling_rows"), F.lit(0)).cast("bigint").alias("dangling_rows"),
-            )
-        )
-    out = parts[0]
+        parts.append(values.join(targets, "v", "left"))
+    matched = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        matched = matched.unionByName(p)
+    names = [f"{source}.{column}" for source, column, _ in REFERENCES]
+    seeds = tables.spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("reference"))
+    counts = matched.groupBy("reference").agg(
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
+        F.sum(F.when(F.col("v").isNotNull() & F.col("hit").isNull(), F.col("n")).otherwise(0)).alias("dangling_rows"),
+    )
+    return seeds.join(counts, "reference", "left").select(
+        "reference",
+        F.coalesce(F.col("null_rows"), F.lit(0)).cast("bigint").alias("null_rows"),
+        F.coalesce(F.col("dangling_rows"), F.lit(0)).cast("bigint").alias("dangling_rows"),
+    )
 
 
 QUARANTINE_SCHEMA = "reason string, row string, table_name string"
