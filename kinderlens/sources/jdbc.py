@@ -23,23 +23,23 @@ def read_jdbc_table(
     num_partitions: int = 16,
     partition_column: str = "id",
 ) -> DataFrame:
-    """Read ``source_table`` (default ``name``) and cast it to the declared schema of ``name``."""
-    opts = dict(options or {})
-    source = source_table or name
+    """Read ``source_table`` (default ``name``) and cast it to the declared schema of ``name``.
+
+    The id range is found with a MIN/MAX aggregate that Spark pushes down to
+    the database, then the table is read as ``num_partitions`` parallel range
+    scans on that column.
+    """
+    opts = {"url": url, "dbtable": source_table or name, **(options or {})}
     schema = ALL_SCHEMAS[name]
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", source)
-    for key, value in opts.items():
-        reader = reader.option(key, value)
-    if partition_column in schema.fieldNames():
-        bounds = (
-            spark.read.format("jdbc").option("url", url).options(**opts)
-            .option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {source}")
-            .load()
-            .first()
-        )
+    probe = spark.read.format("jdbc").options(**opts).option("pushDownAggregate", "true").load()
+    actual = {c.lower(): c for c in probe.columns}
+    reader = spark.read.format("jdbc").options(**opts)
+    key = actual.get(partition_column.lower())
+    if key is not None:
+        bounds = probe.agg(F.min(F.col(f"`{key}`")).alias("lo"), F.max(F.col(f"`{key}`")).alias("hi")).first()
         if bounds is not None and bounds["lo"] is not None:
             reader = (
-                reader.option("partitionColumn", partition_column)
+                reader.option("partitionColumn", key)
                 .option("lowerBound", str(bounds["lo"]))
                 .option("upperBound", str(int(bounds["hi"]) + 1))
                 .option("numPartitions", str(num_partitions))
