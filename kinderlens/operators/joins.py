@@ -33,3 +33,9 @@ def keep_matching(
 def known_key_set(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-NULL values of ``column``, as a one-column DataFrame named ``column``."""
     return df.select(column).where(F.col(column).isNotNull()).distinct()
+
+
+def broadcast_if_small(df: DataFrame, rows: int, broadcast_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when its measured row count is within ``broadcast_rows``;
+    otherwise leave it to a shuffle join, where adaptive execution splits skewed keys."""
+    return F.broadcast(df) if rows <= broadcast_rows else df

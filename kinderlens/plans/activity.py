@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kinderlens.config import DEFAULTS, ReportSettings
 from kinderlens.functions.dates import dated_name, month_start, previous_month_start
-from kinderlens.operators.joins import keep_matching
+from kinderlens.operators.joins import broadcast_if_small, keep_matching
 from kinderlens.operators.labels import counts_with_labels
 from kinderlens.operators.ranking import top_k, top_k_per_group
 from kinderlens.plans.centers import center_countries, with_bucket
@@ -82,9 +82,10 @@ def active_center(tables, log: DataFrame, as_of: dt.date, settings: ReportSettin
 def known_center_buckets(tables, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """``center, bucket`` for every center (NULL bucket for domestic centers without kind)."""
     centers = tables.centers.select(F.col("id").alias("center_id"), "kind")
-    return with_bucket(centers.join(center_countries(tables), "center_id", "left"), settings).select(
+    buckets = with_bucket(centers.join(center_countries(tables), "center_id", "left"), settings).select(
         F.col("center_id").alias("center"), "bucket"
     )
+    return broadcast_if_small(buckets, tables.row_count("centers"), settings.broadcast_rows)
 
 
 def active_center_daily(tables, log: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from kinderlens.config import DEFAULTS, ReportSettings
 from kinderlens.functions.dates import month_start
 from kinderlens.operators.dedup import first_per_key
+from kinderlens.operators.joins import broadcast_if_small
 from kinderlens.plans.centers import unique_centers, with_bucket
 from kinderlens.plans.extracts import extract_users
 
@@ -57,10 +58,16 @@ def role_links(tables) -> DataFrame:
     return admins.unionByName(teachers).unionByName(parents)
 
 
-def user_affiliation(tables, centers: DataFrame | None = None) -> DataFrame:
-    """One row per user with a link to a known center: that center and its details."""
+def user_affiliation(tables, centers: DataFrame | None = None, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """One row per user with a link to a known center: that center and its details.
+
+    The center details are one row per center. When the measured number of
+    centers allows, they are broadcast, so the role links (the large side, with
+    one center holding a large share of them) are never shuffled by center.
+    """
     centers = centers if centers is not None else unique_centers(tables)
     details = centers.select("center_id", "name", "kind", "type__name", "status", "address__country__alpha2")
+    details = broadcast_if_small(details, tables.row_count("centers"), settings.broadcast_rows)
     linked = role_links(tables).join(details, "center_id", "inner")
     best = first_per_key(
         linked,
@@ -80,7 +87,7 @@ def users_with_bucket(tables, affiliation: DataFrame | None = None,
                       settings: ReportSettings = DEFAULTS, users: DataFrame | None = None) -> DataFrame:
     """Users (with a known own country) and the bucket of their affiliated center; users
     without an affiliation are foreign."""
-    affiliation = affiliation if affiliation is not None else user_affiliation(tables)
+    affiliation = affiliation if affiliation is not None else user_affiliation(tables, settings=settings)
     users = users if users is not None else extract_users(tables)
     aff = affiliation.select("user_id", F.col("kind").alias("center_kind"), "address__country__alpha2")
     joined = users.join(aff, "user_id", "left")

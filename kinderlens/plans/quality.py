@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinderlens.operators.joins import broadcast_if_small
 from kinderlens.schemas import SERVICE_SCHEMAS
 from kinderlens.sources.tables import check_stored_schema, table_path
 
@@ -75,26 +76,37 @@ def _id_column(name: str) -> str | None:
     return "id" if "id" in SERVICE_SCHEMAS[name].fieldNames() else None
 
 
-def stage_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+def repeated_ids(df: DataFrame, id_col: str = "id") -> DataFrame:
+    """Ids held by more than one row; the count is partially aggregated before its shuffle."""
+    return (
+        df.where(F.col(id_col).isNotNull())
+        .groupBy(F.col(id_col).alias("__rid")).agg(F.count(F.lit(1)).alias("__copies"))
+        .where(F.col("__copies") > 1)
+        .select("__rid", F.lit(True).alias("__repeated"))
+    )
+
+
+def stage_table(df: DataFrame, name: str, repeated_path: str | None = None,
+                broadcast_rows: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
     """Split a table into (valid rows, rejected rows with a reason).
 
     A row is rejected when its table has an ``id`` column and the id is NULL or
     occurs more than once (every copy is rejected); in ``center_addresses``
-    when ``center_id`` is NULL. Repeated ids are found by counting ids
-    (partially aggregated before the shuffle) and joining back only the
-    repeated ones, a small set that adaptive execution broadcasts.
+    when ``center_id`` is NULL. Repeated ids are found first and, with
+    ``repeated_path``, written there; the table is then marked against that
+    set, broadcast when its measured size allows, so the full table is never
+    shuffled by id just to find a few repeats.
     """
     id_col = _id_column(name)
     if id_col is None:
         reason = F.when(F.col("center_id").isNull(), F.lit("null center_id"))
         marked = df.withColumn("__reason", reason)
     else:
-        repeated = (
-            df.where(F.col(id_col).isNotNull())
-            .groupBy(F.col(id_col).alias("__rid")).agg(F.count(F.lit(1)).alias("__copies"))
-            .where(F.col("__copies") > 1)
-            .select("__rid", F.lit(True).alias("__repeated"))
-        )
+        repeated = repeated_ids(df, id_col)
+        if repeated_path is not None:
+            repeated.write.mode("overwrite").parquet(repeated_path)
+            repeated = df.sparkSession.read.parquet(repeated_path)
+            repeated = broadcast_if_small(repeated, repeated.count(), broadcast_rows)
         marked = df.join(repeated, df[id_col] == repeated["__rid"], "left").drop("__rid").withColumn(
             "__reason",
             F.when(F.col(id_col).isNull(), F.lit(f"null {id_col}"))
@@ -123,7 +135,7 @@ def load_service_tables(spark: SparkSession, root: str, staging_root: str) -> Da
     quarantine = None
     for name, schema in SERVICE_SCHEMAS.items():
         df = spark.read.schema(schema).parquet(table_path(root, name))
-        valid, rejected = stage_table(df, name)
+        valid, rejected = stage_table(df, name, f"{staging_root}/repeated_ids/{name}")
         valid.write.mode("overwrite").parquet(f"{staging_root}/tables/{name}")
         quarantine = rejected if quarantine is None else quarantine.unionByName(rejected)
     quarantine.write.mode("overwrite").partitionBy("table_name").parquet(f"{staging_root}/quarantine")

@@ -51,20 +51,34 @@ class ServiceTables:
 
     Attributes are DataFrames built on first access; building one runs no job.
     Any table can be supplied directly instead (tests, other sources such as
-    JDBC), by passing it to the constructor's ``frames``.
+    JDBC), by passing it to the constructor's ``frames``, or read from another
+    location through ``paths`` (for instance the activity log as ingested into
+    a ``log_date``-partitioned table, so that day filters prune folders).
     """
 
     spark: SparkSession
     root: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    paths: dict[str, str] = field(default_factory=dict)
+    _counts: dict[str, int] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         if name not in self.frames:
-            if self.root is None:
+            if name in self.paths:
+                self.frames[name] = self.spark.read.schema(ALL_SCHEMAS[name]).parquet(self.paths[name])
+            elif self.root is None:
                 raise KeyError(f"table {name!r} was not supplied and no root folder is set")
-            self.frames[name] = read_table(self.spark, self.root, name)
+            else:
+                self.frames[name] = read_table(self.spark, self.root, name)
         return self.frames[name]
 
+    def row_count(self, name: str) -> int:
+        """Rows of a table, counted once per job. For Parquet the count comes from file
+        footers, so it is cheap; it is used to decide which dimensions may be broadcast."""
+        if name not in self._counts:
+            self._counts[name] = self.table(name).count()
+        return self._counts[name]
+
     @property
     def countries(self) -> DataFrame:
         return self.table("countries")
@@ -114,5 +128,6 @@ class ServiceTables:
         return self.table("activity_log")
 
 
-def load_tables(spark: SparkSession, root: str) -> ServiceTables:
-    return ServiceTables(spark, root)
+def load_tables(spark: SparkSession, root: str, paths: dict[str, str] | None = None) -> ServiceTables:
+    """Tables under ``root``; ``paths`` reads some of them from elsewhere (e.g. the ingested log)."""
+    return ServiceTables(spark, root, paths=dict(paths or {}))
