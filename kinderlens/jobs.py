@@ -54,6 +54,16 @@ def extract_employments(spark: SparkSession, root: str) -> DataFrame:
     return extracts.extract_employments(load_tables(spark, root))
 
 
+def write_employments_extract(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the employments extract highest id first; return it as written."""
+    from pyspark.sql import functions as F
+
+    from kinderlens.sinks.extracts import write_ordered
+
+    write_ordered(extracts.extract_employments(load_tables(spark, root)), path, [F.desc("id")])
+    return spark.read.parquet(path)
+
+
 def extract_enrollments(spark: SparkSession, root: str) -> DataFrame:
     return extracts.extract_enrollments(load_tables(spark, root))
 

@@ -91,3 +91,17 @@ def test_backfill_dates_once_each_and_idle_day_has_not_kr_zero(spark, scratch):
     assert len({d for d, _ in per_date}) == 2
     idle = out.where((F.col("as_of") == dt.date(2024, 1, 10)) & F.col("index_name").startswith("active_center"))
     assert [(r.field, r.value) for r in idle.collect()] == [("not_kr", "0")]
+
+
+def test_employments_extract_written_highest_id_first(spark, scratch):
+    import pyarrow.parquet as pq
+
+    from kinderlens import jobs
+    from tests.conftest import data_dir
+
+    path = f"{scratch}/employments"
+    jobs.write_employments_extract(spark, f"{data_dir()}/sf0.01", path)
+    ids = []
+    for part in sorted(glob.glob(f"{path}/part-*.parquet")):
+        ids += pq.read_table(part, columns=["id"]).column("id").to_pylist()
+    assert len(ids) > 100 and ids == sorted(ids, reverse=True)

@@ -91,3 +91,20 @@ def test_reingesting_a_day_replaces_only_that_day(spark, root, scratch):
     # running the same ingest again does not double anything
     again = {r.log_date: r.row_count for r in ingest.ingest_activity_log(spark, one_day, table).collect()}
     assert again == after
+
+
+def test_replayed_batch_overwrites_its_partial(spark, root, scratch):
+    """A batch that wrote its partial but stopped before committing is rerun under the same
+    id on restart and replaces what it wrote, so nothing is counted twice."""
+    days = all_days(spark, root)
+    source, partials, ck = f"{scratch}/incoming", f"{scratch}/partials", f"{scratch}/ck"
+    split_log(spark, root, source, days[:10], "a")
+    log_stream.stream_center_event_counts(spark, source, partials, ck, glob="*.parquet")
+    batches = sorted(int(p.rsplit("=", 1)[1]) for p in glob.glob(f"{partials}/batch=*"))
+    # leftover of an interrupted next batch: made-up rows that must not survive
+    spark.createDataFrame([(days[0], 1, 10_000)], "log_date date, center bigint, event_count bigint") \
+        .write.parquet(f"{partials}/batch={batches[-1] + 1}")
+    split_log(spark, root, source, days[10:], "b")
+    got = log_stream.stream_center_event_counts(spark, source, partials, ck, glob="*.parquet")
+    expected = activity.center_event_counts(spark.read.parquet(f"{root}/activity_log.parquet"))
+    assert normalized(got.collect()) == normalized(expected.collect())
