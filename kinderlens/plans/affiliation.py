@@ -8,10 +8,10 @@ beats the teacher role, which beats the parent role; within a role the lowest
 admin-link id, the highest employment id, or the lowest child id and then
 enrollment id wins.
 
-All three role link sets are stacked and ranked with one window per user, so
-the ranking is a single shuffle on ``user_id``; the center details are joined
-before it, so the result stays partitioned by ``user_id`` for the join with the
-accounts that follows in the counts.
+The three role link sets are stacked by priority and ranked with one window
+per user, so the ranking is a single shuffle on ``user_id``; the center details
+are joined before it, so the result stays partitioned by ``user_id`` for the
+join with the accounts that follows in the counts.
 """
 
 from __future__ import annotations
@@ -21,41 +21,31 @@ from pyspark.sql import functions as F
 
 from kinderlens.config import DEFAULTS, ReportSettings
 from kinderlens.functions.dates import month_start
-from kinderlens.operators.dedup import first_per_key
 from kinderlens.operators.joins import broadcast_if_small
+from kinderlens.operators.union import union_by_priority
 from kinderlens.plans.centers import unique_centers, with_bucket
 from kinderlens.plans.extracts import extract_users
 
 AFFILIATION_COLUMNS = ("user_id", "center_id", "name", "kind", "type__name", "status",
                        "address__country__alpha2")
 
-ROLE_ADMIN, ROLE_TEACHER, ROLE_PARENT = 0, 1, 2
+def admin_links(tables) -> DataFrame:
+    return tables.center_admins.where(F.col("center_id").isNotNull()).select(
+        "user_id", "center_id", F.col("id").alias("admin_id"))
 
 
-def role_links(tables) -> DataFrame:
-    """All (user, center) links with the keys that rank them: role, admin id, employment id,
-    child id, enrollment id (each NULL outside its role)."""
-    nul = F.lit(None).cast("bigint")
-    admins = tables.center_admins.where(F.col("center_id").isNotNull()).select(
-        "user_id", "center_id", F.lit(ROLE_ADMIN).alias("role"),
-        F.col("id").alias("admin_id"), nul.alias("employment_id"), nul.alias("child_id"), nul.alias("enrollment_id"),
-    )
-    teachers = tables.employments.where(F.col("center_id").isNotNull()).join(
-        tables.teachers.select(F.col("id").alias("teacher_id"), "user_id"), "teacher_id"
-    ).select(
-        "user_id", "center_id", F.lit(ROLE_TEACHER).alias("role"),
-        nul.alias("admin_id"), F.col("id").alias("employment_id"), nul.alias("child_id"), nul.alias("enrollment_id"),
-    )
+def teacher_links(tables) -> DataFrame:
+    teachers = tables.teachers.select(F.col("id").alias("teacher_id"), "user_id")
+    return tables.employments.where(F.col("center_id").isNotNull()).join(teachers, "teacher_id").select(
+        "user_id", "center_id", F.col("id").alias("employment_id"))
+
+
+def parent_links(tables) -> DataFrame:
     child_parent = tables.children.select(F.col("id").alias("child_id"), "parent_id").join(
-        tables.parents.select(F.col("id").alias("parent_id"), "user_id"), "parent_id"
-    )
-    parents = tables.enrollments.where(F.col("center_id").isNotNull()).select(
+        tables.parents.select(F.col("id").alias("parent_id"), "user_id"), "parent_id")
+    return tables.enrollments.where(F.col("center_id").isNotNull()).select(
         F.col("id").alias("enrollment_id"), "child_id", "center_id"
-    ).join(child_parent, "child_id").select(
-        "user_id", "center_id", F.lit(ROLE_PARENT).alias("role"),
-        nul.alias("admin_id"), nul.alias("employment_id"), "child_id", "enrollment_id",
-    )
-    return admins.unionByName(teachers).unionByName(parents)
+    ).join(child_parent, "child_id").select("user_id", "center_id", "child_id", "enrollment_id")
 
 
 def user_affiliation(tables, centers: DataFrame | None = None, settings: ReportSettings = DEFAULTS) -> DataFrame:
@@ -68,12 +58,14 @@ def user_affiliation(tables, centers: DataFrame | None = None, settings: ReportS
     centers = centers if centers is not None else unique_centers(tables)
     details = centers.select("center_id", "name", "kind", "type__name", "status", "address__country__alpha2")
     details = broadcast_if_small(details, tables.row_count("centers"), settings.broadcast_rows)
-    linked = role_links(tables).join(details, "center_id", "inner")
-    best = first_per_key(
-        linked,
+
+    def known(links: DataFrame) -> DataFrame:
+        return links.join(details, "center_id", "inner")
+
+    best = union_by_priority(
+        [known(admin_links(tables)), known(teacher_links(tables)), known(parent_links(tables))],
         ["user_id"],
         [
-            F.col("role").asc(),
             F.col("admin_id").asc_nulls_last(),
             F.col("employment_id").desc_nulls_last(),
             F.col("child_id").asc_nulls_last(),

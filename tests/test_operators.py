@@ -64,3 +64,14 @@ def test_counts_with_labels_adds_missing_required_labels(spark, rows):
     want.setdefault("0", 0)
     want.setdefault("9", 0)
     assert got == dict(want)
+
+
+def test_union_by_priority_prefers_earlier_sources(spark):
+    from kinderlens.operators import count_by, union_by_priority
+
+    first = spark.createDataFrame([(1, "a", 5), (2, "a", 1)], "k bigint, src string, w bigint")
+    second = spark.createDataFrame([(1, "b", 0), (3, "b", 9), (3, "b", 2)], "k bigint, src string, w bigint")
+    got = sorted(tuple(r) for r in union_by_priority([first, second], ["k"], [F.asc("w")]).collect())
+    assert got == [(1, "a", 5), (2, "a", 1), (3, "b", 2)]
+    counted = count_by(spark.createDataFrame([(1,), (None,), (1,)], "k bigint"), ["k"])
+    assert [tuple(r) for r in counted.collect()] == [(1, 2)]
