@@ -1,6 +1,6 @@
 """DataFrame building blocks whose semantics plain Spark calls do not give directly."""
 
-from kinderlens.operators.counting import count_by
+from kinderlens.operators.counting import count_by, value_counts
 from kinderlens.operators.dedup import first_per_key
 from kinderlens.operators.joins import broadcast_if_small, keep_matching, known_key_set
 from kinderlens.operators.labels import counts_with_labels
@@ -22,4 +22,5 @@ __all__ = [
     "top_k",
     "top_k_per_group",
     "union_by_priority",
+    "value_counts",
 ]

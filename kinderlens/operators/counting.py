@@ -14,3 +14,8 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFra
     for k in keys:
         present = present.where(F.col(k).isNotNull())
     return present.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
+    """Frequency of each non-NULL value of ``column``, most frequent first (ties by value)."""
+    return count_by(df, [column], name).orderBy(F.desc(name), F.asc(column))

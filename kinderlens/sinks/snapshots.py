@@ -26,10 +26,19 @@ def _checked(docs: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def write_snapshot(docs: DataFrame, root: str, index_name: str, id_col: str = "doc_id") -> str:
-    """Replace the snapshot ``index_name`` with ``docs``; returns its folder."""
+def write_snapshot(docs: DataFrame, root: str, index_name: str, id_col: str = "doc_id",
+                   fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
+    """Replace the snapshot ``index_name`` with ``docs``; returns its location.
+
+    ``fmt`` and ``options`` pass through to ``DataFrameWriter``, so a deployed
+    document-store connector can receive the same documents; the default is a
+    Parquet folder under ``root``.
+    """
     path = snapshot_path(root, index_name)
-    _checked(docs, id_col).write.mode("overwrite").parquet(path)
+    writer = _checked(docs, id_col).write.mode("overwrite").format(fmt)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    writer.save(path)
     return path
 
 

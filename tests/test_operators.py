@@ -75,3 +75,10 @@ def test_union_by_priority_prefers_earlier_sources(spark):
     assert got == [(1, "a", 5), (2, "a", 1), (3, "b", 2)]
     counted = count_by(spark.createDataFrame([(1,), (None,), (1,)], "k bigint"), ["k"])
     assert [tuple(r) for r in counted.collect()] == [(1, 2)]
+
+
+def test_value_counts_most_frequent_first(spark):
+    from kinderlens.operators import value_counts
+
+    df = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("c",), ("a",)], "v string")
+    assert [tuple(r) for r in value_counts(df, "v").collect()] == [("a", 2), ("b", 2), ("c", 1)]
