@@ -2,7 +2,7 @@
 
 from kinderlens.operators.counting import count_by, value_counts
 from kinderlens.operators.dedup import first_per_key
-from kinderlens.operators.joins import broadcast_if_small, keep_matching, known_key_set
+from kinderlens.operators.joins import broadcast_if_small, keep_matching, known_key_set, salted_join
 from kinderlens.operators.labels import counts_with_labels
 from kinderlens.operators.numbering import number_rows
 from kinderlens.operators.ranking import top_k, top_k_per_group
@@ -18,6 +18,7 @@ __all__ = [
     "keep_matching",
     "known_key_set",
     "number_rows",
+    "salted_join",
     "to_wide",
     "top_k",
     "top_k_per_group",

@@ -39,3 +39,17 @@ def broadcast_if_small(df: DataFrame, rows: int, broadcast_rows: int) -> DataFra
     """Mark ``df`` for broadcast when its measured row count is within ``broadcast_rows``;
     otherwise leave it to a shuffle join, where adaptive execution splits skewed keys."""
     return F.broadcast(df) if rows <= broadcast_rows else df
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: list[str], buckets: int = 32) -> DataFrame:
+    """Inner equi-join on ``key`` that splits every key of ``big`` over ``buckets`` tasks.
+
+    Rows of ``big`` get a salt from a hash of ``spread_by`` (deterministic, so a
+    retried task sends each row to the same place); every row of ``small`` is
+    repeated once per salt. A key holding a third of ``big`` is then joined by
+    ``buckets`` tasks instead of one. ``small`` grows ``buckets`` times, so it
+    should be the dimension side.
+    """
+    salted_big = big.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets)))
+    salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return salted_big.join(salted_small, [key, "__salt"], "inner").drop("__salt")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinderlens.operators.joins import keep_matching
+from kinderlens.operators.joins import keep_matching, salted_join
 
 EXTRACT_CENTER_COLUMNS = (
     "center_id", "created", "name", "kind", "type__name", "phone", "portal_center__code",
@@ -47,11 +47,17 @@ def addresses_with_country(tables) -> DataFrame:
     return tables.center_addresses.join(country_codes(tables), "country_id", "left")
 
 
-def extract_centers(tables) -> DataFrame:
+def extract_centers(tables, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Each center flattened with type, portal code, address country and admins.
 
     A center with ``a`` address rows and ``b`` admin links gives
     ``max(a,1) * max(b,1)`` rows; missing sides are NULL.
+
+    The admin links are the side that can be skewed (one center with a great
+    many admins). They are joined to the (center, address) rows as the streamed
+    side: against a broadcast when the number of centers allows, otherwise
+    with a salted join that spreads each center over many tasks. Centers
+    without admins are added back by an anti join on the admins' center ids.
     """
     c = tables.centers.select(
         F.col("id").alias("center_id"), "created", "name", "kind",
@@ -67,7 +73,14 @@ def extract_centers(tables) -> DataFrame:
     admins = tables.center_admins.where(F.col("center_id").isNotNull()).select(
         "center_id", F.col("user_id").alias("admin__user_id"),
     )
-    return c.join(addr, "center_id", "left").join(admins, "center_id", "left").select(*EXTRACT_CENTER_COLUMNS)
+    located = c.join(addr, "center_id", "left")
+    if tables.row_count("centers") > broadcast_rows:
+        with_admins = salted_join(admins, located, "center_id", ["admin__user_id"])
+    else:
+        with_admins = admins.join(F.broadcast(located), "center_id", "inner")
+    without_admins = located.join(admins.select("center_id"), "center_id", "left_anti").withColumn(
+        "admin__user_id", F.lit(None).cast("bigint"))
+    return with_admins.select(*EXTRACT_CENTER_COLUMNS).unionByName(without_admins.select(*EXTRACT_CENTER_COLUMNS))
 
 
 def extract_users(tables) -> DataFrame:

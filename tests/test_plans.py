@@ -65,3 +65,20 @@ def test_user_count_law(spark):
 
 def test_golden_as_of_is_a_date():
     assert AS_OF.year == 2024
+
+
+def test_shuffle_fallbacks_match_broadcast_plans(spark):
+    from kinderlens.config import ReportSettings
+    from kinderlens.plans import activity, extracts
+
+    t = load_tables(spark, f"{data_dir()}/odd")
+    no_broadcast = ReportSettings(broadcast_rows=0)
+    day = jobs.run_date(t, None)
+    pairs = [
+        (extracts.extract_centers(t), extracts.extract_centers(t, broadcast_rows=0)),
+        (affiliation.user_count(t), affiliation.user_count(t, settings=no_broadcast)),
+        (activity.active_center_daily(t, t.activity_log), activity.active_center_daily(t, t.activity_log, no_broadcast)),
+        (users.active_user(t, t.activity_log, day), users.active_user(t, t.activity_log, day, no_broadcast)),
+    ]
+    for fast, fallback in pairs:
+        assert normalized(fast.collect()) == normalized(fallback.collect())
