@@ -42,5 +42,5 @@ def dated_name(prefix: str, day: Column | dt.date | str) -> Column:
 
 
 def date_suffix(day: dt.date) -> str:
-    """The same suffix as a Python string, for naming folders on the driver."""
+    """The same suffix as a Python string, for naming folders on the Spark driver."""
     return day.strftime("%Y.%m.%d")

@@ -44,7 +44,7 @@ def index_name(report: str, as_of: dt.date) -> str:
 def wide_document(long: DataFrame, label: str, value: str) -> DataFrame:
     """One document (id 0) with a field per label, built from the (label, count) rows of a
     finished report. Those rows are bounded by the number of labels and are the only report
-    rows brought to the driver."""
+    rows brought to the Spark driver."""
     rows = long.select(label, value).limit(MAX_WIDE_LABELS + 1).collect()
     if len(rows) > MAX_WIDE_LABELS:
         raise ValueError(f"more than {MAX_WIDE_LABELS} labels for one wide document")
