@@ -13,11 +13,18 @@ from kinderlens import jobs
 from kinderlens.session import build_session
 
 
+def _runnable(fn) -> bool:
+    params = list(inspect.signature(fn).parameters.values())
+    return (
+        [p.name for p in params[:2]] == ["spark", "root"]
+        and all(p.default is not inspect.Parameter.empty for p in params[2:])
+    )
+
+
 def _job_names() -> list[str]:
     return sorted(
         name for name, fn in vars(jobs).items()
-        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-        and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]
+        if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_") and _runnable(fn)
     )
 
 
