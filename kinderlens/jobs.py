@@ -144,6 +144,12 @@ def active_user(spark: SparkSession, root: str, as_of=None, max_centers="default
     return users.active_user(t, t.activity_log, run_date(t, as_of), _settings(max_centers))
 
 
+def active_user_daily(spark: SparkSession, root: str, max_centers="default") -> DataFrame:
+    """Active users per filed day and account type."""
+    t = load_tables(spark, root)
+    return users.active_user_daily(t, t.activity_log, _settings(max_centers))
+
+
 def active_user_by_bucket(spark: SparkSession, root: str, as_of=None, max_centers="default") -> DataFrame:
     t = load_tables(spark, root)
     return users.active_user_by_bucket(t, t.activity_log, run_date(t, as_of), _settings(max_centers))

@@ -159,3 +159,56 @@ def new_user_counts(tables, as_of: dt.date, settings: ReportSettings = DEFAULTS)
         newcomers.select(F.col("type").alias("user_type")), "user_type", "new_user_count",
         required=list(COHORT_TYPES),
     )
+
+
+def active_user_daily(tables, log: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """``active_user`` for every filed day at once: (log_date, type, active_user_count).
+
+    A user is active on day d when recently logged in for d (last log-in on or
+    after the first day of the month before d) and either holds an approved
+    teacher or parent membership (does not depend on d) or administers a center
+    active on d. Because window starts are month starts, "recent for d" is
+    "log-in month >= start month of d": the teacher/parent users are reduced to
+    counts per (type, log-in month) and each count is spread over the start
+    months it covers, so no day is ever paired with every user. Only the
+    admins of each day's active centers are handled per (day, user).
+    """
+    from kinderlens.functions.dates import month_start, previous_month_start
+    from kinderlens.plans.activity import center_event_counts
+    from kinderlens.operators.ranking import top_k_per_group
+
+    eligible = tables.accounts.join(country_codes(tables), "country_id", "inner").where(
+        F.col("type").isNotNull() & F.col("last_login").isNotNull()
+    ).select(F.col("id").alias("user_id"), "type", "last_login")
+    days = log.select("log_date").distinct().withColumn("start_month", previous_month_start(F.col("log_date")))
+    bounds = days.agg(F.min("start_month").alias("lo"), F.max("start_month").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return log.sparkSession.createDataFrame([], "log_date date, type string, active_user_count bigint")
+
+    member_ids = teacher_user_ids(tables).unionByName(parent_user_ids(tables))
+    members = keep_matching(eligible, member_ids, "user_id")
+    per_month = members.groupBy("type", month_start(F.col("last_login")).alias("login_month")).agg(
+        F.count(F.lit(1)).alias("n"))
+    reach = F.least(F.col("login_month"), F.lit(bounds["hi"]))
+    spread = per_month.where(F.col("login_month") >= F.lit(bounds["lo"])).select(
+        "type", "n",
+        F.explode(F.sequence(F.lit(bounds["lo"]), reach, F.expr("INTERVAL 1 MONTH"))).alias("start_month"),
+    ).groupBy("type", "start_month").agg(F.sum("n").alias("n"))
+    member_counts = days.join(spread, "start_month", "inner").select("log_date", "type", "n")
+
+    capped = top_k_per_group(center_event_counts(log, settings), ["log_date"], settings.max_centers,
+                             [F.desc("event_count"), F.asc("center")])
+    known = keep_matching(capped, tables.centers, "center", "id").select(
+        "log_date", F.col("center").alias("center_id"))
+    admins = tables.center_admins.join(known, "center_id", "inner").select("log_date", "user_id").distinct()
+    admin_only = admins.join(member_ids.select("user_id"), "user_id", "left_anti").join(eligible, "user_id")
+    admin_counts = (
+        admin_only.join(days, "log_date")
+        .where(F.col("last_login") >= F.col("start_month").cast("timestamp_ntz"))
+        .groupBy("log_date", "type").agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        member_counts.unionByName(admin_counts)
+        .groupBy("log_date", "type").agg(F.sum("n").cast("bigint").alias("active_user_count"))
+        .where(F.col("active_user_count") > 0)
+    )

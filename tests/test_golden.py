@@ -80,3 +80,28 @@ def test_leavers(t):
 def test_new_user_counts(t):
     assert rows(users.new_user_counts(t, AS_OF), "user_type", "new_user_count") == [
         ("parent", 1), ("teacher", 1)]
+
+
+def test_active_user_daily_equals_one_run_per_day_across_months(spark):
+    import datetime as dt
+
+    from kinderlens.schemas import ACTIVITY_LOG
+    from kinderlens.sources.tables import ServiceTables
+    from tests.golden import golden_frames
+
+    frames = golden_frames(spark)
+    # made-up log days in later months, so runs on different days have different windows
+    extra = spark.createDataFrame(
+        [(dt.date(2024, 2, 10), dt.datetime(2024, 2, 10, 8), 1, None, "report", "create", None),
+         (dt.date(2024, 3, 31), dt.datetime(2024, 3, 31, 8), 2, None, "album", "create", None),
+         (dt.date(2023, 12, 31), dt.datetime(2023, 12, 31, 8), 3, None, "notice", "create", None)],
+        ACTIVITY_LOG)
+    frames["activity_log"] = frames["activity_log"].unionByName(extra)
+    t = ServiceTables(spark, None, frames)
+    daily = rows(users.active_user_daily(t, t.activity_log), "log_date", "type", "active_user_count")
+    days = sorted({r[0] for r in t.activity_log.select("log_date").distinct().collect()})
+    expected = []
+    for day in days:
+        expected += [(day, ty, n) for ty, n in rows(users.active_user(t, t.activity_log, day), "type", "active_user_count")]
+    assert daily == sorted(expected)
+    assert len({d for d, _, _ in daily}) >= 3
