@@ -371,11 +371,10 @@ def stream_log_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_center_event_counts(spark: SparkSession, root: str) -> DataFrame:
     folder = _stream_folder(spark, root, "center_event_counts")
-    return log_stream.stream_center_event_counts(
-        spark, root, f"{folder}/partials", f"{folder}/checkpoint", glob=LOG_FILES)
+    return log_stream.stream_center_event_counts(spark, root, f"{folder}/state", f"{folder}/checkpoint", glob=LOG_FILES)
 
 
 def stream_active_centers(spark: SparkSession, root: str) -> DataFrame:
     folder = _stream_folder(spark, root, "active_centers")
     return log_stream.stream_active_centers(
-        spark, load_tables(spark, root), root, f"{folder}/partials", f"{folder}/checkpoint", glob=LOG_FILES)
+        spark, load_tables(spark, root), root, f"{folder}/state", f"{folder}/checkpoint", glob=LOG_FILES)

@@ -39,8 +39,8 @@ def test_stream_counts_equal_batch_after_restart(spark, root, scratch):
     source = f"{scratch}/incoming"
     first, second = days[: len(days) // 2], days[len(days) // 2:]
     split_log(spark, root, source, first, "a")
-    partials, ck = f"{scratch}/partials", f"{scratch}/ck"
-    kwargs = dict(glob="*.parquet", max_files_per_trigger=2)
+    partials, ck = f"{scratch}/state", f"{scratch}/ck"
+    kwargs = dict(glob="*.parquet", max_files_per_trigger=2, compact_every=2)
     log_stream.stream_center_event_counts(spark, source, partials, ck, **kwargs)
     # more files arrive, late rows of earlier days among them; the restarted query reads only those
     split_log(spark, root, source, second, "b")
@@ -50,6 +50,8 @@ def test_stream_counts_equal_batch_after_restart(spark, root, scratch):
     # a rerun with nothing new changes nothing
     again = log_stream.stream_center_event_counts(spark, source, partials, ck, **kwargs)
     assert normalized(again.collect()) == normalized(expected.collect())
+    # the partials were folded more than once, each fold building on the previous one
+    assert len(glob.glob(f"{partials}/compacted/upto=*")) >= 2
 
 
 def test_stream_ingest_keeps_every_row_once(spark, root, scratch):
@@ -69,8 +71,8 @@ def test_stream_ingest_keeps_every_row_once(spark, root, scratch):
 
 def test_stream_active_centers_equal_batch(spark, root, scratch):
     t = load_tables(spark, root)
-    got = log_stream.stream_active_centers(spark, t, root, f"{scratch}/p", f"{scratch}/ck",
-                                           glob="activity_log*.parquet")
+    got = log_stream.stream_active_centers(spark, t, root, f"{scratch}/state", f"{scratch}/ck",
+                                           glob="activity_log*.parquet", max_files_per_trigger=1, compact_every=1)
     pairs = activity.content_events(t.activity_log).select("log_date", "center").distinct()
     want = (pairs.join(activity.known_center_buckets(t), "center").where(F.col("bucket").isNotNull())
             .groupBy("log_date", F.col("bucket").alias("kind")).count())
@@ -97,14 +99,14 @@ def test_replayed_batch_overwrites_its_partial(spark, root, scratch):
     """A batch that wrote its partial but stopped before committing is rerun under the same
     id on restart and replaces what it wrote, so nothing is counted twice."""
     days = all_days(spark, root)
-    source, partials, ck = f"{scratch}/incoming", f"{scratch}/partials", f"{scratch}/ck"
+    source, state, ck = f"{scratch}/incoming", f"{scratch}/state", f"{scratch}/ck"
     split_log(spark, root, source, days[:10], "a")
-    log_stream.stream_center_event_counts(spark, source, partials, ck, glob="*.parquet")
-    batches = sorted(int(p.rsplit("=", 1)[1]) for p in glob.glob(f"{partials}/batch=*"))
+    log_stream.stream_center_event_counts(spark, source, state, ck, glob="*.parquet")
+    batches = sorted(int(p.rsplit("=", 1)[1]) for p in glob.glob(f"{state}/partials/batch=*"))
     # leftover of an interrupted next batch: made-up rows that must not survive
     spark.createDataFrame([(days[0], 1, 10_000)], "log_date date, center bigint, event_count bigint") \
-        .write.parquet(f"{partials}/batch={batches[-1] + 1}")
+        .write.parquet(f"{state}/partials/batch={batches[-1] + 1}")
     split_log(spark, root, source, days[10:], "b")
-    got = log_stream.stream_center_event_counts(spark, source, partials, ck, glob="*.parquet")
+    got = log_stream.stream_center_event_counts(spark, source, state, ck, glob="*.parquet")
     expected = activity.center_event_counts(spark.read.parquet(f"{root}/activity_log.parquet"))
     assert normalized(got.collect()) == normalized(expected.collect())
