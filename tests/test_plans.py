@@ -82,3 +82,21 @@ def test_shuffle_fallbacks_match_broadcast_plans(spark):
     ]
     for fast, fallback in pairs:
         assert normalized(fast.collect()) == normalized(fallback.collect())
+
+
+def test_reports_over_the_ingested_log_prune_days(spark, scratch):
+    from kinderlens.plans import activity, ingest
+
+    root = f"{data_dir()}/sf0.01"
+    table = f"{scratch}/log"
+    ingest.ingest_activity_log(spark, f"{root}/activity_log.parquet", table)
+    flat = load_tables(spark, root)
+    partitioned = load_tables(spark, root, paths={"activity_log": table})
+    day = jobs.run_date(flat, None)
+    ids = activity.active_center_ids(partitioned.activity_log, day)
+    scan = [line for line in plan_text(ids).split("\n") if "FileScan" in line][0]
+    assert "PartitionFilters: [isnotnull(log_date" in scan and "= " + str(day) in scan
+    for build in (lambda t: activity.active_center(t, t.activity_log, day),
+                  lambda t: users.active_user(t, t.activity_log, day),
+                  lambda t: activity.active_center_daily(t, t.activity_log)):
+        assert normalized(build(flat).collect()) == normalized(build(partitioned).collect())
