@@ -22,6 +22,7 @@ from kinderlens.sources.tables import ServiceTables, load_tables
 
 
 def run_date(tables: ServiceTables, as_of: dt.date | str | None) -> dt.date:
+    """``as_of`` as a date; by default the latest day filed in the activity log."""
     if isinstance(as_of, str):
         return dt.date.fromisoformat(as_of)
     if as_of is not None:
@@ -39,18 +40,22 @@ def _settings(max_centers: int | None | str = "default") -> ReportSettings:
 # Extracts ---------------------------------------------------------------
 
 def extract_centers(spark: SparkSession, root: str) -> DataFrame:
+    """Each center with type, portal code, address country and admins (one row per combination)."""
     return extracts.extract_centers(load_tables(spark, root))
 
 
 def extract_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users with their own country code; users without a known country are left out."""
     return extracts.extract_users(load_tables(spark, root))
 
 
 def extract_children(spark: SparkSession, root: str) -> DataFrame:
+    """Children with their parent's user id; children of unknown parents are left out."""
     return extracts.extract_children(load_tables(spark, root))
 
 
 def extract_employments(spark: SparkSession, root: str) -> DataFrame:
+    """Employments with the teacher's user id; employments of unknown teachers are left out."""
     return extracts.extract_employments(load_tables(spark, root))
 
 
@@ -65,14 +70,17 @@ def write_employments_extract(spark: SparkSession, root: str, path: str) -> Data
 
 
 def extract_enrollments(spark: SparkSession, root: str) -> DataFrame:
+    """Every child-to-center enrollment as stored."""
     return extracts.extract_enrollments(load_tables(spark, root))
 
 
 def extract_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Every registered push device as stored."""
     return extracts.extract_devices(load_tables(spark, root))
 
 
 def extract_admins(spark: SparkSession, root: str) -> DataFrame:
+    """Every admin-to-center link as stored."""
     return extracts.extract_admins(load_tables(spark, root))
 
 
@@ -86,60 +94,73 @@ def extract_center_details(spark: SparkSession, root: str, as_of=None) -> DataFr
 # Centers ----------------------------------------------------------------
 
 def unique_centers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per center with type name, status and the chosen address's country."""
     return centers.unique_centers(load_tables(spark, root))
 
 
 def center_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Each center's report bucket: its kind if domestic, else not_kr."""
     return centers.center_bucket(load_tables(spark, root))
 
 
 def center_count(spark: SparkSession, root: str) -> DataFrame:
+    """Centers per bucket, whatever their status."""
     return centers.center_count(load_tables(spark, root))
 
 
 def center_count_by_created_month(spark: SparkSession, root: str) -> DataFrame:
+    """Centers per creation month and bucket."""
     return centers.center_count_by_created_month(load_tables(spark, root))
 
 
 def center_membership_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per center: distinct admins, current teachers and current children."""
     return centers.center_membership_counts(load_tables(spark, root))
 
 
 # Users and affiliation ----------------------------------------------------
 
 def user_affiliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each linked user's one center (admin beats teacher beats parent) with its details."""
     return affiliation.user_affiliation(load_tables(spark, root))
 
 
 def user_count(spark: SparkSession, root: str) -> DataFrame:
+    """Users with a known country per account type and affiliated-center bucket."""
     return affiliation.user_count(load_tables(spark, root))
 
 
 def user_count_by_join_month(spark: SparkSession, root: str) -> DataFrame:
+    """user_count split by sign-up month."""
     return affiliation.user_count_by_join_month(load_tables(spark, root))
 
 
 def recent_users(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Users who logged in on or after the run's window start."""
     t = load_tables(spark, root)
     return users.recent_users(t, run_date(t, as_of))
 
 
 def active_admins(spark: SparkSession, root: str, as_of=None, max_centers="default") -> DataFrame:
+    """Recent users administering a center active on the run day."""
     t = load_tables(spark, root)
     return users.active_admins(t, t.activity_log, run_date(t, as_of), _settings(max_centers))
 
 
 def active_teachers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Recent users holding an employment with an approval date."""
     t = load_tables(spark, root)
     return users.active_teachers(t, run_date(t, as_of))
 
 
 def active_parents(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Recent users with a child whose enrollment has an approval date."""
     t = load_tables(spark, root)
     return users.active_parents(t, run_date(t, as_of))
 
 
 def active_user(spark: SparkSession, root: str, as_of=None, max_centers="default") -> DataFrame:
+    """Distinct active users per account type."""
     t = load_tables(spark, root)
     return users.active_user(t, t.activity_log, run_date(t, as_of), _settings(max_centers))
 
@@ -151,49 +172,59 @@ def active_user_daily(spark: SparkSession, root: str, max_centers="default") ->
 
 
 def active_user_by_bucket(spark: SparkSession, root: str, as_of=None, max_centers="default") -> DataFrame:
+    """Active users per account type and affiliated-center bucket."""
     t = load_tables(spark, root)
     return users.active_user_by_bucket(t, t.activity_log, run_date(t, as_of), _settings(max_centers))
 
 
 def device_platforms(spark: SparkSession, root: str) -> DataFrame:
+    """Every device labelled ios or android from its push type."""
     return users.device_platforms(load_tables(spark, root))
 
 
 def device_ver(spark: SparkSession, root: str) -> DataFrame:
+    """Devices per push type and OS version, labelled ios/android after grouping."""
     return users.device_ver(load_tables(spark, root))
 
 
 def device_ver_active_users(spark: SparkSession, root: str, as_of=None, max_centers="default") -> DataFrame:
+    """device_ver restricted to the devices of active users."""
     t = load_tables(spark, root)
     return users.device_ver_active_users(t, t.activity_log, run_date(t, as_of), _settings(max_centers))
 
 
 def new_user_cohort(spark: SparkSession, root: str, as_of=None, user_type: str = "teacher") -> DataFrame:
+    """New domestic users of one type since the window start."""
     t = load_tables(spark, root)
     return users.new_user_cohort(t, run_date(t, as_of), user_type)
 
 
 def new_user_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Sizes of the new teacher and parent cohorts, 0 included."""
     t = load_tables(spark, root)
     return users.new_user_counts(t, run_date(t, as_of))
 
 
 def left_teacher(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """New domestic teachers with a left, unapproved employment (the newest one)."""
     t = load_tables(spark, root)
     return leavers.left_teacher(t, run_date(t, as_of))
 
 
 def left_child(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Children of new domestic parents with a left, unapproved enrollment (the first one)."""
     t = load_tables(spark, root)
     return leavers.left_child(t, run_date(t, as_of))
 
 
 def left_parent(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """New domestic parents with a departed child (their lowest-id departed child)."""
     t = load_tables(spark, root)
     return leavers.left_parent(t, run_date(t, as_of))
 
 
 def monthly_leavers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Number of leaving teachers, children and parents."""
     t = load_tables(spark, root)
     return leavers.monthly_leavers(t, run_date(t, as_of))
 
@@ -207,50 +238,61 @@ def scan_daily_log(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 
 def active_center_ids(spark: SparkSession, root: str, as_of=None, max_centers="default") -> DataFrame:
+    """Centers with content-creating events on the run day, busiest first, capped."""
     t = load_tables(spark, root)
     return activity.active_center_ids(t.activity_log, run_date(t, as_of), _settings(max_centers))
 
 
 def active_center_details(spark: SparkSession, root: str, as_of=None, max_centers="default") -> DataFrame:
+    """Details and country of the run day's active centers that are known centers."""
     t = load_tables(spark, root)
     return activity.active_center_details(t, t.activity_log, run_date(t, as_of), _settings(max_centers))
 
 
 def active_center(spark: SparkSession, root: str, as_of=None, max_centers="default") -> DataFrame:
+    """Active centers per domestic kind, plus not_kr (always present)."""
     t = load_tables(spark, root)
     return activity.active_center(t, t.activity_log, run_date(t, as_of), _settings(max_centers))
 
 
 def active_center_daily(spark: SparkSession, root: str, max_centers="default") -> DataFrame:
+    """active_center for every filed day, not_kr on every day."""
     t = load_tables(spark, root)
     return activity.active_center_daily(t, t.activity_log, _settings(max_centers))
 
 
 def center_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Content-creating events per filed day and center, uncapped."""
     return activity.center_event_counts(load_tables(spark, root).activity_log)
 
 
 def menu_action_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct centers per filed day, menu and action."""
     return activity.menu_action_counts(load_tables(spark, root).activity_log)
 
 
 def late_log_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per filed day: rows, rows filed after their event's day, largest delay."""
     return activity.late_log_rows(load_tables(spark, root).activity_log)
 
 
 def duplicate_log_events(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows occurring more than once, with their number of copies."""
     return activity.duplicate_log_events(load_tables(spark, root).activity_log)
 
 
 def approx_active_center_count(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct active centers per filed day."""
     return activity.approx_active_center_count(load_tables(spark, root).activity_log)
 
 
 def approx_top_active_centers(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The k busiest content-creating centers per filed day."""
     return activity.approx_top_active_centers(load_tables(spark, root).activity_log, k)
 
 
 def report_window(spark: SparkSession, root: str) -> DataFrame:
+    """Per filed day: the window start and dated names of a run on that day."""
     return activity.report_window(load_tables(spark, root).activity_log)
 
 
@@ -265,6 +307,7 @@ def monthly_active_centers(spark: SparkSession, root: str, as_of=None) -> DataFr
 
 
 def dangling_references(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and unmatched values of every foreign reference between the tables."""
     return quality.dangling_references(load_tables(spark, root))
 
 
@@ -325,6 +368,7 @@ def upsert_snapshot_documents(spark: SparkSession, root: str, as_of=None, out_ro
 
 def monthly_service_report(spark: SparkSession, root: str, as_of=None, max_centers="default",
                            out_root: str | None = None) -> DataFrame:
+    """Publish the five monthly snapshots of the run date; return their documents, one row per field."""
     t = load_tables(spark, root)
     return monthly.publish_monthly_report(
         t, run_date(t, as_of), _published_root(spark, root, out_root), _settings(max_centers)
@@ -365,16 +409,19 @@ def ingest_activity_log(spark: SparkSession, root: str, table: str | None = None
 
 
 def stream_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Append newly arrived log files to a log_date-partitioned table; rows per day."""
     folder = _stream_folder(spark, root, "log_ingest")
     return log_stream.stream_log_ingest(spark, root, f"{folder}/table", f"{folder}/checkpoint", glob=LOG_FILES)
 
 
 def stream_center_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain content-creating events per day and center from the log stream."""
     folder = _stream_folder(spark, root, "center_event_counts")
     return log_stream.stream_center_event_counts(spark, root, f"{folder}/state", f"{folder}/checkpoint", glob=LOG_FILES)
 
 
 def stream_active_centers(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain distinct active centers per day and bucket from the log stream."""
     folder = _stream_folder(spark, root, "active_centers")
     return log_stream.stream_active_centers(
         spark, load_tables(spark, root), root, f"{folder}/state", f"{folder}/checkpoint", glob=LOG_FILES)
