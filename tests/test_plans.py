@@ -17,9 +17,21 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["user_count", "center_count", "active_center", "active_user", "device_ver",
-                                  "active_center_daily", "dangling_references", "left_parent",
-                                  "center_membership_counts", "menu_action_counts"])
+def runnable_jobs():
+    import inspect
+
+    names = []
+    for name, fn in vars(jobs).items():
+        if not inspect.isfunction(fn) or fn.__module__ != jobs.__name__ or name.startswith("_"):
+            continue
+        params = list(inspect.signature(fn).parameters.values())
+        if [p.name for p in params[:2]] == ["spark", "root"] and all(
+                p.default is not inspect.Parameter.empty for p in params[2:]):
+            names.append(name)
+    return sorted(names)
+
+
+@pytest.mark.parametrize("name", runnable_jobs())
 def test_no_python_or_cartesian(spark, name):
     text = plan_text(getattr(jobs, name)(spark, f"{data_dir()}/sf0.01"))
     assert not [f for f in FORBIDDEN if f in text], text
