@@ -2,7 +2,11 @@
 
 Adaptive execution re-plans joins from measured sizes (broadcasting a side
 that turned out small, splitting skewed partitions) and coalesces the small
-shuffle partitions that aggregated reports produce.
+shuffle partitions that aggregated reports produce. Coalescing targets a
+partition size rather than maximum parallelism, so a large shuffle partition
+count can be set once for the biggest inputs. The window group-limit threshold
+covers the default active-center cap, so per-day top-k windows are trimmed in
+each task before their shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
