@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinderlens.config import DEFAULTS, ReportSettings
 from kinderlens.plans import activity, affiliation, centers, extracts, ingest, leavers, monthly, quality, users
-from kinderlens.session import NoSharedFolder, ensure_checkpoint_dir, shared_folder
+from kinderlens.session import ensure_checkpoint_dir, shared_folder
 from kinderlens.sinks import documents, ndjson, snapshots
+from kinderlens.sinks.extracts import write_ordered
 from kinderlens.streaming import log_stream
 from kinderlens.sources import activity_log as log_source
 from kinderlens.sources.activity_log import latest_log_day
@@ -61,10 +63,6 @@ def extract_employments(spark: SparkSession, root: str) -> DataFrame:
 
 def write_employments_extract(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Write the employments extract highest id first; return it as written."""
-    from pyspark.sql import functions as F
-
-    from kinderlens.sinks.extracts import write_ordered
-
     write_ordered(extracts.extract_employments(load_tables(spark, root)), path, [F.desc("id")])
     return spark.read.parquet(path)
 
@@ -377,8 +375,6 @@ def monthly_service_report(spark: SparkSession, root: str, as_of=None, max_cente
 
 def month_end_run_dates(tables: ServiceTables) -> list[dt.date]:
     """The last filed day of every calendar month in the log (one small row per month)."""
-    from pyspark.sql import functions as F
-
     rows = (
         tables.activity_log.groupBy(F.trunc("log_date", "MM")).agg(F.max("log_date").alias("d")).collect()
     )
@@ -410,18 +406,17 @@ def ingest_activity_log(spark: SparkSession, root: str, table: str | None = None
 
 def stream_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Append newly arrived log files to a log_date-partitioned table; rows per day."""
-    folder = _stream_folder(spark, root, "log_ingest")
-    return log_stream.stream_log_ingest(spark, root, f"{folder}/table", f"{folder}/checkpoint", glob=LOG_FILES)
+    table = _stream_folder(spark, root, "log_table")
+    return log_stream.stream_log_ingest(spark, root, table, glob=LOG_FILES)
 
 
 def stream_center_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Maintain content-creating events per day and center from the log stream."""
-    folder = _stream_folder(spark, root, "center_event_counts")
-    return log_stream.stream_center_event_counts(spark, root, f"{folder}/state", f"{folder}/checkpoint", glob=LOG_FILES)
+    out = _stream_folder(spark, root, "events_by_day_and_center")
+    return log_stream.stream_center_event_counts(spark, root, out, glob=LOG_FILES)
 
 
 def stream_active_centers(spark: SparkSession, root: str) -> DataFrame:
     """Maintain distinct active centers per day and bucket from the log stream."""
-    folder = _stream_folder(spark, root, "active_centers")
-    return log_stream.stream_active_centers(
-        spark, load_tables(spark, root), root, f"{folder}/state", f"{folder}/checkpoint", glob=LOG_FILES)
+    out = _stream_folder(spark, root, "active_centers_by_day")
+    return log_stream.stream_active_centers(spark, load_tables(spark, root), root, out, glob=LOG_FILES)

@@ -16,7 +16,6 @@ from kinderlens.functions.dates import month_start
 from kinderlens.functions.labels import bucket
 from kinderlens.operators.dedup import first_per_key
 from kinderlens.operators.joins import keep_matching
-from kinderlens.operators.labels import counts_with_labels
 from kinderlens.plans.extracts import addresses_with_country
 
 UNIQUE_CENTER_COLUMNS = ("center_id", "created", "name", "kind", "type__name", "status",

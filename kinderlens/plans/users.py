@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinderlens.config import COHORT_TYPES, DEFAULTS, ReportSettings
-from kinderlens.functions.dates import window_start
+from kinderlens.functions.dates import month_start, previous_month_start, window_start
 from kinderlens.functions.labels import platform_label
 from kinderlens.operators.joins import keep_matching
 from kinderlens.operators.labels import counts_with_labels
-from kinderlens.plans.activity import active_center_details
+from kinderlens.operators.ranking import top_k_per_group
+from kinderlens.plans.activity import active_center_details, center_event_counts
 from kinderlens.plans.affiliation import users_with_bucket
 from kinderlens.plans.extracts import country_codes, extract_users
 
@@ -173,10 +174,6 @@ def active_user_daily(tables, log: DataFrame, settings: ReportSettings = DEFAULT
     months it covers, so no day is ever paired with every user. Only the
     admins of each day's active centers are handled per (day, user).
     """
-    from kinderlens.functions.dates import month_start, previous_month_start
-    from kinderlens.plans.activity import center_event_counts
-    from kinderlens.operators.ranking import top_k_per_group
-
     eligible = tables.accounts.join(country_codes(tables), "country_id", "inner").where(
         F.col("type").isNotNull() & F.col("last_login").isNotNull()
     ).select(F.col("id").alias("user_id"), "type", "last_login")
