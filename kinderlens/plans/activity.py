@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kinderlens.config import DEFAULTS, ReportSettings
 from kinderlens.functions.dates import dated_name, month_start, previous_month_start
-from kinderlens.operators.joins import broadcast_if_small
+from kinderlens.operators.joins import broadcast_if_small, keep_matching
 from kinderlens.operators.labels import counts_with_labels
 from kinderlens.operators.ranking import top_k, top_k_per_group
 from kinderlens.plans.centers import center_countries, with_bucket
@@ -88,18 +88,31 @@ def known_center_buckets(tables, settings: ReportSettings = DEFAULTS) -> DataFra
     return broadcast_if_small(buckets, tables.row_count("centers"), settings.broadcast_rows)
 
 
-def active_center_daily(tables, log: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
-    """``active_center`` for every filed day at once: per-day capped top centers, known
-    centers only, counted per bucket, with the foreign label on every day.
+def restrict_to_days(log: DataFrame, days) -> tuple[DataFrame, DataFrame]:
+    """``(log rows of the days, days as a log_date DataFrame)``; ``days`` is None (every filed
+    day), a list of dates (a static filter that prunes ``log_date`` partitions) or a DataFrame."""
+    if days is None:
+        return log, log.select("log_date").distinct()
+    if isinstance(days, DataFrame):
+        return keep_matching(log, days, "log_date"), days.select("log_date").distinct()
+    chosen = sorted(set(days))
+    frame = log.sparkSession.createDataFrame([(d,) for d in chosen], "log_date date")
+    return log.where(F.col("log_date").isin(chosen)), frame
 
-    Per-day ranking runs on the (day, center) counts, never on raw rows; the
-    cap is applied per day with a window that Spark limits before the shuffle.
+
+def active_center_daily(tables, log: DataFrame, settings: ReportSettings = DEFAULTS, days=None) -> DataFrame:
+    """``active_center`` for many days at once: per-day capped top centers, known centers
+    only, counted per bucket, with the foreign label on every day.
+
+    ``days`` chooses the days (see ``restrict_to_days``); by default every filed
+    day. Per-day ranking runs on the (day, center) counts, never on raw rows;
+    the cap is applied per day with a window that Spark limits before the shuffle.
     """
+    log, days = restrict_to_days(log, days)
     counts = center_event_counts(log, settings)
     capped = top_k_per_group(counts, ["log_date"], settings.max_centers,
                              [F.desc("event_count"), F.asc("center")])
     bucketed = capped.join(known_center_buckets(tables, settings), "center", "inner")
-    days = log.select("log_date").distinct()
     return counts_with_labels(
         bucketed.select("log_date", F.col("bucket").alias("kind")),
         "kind", "active_center_count", required=[settings.foreign_label],

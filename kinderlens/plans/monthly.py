@@ -113,20 +113,39 @@ def publish_monthly_report(tables, as_of: dt.date, out_root: str, settings: Repo
 def backfill_monthly_reports(tables, dates: Iterable[dt.date], out_root: str,
                              settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Publish the monthly report of every date (repeats once) and return all of them with
-    their ``as_of``. Each date's snapshots are replaced as a whole, so rerunning after a stop
-    redoes the unfinished dates without duplicating finished ones."""
+    their ``as_of``.
+
+    The date-dependent reports are computed for all dates in one pass (active
+    centers and active users per day, over the requested days of the log only)
+    and checkpointed; each date is then published from those small results. The
+    date-independent reports are computed once, for the first date, and copied
+    from its written snapshots. Each date's snapshots are replaced as a whole,
+    so rerunning after a stop redoes unfinished dates without duplicating any.
+    """
     unique_dates = sorted(set(dates))
-    shared = None
+    spark = tables.spark
+    if not unique_dates:
+        schema = "as_of date, index_name string, doc_id bigint, field string, value string"
+        return spark.createDataFrame([], schema)
+    ensure_checkpoint_dir(spark)
+    log = tables.activity_log
+    centers_by_day = activity.active_center_daily(tables, log, settings, unique_dates).checkpoint(eager=True)
+    users_by_day = users.active_user_daily(tables, log, settings, unique_dates).checkpoint(eager=True)
+    shared = date_independent_reports(tables, settings)
     parts = []
     for day in unique_dates:
-        publish_monthly_report(tables, day, out_root, settings, shared)
-        if shared is None:
-            shared = {r: read_snapshot(tables.spark, out_root, index_name(r, day)) for r in DATE_INDEPENDENT}
-        parts.append(flattened_snapshots(tables.spark, out_root, day).select(
+        on_day = F.col("log_date") == F.lit(day)
+        docs = {
+            **shared,
+            "active_center": wide_document(centers_by_day.where(on_day), "kind", "active_center_count"),
+            "active_user": wide_document(users_by_day.where(on_day), "type", "active_user_count"),
+        }
+        for report in PUBLISHED_REPORTS:
+            write_snapshot(docs[report], out_root, index_name(report, day))
+        if day == unique_dates[0]:
+            shared = {r: read_snapshot(spark, out_root, index_name(r, day)) for r in DATE_INDEPENDENT}
+        parts.append(flattened_snapshots(spark, out_root, day).select(
             F.lit(day).alias("as_of"), "index_name", "doc_id", "field", "value"))
-    if not parts:
-        schema = "as_of date, index_name string, doc_id bigint, field string, value string"
-        return tables.spark.createDataFrame([], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

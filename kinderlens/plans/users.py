@@ -21,7 +21,7 @@ from kinderlens.functions.labels import platform_label
 from kinderlens.operators.joins import keep_matching
 from kinderlens.operators.labels import counts_with_labels
 from kinderlens.operators.ranking import top_k_per_group
-from kinderlens.plans.activity import active_center_details, center_event_counts
+from kinderlens.plans.activity import active_center_details, center_event_counts, restrict_to_days
 from kinderlens.plans.affiliation import users_with_bucket
 from kinderlens.plans.extracts import country_codes, extract_users
 
@@ -162,8 +162,10 @@ def new_user_counts(tables, as_of: dt.date, settings: ReportSettings = DEFAULTS)
     )
 
 
-def active_user_daily(tables, log: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
-    """``active_user`` for every filed day at once: (log_date, type, active_user_count).
+def active_user_daily(tables, log: DataFrame, settings: ReportSettings = DEFAULTS, days=None) -> DataFrame:
+    """``active_user`` for many days at once: (log_date, type, active_user_count).
+
+    ``days`` chooses the days (see ``activity.restrict_to_days``); by default every filed day.
 
     A user is active on day d when recently logged in for d (last log-in on or
     after the first day of the month before d) and either holds an approved
@@ -177,7 +179,8 @@ def active_user_daily(tables, log: DataFrame, settings: ReportSettings = DEFAULT
     eligible = tables.accounts.join(country_codes(tables), "country_id", "inner").where(
         F.col("type").isNotNull() & F.col("last_login").isNotNull()
     ).select(F.col("id").alias("user_id"), "type", "last_login")
-    days = log.select("log_date").distinct().withColumn("start_month", previous_month_start(F.col("log_date")))
+    log, days = restrict_to_days(log, days)
+    days = days.withColumn("start_month", previous_month_start(F.col("log_date")))
     bounds = days.agg(F.min("start_month").alias("lo"), F.max("start_month").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return log.sparkSession.createDataFrame([], "log_date date, type string, active_user_count bigint")

@@ -105,3 +105,25 @@ def test_employments_extract_written_highest_id_first(spark, scratch):
     for part in sorted(glob.glob(f"{path}/part-*.parquet")):
         ids += pq.read_table(part, columns=["id"]).column("id").to_pylist()
     assert len(ids) > 100 and ids == sorted(ids, reverse=True)
+
+
+def test_backfill_equals_one_report_per_date(spark, scratch):
+    from kinderlens.schemas import ACTIVITY_LOG
+    from kinderlens.sources.tables import ServiceTables
+    from tests.golden import golden_frames
+
+    frames = golden_frames(spark)
+    # made-up log days in later months, so the run dates have different windows
+    extra = spark.createDataFrame(
+        [(dt.date(2024, 2, 10), dt.datetime(2024, 2, 10, 8), 1, None, "report", "create", None),
+         (dt.date(2024, 3, 31), dt.datetime(2024, 3, 31, 8), 2, None, "album", "create", None)], ACTIVITY_LOG)
+    frames["activity_log"] = frames["activity_log"].unionByName(extra)
+    t = ServiceTables(spark, None, frames)
+    dates = [AS_OF, dt.date(2024, 2, 10), dt.date(2024, 3, 31), dt.date(2024, 3, 1)]
+    back = monthly.backfill_monthly_reports(t, dates + [AS_OF], f"{scratch}/backfill")
+    got = sorted((r.as_of, r.index_name, r.doc_id, r.field, r.value) for r in back.collect())
+    want = []
+    for day in dates:
+        one = monthly.publish_monthly_report(t, day, f"{scratch}/single")
+        want += [(day, r.index_name, r.doc_id, r.field, r.value) for r in one.collect()]
+    assert got == sorted(want)
