@@ -20,7 +20,7 @@ from kinderlens.sinks.extracts import write_ordered
 from kinderlens.streaming import log_stream
 from kinderlens.sources import activity_log as log_source
 from kinderlens.sources.activity_log import latest_log_day
-from kinderlens.sources.tables import ServiceTables, load_tables
+from kinderlens.sources.tables import ServiceTables, load_tables, table_path
 
 
 def run_date(tables: ServiceTables, as_of: dt.date | str | None) -> dt.date:
@@ -401,7 +401,7 @@ LOG_FILES = "activity_log*.parquet"
 def ingest_activity_log(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Load the raw log under ``root`` into a log_date-partitioned table (default: shared folder)."""
     table = table or f"{shared_folder(spark)}/kinderlens/log/{_slug(root)}"
-    return ingest.ingest_activity_log(spark, f"{root.rstrip('/')}/{LOG_FILES}", table)
+    return ingest.ingest_activity_log(spark, table_path(root, "activity_log"), table)
 
 
 def stream_log_ingest(spark: SparkSession, root: str) -> DataFrame:
