@@ -49,3 +49,29 @@ def read_jdbc_table(
     return df.select(
         *[F.col(f"`{lower[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields]
     )
+
+
+def load_tables_jdbc(
+    spark: SparkSession,
+    url: str,
+    options: dict[str, str] | None = None,
+    table_names: dict[str, str] | None = None,
+    num_partitions: int = 16,
+    log_root: str | None = None,
+):
+    """Service tables read from the operational database, as ``ServiceTables``.
+
+    ``table_names`` maps a service table to its name in the database (default:
+    the same name). The activity log is not a database table: it is read from
+    ``log_root`` (an export folder or the ingested log table's parent) when given.
+    """
+    from kinderlens.schemas import SERVICE_SCHEMAS
+    from kinderlens.sources.tables import ServiceTables, table_path
+
+    names = dict(table_names or {})
+    frames = {
+        name: read_jdbc_table(spark, url, name, options, names.get(name, name), num_partitions)
+        for name in SERVICE_SCHEMAS
+    }
+    paths = {"activity_log": table_path(log_root, "activity_log")} if log_root else {}
+    return ServiceTables(spark, None, frames, paths)
