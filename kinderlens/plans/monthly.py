@@ -102,11 +102,19 @@ def flattened_snapshots(spark: SparkSession, out_root: str, as_of: dt.date) -> D
 
 
 def publish_monthly_report(tables, as_of: dt.date, out_root: str, settings: ReportSettings = DEFAULTS,
-                           shared: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Compute and publish the five snapshots of ``as_of``; return them flattened."""
+                           shared: dict[str, DataFrame] | None = None, mirror=None) -> DataFrame:
+    """Compute and publish the five snapshots of ``as_of``; return them flattened.
+
+    ``mirror``, if given, is called as ``mirror(documents, index_name)`` after
+    each snapshot is written, e.g. to ship the documents to a document store
+    with that store's Spark connector.
+    """
     docs = monthly_documents(tables, as_of, settings, shared)
     for report in PUBLISHED_REPORTS:
-        write_snapshot(docs[report], out_root, index_name(report, as_of))
+        name = index_name(report, as_of)
+        write_snapshot(docs[report], out_root, name)
+        if mirror is not None:
+            mirror(read_snapshot(tables.spark, out_root, name), name)
     return flattened_snapshots(tables.spark, out_root, as_of)
 
 

@@ -127,3 +127,24 @@ def test_backfill_equals_one_report_per_date(spark, scratch):
         one = monthly.publish_monthly_report(t, day, f"{scratch}/single")
         want += [(day, r.index_name, r.doc_id, r.field, r.value) for r in one.collect()]
     assert got == sorted(want)
+
+
+def test_mirror_receives_every_published_document(spark, scratch):
+    t = golden_tables(spark)
+    shipped = {}
+
+    def mirror(docs, name):
+        shipped[name] = docs.count()
+
+    monthly.publish_monthly_report(t, AS_OF, scratch, mirror=mirror)
+    assert shipped == {"user_count-2024.01.15": 6, "center_count-2024.01.15": 3, "active_center-2024.01.15": 1,
+                       "active_user-2024.01.15": 1, "device_ver-2024.01.15": 3}
+
+
+def test_command_line_writes_a_report(spark, scratch):
+    from kinderlens.__main__ import main
+    from tests.conftest import data_dir
+
+    main(["center_count", f"{data_dir()}/sf0.001", "--output", f"{scratch}/out"])
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got and all(isinstance(n, int) and n > 0 for _, n in got)
