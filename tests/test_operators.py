@@ -82,3 +82,14 @@ def test_value_counts_most_frequent_first(spark):
 
     df = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("c",), ("a",)], "v string")
     assert [tuple(r) for r in value_counts(df, "v").collect()] == [("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_to_wide_fills_absent_labels_and_flatten_round_trips(spark):
+    from kinderlens.operators import flatten_fields, to_wide
+
+    long = spark.createDataFrame([("nursery", 3), ("not_kr", 1)], "kind string, n bigint")
+    wide = to_wide(long, "kind", "n", labels=["academy", "not_kr", "nursery"])
+    assert wide.columns == ["academy", "not_kr", "nursery"]
+    assert tuple(wide.first()) == (0, 1, 3)
+    flat = flatten_fields(wide.withColumn("doc_id", F.lit(0)), ["doc_id"], wide.columns)
+    assert sorted(tuple(r) for r in flat.collect()) == [(0, "academy", "0"), (0, "not_kr", "1"), (0, "nursery", "3")]
