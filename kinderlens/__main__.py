@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=_job_names())
     parser.add_argument("root", help="folder holding the exported tables")
     parser.add_argument("--as-of", help="run date YYYY-MM-DD (default: latest filed log day)")
+    parser.add_argument("--dates", help="comma-separated run dates, for monthly_report_backfill")
     parser.add_argument("--out-root", help="folder of published snapshots")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
@@ -45,6 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {}
     if args.as_of and "as_of" in params:
         kwargs["as_of"] = args.as_of
+    if args.dates and "dates" in params:
+        kwargs["dates"] = [d.strip() for d in args.dates.split(",") if d.strip()]
     if args.out_root and "out_root" in params:
         kwargs["out_root"] = args.out_root
     df = fn(spark, args.root, **kwargs)
