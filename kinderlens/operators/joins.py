@@ -41,15 +41,31 @@ def broadcast_if_small(df: DataFrame, rows: int, broadcast_rows: int) -> DataFra
     return F.broadcast(df) if rows <= broadcast_rows else df
 
 
-def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: list[str], buckets: int = 32) -> DataFrame:
-    """Inner equi-join on ``key`` that splits every key of ``big`` over ``buckets`` tasks.
-
-    Rows of ``big`` get a salt from a hash of ``spread_by`` (deterministic, so a
-    retried task sends each row to the same place); every row of ``small`` is
-    repeated once per salt. A key holding a third of ``big`` is then joined by
-    ``buckets`` tasks instead of one. ``small`` grows ``buckets`` times, so it
-    should be the dimension side.
+def salted_join(big: DataFrame, small: DataFrame, key: str, spread_by: list[str], buckets: int = 32,
+                hot_rows: int = 1_000_000) -> DataFrame:
+    """Inner equi-join on ``key`` that splits the hot keys of ``big`` over ``buckets`` tasks.
+
+    Keys of ``big`` holding at least ``hot_rows`` rows are found first (a
+    partially aggregated count). There are at most ``rows(big) / hot_rows`` of
+    them, so that set is broadcast. Rows of hot keys get a salt from a hash of
+    ``spread_by`` (deterministic, so a retried task sends each row to the same
+    place) and only the ``small`` rows of hot keys are repeated once per salt;
+    every other key joins as usual with salt 0.
     """
-    salted_big = big.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets)))
-    salted_small = small.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    hot = (
+        big.groupBy(F.col(key).alias("__hk")).agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") >= hot_rows).select("__hk", F.lit(True).alias("__hot"))
+    )
+    hot = F.broadcast(hot)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))
+    salted_big = (
+        big.join(hot, big[key] == hot["__hk"], "left").drop("__hk")
+        .withColumn("__salt", F.when(F.col("__hot"), salt).otherwise(F.lit(0).cast("long"))).drop("__hot")
+    )
+    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
+    salted_small = (
+        small.join(hot, small[key] == hot["__hk"], "left").drop("__hk")
+        .withColumn("__salt", F.explode(F.when(F.col("__hot"), every_salt).otherwise(F.array(F.lit(0).cast("long")))))
+        .drop("__hot")
+    )
     return salted_big.join(salted_small, [key, "__salt"], "inner").drop("__salt")

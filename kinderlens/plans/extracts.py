@@ -47,7 +47,7 @@ def addresses_with_country(tables) -> DataFrame:
     return tables.center_addresses.join(country_codes(tables), "country_id", "left")
 
 
-def extract_centers(tables, broadcast_rows: int = 1_000_000) -> DataFrame:
+def extract_centers(tables, broadcast_rows: int = 1_000_000, hot_rows: int = 1_000_000) -> DataFrame:
     """Each center flattened with type, portal code, address country and admins.
 
     A center with ``a`` address rows and ``b`` admin links gives
@@ -75,7 +75,7 @@ def extract_centers(tables, broadcast_rows: int = 1_000_000) -> DataFrame:
     )
     located = c.join(addr, "center_id", "left")
     if tables.row_count("centers") > broadcast_rows:
-        with_admins = salted_join(admins, located, "center_id", ["admin__user_id"])
+        with_admins = salted_join(admins, located, "center_id", ["admin__user_id"], hot_rows=hot_rows)
     else:
         with_admins = admins.join(F.broadcast(located), "center_id", "inner")
     without_admins = located.join(admins.select("center_id"), "center_id", "left_anti").withColumn(

@@ -93,3 +93,14 @@ def test_to_wide_fills_absent_labels_and_flatten_round_trips(spark):
     assert tuple(wide.first()) == (0, 1, 3)
     flat = flatten_fields(wide.withColumn("doc_id", F.lit(0)), ["doc_id"], wide.columns)
     assert sorted(tuple(r) for r in flat.collect()) == [(0, "academy", "0"), (0, "not_kr", "1"), (0, "nursery", "3")]
+
+
+def test_salted_join_equals_plain_join_with_hot_keys(spark):
+    from kinderlens.operators import salted_join
+
+    # one hot key (7) holding most rows, a cold key, and a key missing on the small side
+    big = spark.createDataFrame([(7, i) for i in range(300)] + [(1, 1000), (2, 1001)], "k bigint, v bigint")
+    small = spark.createDataFrame([(7, "hot"), (1, "cold")], "k bigint, label string")
+    got = sorted(tuple(r) for r in salted_join(big, small, "k", ["v"], buckets=4, hot_rows=50).collect())
+    want = sorted(tuple(r) for r in big.join(small, "k").collect())
+    assert got == want and len(got) == 301
