@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def read_activity_log(tables) -> DataFrame:
-    return tables.activity_log
-
-
 def scan_daily_log(log: DataFrame, day: dt.date) -> DataFrame:
     """All rows filed under ``day``, repeats kept, as stored."""
     return log.where(F.col("log_date") == F.lit(day))

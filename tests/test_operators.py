@@ -104,3 +104,13 @@ def test_salted_join_equals_plain_join_with_hot_keys(spark):
     got = sorted(tuple(r) for r in salted_join(big, small, "k", ["v"], buckets=4, hot_rows=50).collect())
     want = sorted(tuple(r) for r in big.join(small, "k").collect())
     assert got == want and len(got) == 301
+
+
+def test_counts_with_labels_distinct_values_per_group(spark):
+    df = spark.createDataFrame(
+        [("d1", "a", 1), ("d1", "a", 1), ("d1", "a", 2), ("d1", None, 3), ("d2", "b", None)],
+        "day string, label string, v bigint")
+    days = spark.createDataFrame([("d1",), ("d2",), ("d3",)], "day string")
+    got = sorted(tuple(r) for r in counts_with_labels(
+        df, "label", "n", required=["z"], distinct_of="v", groups=["day"], group_values=days).collect())
+    assert got == [("d1", "a", 2), ("d1", "z", 0), ("d2", "b", 0), ("d2", "z", 0), ("d3", "z", 0)]
