@@ -148,3 +148,12 @@ def test_command_line_writes_a_report(spark, scratch):
     main(["center_count", f"{data_dir()}/sf0.001", "--output", f"{scratch}/out"])
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got and all(isinstance(n, int) and n > 0 for _, n in got)
+
+
+def test_ndjson_export_replaces_earlier_files(spark, scratch):
+    folder = f"{scratch}/bulk"
+    ndjson.write_bulk_ndjson(docs(spark, [(0, "a", 1), (1, "b", 2), (2, "c", 3)]), "center_count-2024.01.15", folder)
+    ndjson.write_bulk_ndjson(docs(spark, [(0, "z", 9)]), "center_count-2024.01.15", folder)
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{folder}/part-*")))
+    assert [line for line in text.split("\n") if line] == [
+        '{"index":{"_index":"center_count-2024.01.15","_id":0}}', '{"kind":"z","center_count":9}']
