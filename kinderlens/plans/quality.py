@@ -37,25 +37,28 @@ REFERENCES = (
 def dangling_references(tables) -> DataFrame:
     """Per reference: rows whose value is NULL, and rows whose value matches no target id.
 
-    References to the same target are stacked first, so each target's ids are
-    read and joined once; every referencing column is reduced to (value, rows)
-    before that join.
+    Each referencing table is read once: every row becomes one (reference,
+    target, value) entry per reference it holds, and all entries are counted in
+    one aggregation that is partial before its shuffle, so the join with the
+    target ids sees each distinct value once, however many rows share it.
     """
-    by_target: dict[str, list[tuple[str, str]]] = {}
+    by_source: dict[str, list[tuple[str, str]]] = {}
     for source, column, target in REFERENCES:
-        by_target.setdefault(target, []).append((source, column))
-    parts = []
-    for target, sources in by_target.items():
-        values = None
-        for source, column in sources:
-            counted = tables.table(source).groupBy(F.col(column).alias("v")).agg(
-                F.count(F.lit(1)).alias("n")).withColumn("reference", F.lit(f"{source}.{column}"))
-            values = counted if values is None else values.unionByName(counted)
-        targets = tables.table(target).select(F.col("id").alias("v")).distinct().withColumn("hit", F.lit(True))
-        parts.append(values.join(targets, "v", "left"))
-    matched = parts[0]
-    for p in parts[1:]:
-        matched = matched.unionByName(p)
+        by_source.setdefault(source, []).append((column, target))
+    entries = None
+    for source, refs in by_source.items():
+        exploded = tables.table(source).select(F.explode(F.array(*[
+            F.struct(F.lit(f"{source}.{column}").alias("reference"), F.lit(target).alias("target"),
+                     F.col(column).cast("bigint").alias("v"))
+            for column, target in refs
+        ])).alias("e")).select("e.*")
+        entries = exploded if entries is None else entries.unionByName(exploded)
+    counted = entries.groupBy("reference", "target", "v").agg(F.count(F.lit(1)).alias("n"))
+    targets = None
+    for target in sorted({t for _, _, t in REFERENCES}):
+        ids = tables.table(target).select(F.lit(target).alias("target"), F.col("id").alias("v")).distinct()
+        targets = ids if targets is None else targets.unionByName(ids)
+    matched = counted.join(targets.withColumn("hit", F.lit(True)), ["target", "v"], "left")
     names = [f"{source}.{column}" for source, column, _ in REFERENCES]
     seeds = tables.spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("reference"))
     counts = matched.groupBy("reference").agg(
