@@ -78,7 +78,8 @@ def extract_centers(tables, broadcast_rows: int = 1_000_000, hot_rows: int = 1_0
         with_admins = salted_join(admins, located, "center_id", ["admin__user_id"], hot_rows=hot_rows)
     else:
         with_admins = admins.join(F.broadcast(located), "center_id", "inner")
-    without_admins = located.join(admins.select("center_id"), "center_id", "left_anti").withColumn(
+    administered = admins.select("center_id").distinct()
+    without_admins = located.join(administered, "center_id", "left_anti").withColumn(
         "admin__user_id", F.lit(None).cast("bigint"))
     return with_admins.select(*EXTRACT_CENTER_COLUMNS).unionByName(without_admins.select(*EXTRACT_CENTER_COLUMNS))
 
