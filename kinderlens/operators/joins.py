@@ -1,6 +1,8 @@
 """Key filters between tables.
 
 ``keep_matching`` is a left-semi join: it never multiplies the filtered rows.
+Callers pass distinct keys wherever one key can be hot (center ids), so the
+key side of a shuffled semi join is never skewed.
 A key set is shipped to every executor (broadcast) only when its size is
 bounded by construction (``bounded_rows``, e.g. a capped top-k) and below
 ``broadcast_rows``; otherwise the join is left to the planner, where adaptive
