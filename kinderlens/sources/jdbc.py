@@ -27,13 +27,14 @@ def read_jdbc_table(
 
     The id range is found with a MIN/MAX aggregate that Spark pushes down to
     the database, then the table is read as ``num_partitions`` parallel range
-    scans on that column.
+    scans on that column. Filters and simple aggregates (such as the row count
+    used to decide broadcasts) are pushed down as well.
     """
     opts = {"url": url, "dbtable": source_table or name, **(options or {})}
     schema = ALL_SCHEMAS[name]
     probe = spark.read.format("jdbc").options(**opts).option("pushDownAggregate", "true").load()
     actual = {c.lower(): c for c in probe.columns}
-    reader = spark.read.format("jdbc").options(**opts)
+    reader = spark.read.format("jdbc").options(**opts).option("pushDownAggregate", "true")
     key = actual.get(partition_column.lower())
     if key is not None:
         bounds = probe.agg(F.min(F.col(f"`{key}`")).alias("lo"), F.max(F.col(f"`{key}`")).alias("hi")).first()
