@@ -105,6 +105,7 @@ def test_reports_over_the_ingested_log_prune_days(spark, scratch):
     flat = load_tables(spark, root)
     partitioned = load_tables(spark, root, paths={"activity_log": table})
     day = jobs.run_date(flat, None)
+    assert jobs.run_date(partitioned, None) == day
     ids = activity.active_center_ids(partitioned.activity_log, day)
     scan = [line for line in plan_text(ids).split("\n") if "FileScan" in line][0]
     assert "PartitionFilters: [isnotnull(log_date" in scan and "= " + str(day) in scan
