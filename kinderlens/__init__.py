@@ -15,6 +15,8 @@ Layout:
     plans       the extracts and reports themselves
     streaming   incremental ingestion and counting over the activity log
     jobs        one callable per report: (spark, table_root) -> DataFrame
+    session     recommended Spark settings and the shared work folder
+    __main__    command line: python -m kinderlens <job> <table_root>
 """
 
 from kinderlens.config import ReportSettings

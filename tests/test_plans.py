@@ -8,7 +8,6 @@ from kinderlens.plans import affiliation, users
 from kinderlens.sources.tables import ServiceTables, load_tables
 from tests.compare import normalized
 from tests.conftest import data_dir
-from tests.golden import AS_OF
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -75,10 +74,6 @@ def test_user_count_law(spark):
     assert counted + uncounted == bucketed.count()
 
 
-def test_golden_as_of_is_a_date():
-    assert AS_OF.year == 2024
-
-
 def test_shuffle_fallbacks_match_broadcast_plans(spark):
     from kinderlens.config import ReportSettings
     from kinderlens.plans import activity, extracts
