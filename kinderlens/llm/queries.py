@@ -10,8 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinderlens.llm.chat import format_chats
+from kinderlens.llm.embedding_links import link_embeddings
+from kinderlens.llm.mixing import mix, mixing_plan, text_size
 from kinderlens.llm.near_duplicates import near_duplicates
+from kinderlens.llm.personal_data import PATTERNS, find_personal_data, span_list
 from kinderlens.llm.quality import assess_quality
+from kinderlens.llm.url_filter import filter_urls
+
+# Listed URL rules: host, path prefix, verdict.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +42,37 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = assess_quality(_table(spark, folder, "documents"), ["doc_id"])
     return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "quality", "votes")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn, with no
+    source repeated more than three times."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    mixed = mix(docs, mixing_plan(docs, (5, 2, 1), max_epochs=3))
+    size = text_size(F.col("text"))
+    return mixed.select("doc_id", size.alias("size"), "source_size", "target", (F.col("copies") * size).alias("taken"), "source")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card and phone numbers, or terms that reveal them."""
+    found = find_personal_data(_table(spark, folder, "documents"), ["doc_id"])
+    kinds = tuple(PATTERNS)
+    return found.select("row.doc_id", *[F.size(f"{k}_spans").cast("long").alias(f"n_{k}") for k in kinds],
+                        F.sha2(span_list(kinds), 256).alias("base_sha256"), span_list((*kinds, "term")).alias("spans"))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged conversations as training texts, without snapshots of longer ones and copies."""
+    return format_chats(_table(spark, folder, "conversations"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by its URL: listed rules first, mined ones for the rest."""
+    rows = ", ".join(f"('{host}', '{path}', '{verdict}')" for host, path, verdict in URL_RULES)
+    rules = spark.sql(f"select * from values {rows} as rules(host, path, verdict)")
+    return filter_urls(_table(spark, folder, "pages"), rules)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings with a cosine of 0.9 or more; one vector per group is kept."""
+    return link_embeddings(_table(spark, folder, "embeddings"))
