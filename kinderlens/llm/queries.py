@@ -7,6 +7,8 @@ per document, page or vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from kinderlens.llm.mixing import mix, mixing_plan, text_size
 from kinderlens.llm.near_duplicates import near_duplicates
 from kinderlens.llm.personal_data import PATTERNS, find_personal_data, span_list
 from kinderlens.llm.quality import assess_quality
+from kinderlens.llm.sentence_pieces import decode_pieces, encode_pieces
+from kinderlens.llm.storage import fresh_folder
+from kinderlens.llm.token_files import read_token_files, write_token_files
+from kinderlens.llm.toxicity import fit_toxicity, score_toxicity
 from kinderlens.llm.url_filter import filter_urls
 
 # Listed URL rules: host, path prefix, verdict.
@@ -76,3 +82,32 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Group embeddings with a cosine of 0.9 or more; one vector per group is kept."""
     return link_embeddings(_table(spark, folder, "embeddings"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Write all documents as files of token ids and read them back: where each document starts, its
+    length and a checksum. ``tokenizer_folder`` defaults to the environment variable TOKENIZER_DIR."""
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    target = fresh_folder(spark, "token-files")
+    files = write_token_files(_table(spark, folder, "documents"), target, tokenizer, end_id=2)
+    return read_token_files(spark, target, files, with_ids=False)
+
+
+def sentence_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, and whether decoding them gives the text back."""
+    model = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(_table(spark, folder, "documents"), model, ["doc_id", "text"]).select("row.*", "piece_ids")
+    decoded = decode_pieces(encoded, model, ["doc_id", F.col("text").alias("original"), "piece_ids"])
+    return decoded.select("row.doc_id", "row.piece_ids", F.size("row.piece_ids").alias("n_pieces"),
+                          (F.coalesce("row.original", F.lit("")) == F.col("text")).alias("restored"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of three quarters of the documents."""
+    docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    known = labels.where(~held_out & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = fit_toxicity(docs, docs.join(known, "doc_id").select("text", "toxic"))
+    return score_toxicity(docs, model, ["doc_id"]).select(
+        "row.doc_id", F.coalesce(F.crc32(F.col("row.doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out"),
+        "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
