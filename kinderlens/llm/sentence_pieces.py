@@ -26,7 +26,8 @@ from sentencepiece import SentencePieceProcessor
 from kinderlens.llm import texts
 from kinderlens.llm.token_files import gather
 
-CHUNK_BYTES = 6_000_000
+CHUNK_BYTES = 1_500_000
+_DECODED_IDS = 500_000
 _SPACE = "▁"
 _SLOTS = 1 << 21
 _U = np.uint64
@@ -55,8 +56,8 @@ class Pieces:
         if any(b" " in piece.lstrip(b" ") for piece in self.rank):
             raise ValueError("the model has pieces that reach over the end of a word")
         listed = [(piece, i) for piece, (_, i) in self.rank.items() if self.merged(piece) == [piece]]
-        self.sizes = np.array([len(p) for p, _ in listed])
-        self.ids = np.array([i for _, i in listed])
+        self.sizes = np.array([len(p) for p, _ in listed], dtype=np.int32)
+        self.ids = np.array([i for _, i in listed], dtype=np.int32)
         width = -(-max(self.sizes) // 8) * 8
         self.keys = np.frombuffer(b"".join(p.ljust(width, b"\0") for p, _ in listed), ">u8").reshape(len(listed), -1).astype(_U)
         self.single = {p for p in self.rank if len(p.decode()) == 1}
@@ -110,14 +111,14 @@ def _edges(data: np.ndarray, word_end: np.ndarray, model: Pieces) -> tuple[np.nd
     window = np.zeros(size, dtype=_U)
     for k in range(8):
         window |= padded[k : k + size] << _U(56 - 8 * k)
-    suffixes = np.argsort(window[: len(data)])
+    suffixes = np.argsort(window[: len(data)]).astype(np.int32)
     ordered = window[suffixes]
     head = np.minimum(model.sizes, 8)
     free = ~_U(0) >> (head.astype(_U) * _U(8) % _U(64))
     free[head == 8] = 0
     low = np.searchsorted(ordered, model.keys[:, 0], side="left")
     high = np.searchsorted(ordered, model.keys[:, 0] | free, side="right")
-    start, piece = gather(suffixes, low, high - low), np.repeat(np.arange(len(low)), high - low)
+    start, piece = gather(suffixes, low, high - low), np.repeat(np.arange(len(low), dtype=np.int32), high - low)
     for k in range(1, model.keys.shape[1]):  # the ranges of long pieces are narrowed by their further bytes
         long = np.flatnonzero(model.sizes[piece] > 8 * k)
         if len(long):
@@ -134,7 +135,7 @@ def _edges(data: np.ndarray, word_end: np.ndarray, model: Pieces) -> tuple[np.nd
 
 def _encode_words(data: np.ndarray, bounds: np.ndarray, model: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of the words ``data[bounds[i]:bounds[i + 1]]`` and their number in each word."""
-    sizes = np.diff(bounds)
+    bounds, sizes = bounds.astype(np.int32), np.diff(bounds).astype(np.int32)
     word_start, word_end = np.repeat(bounds[:-1], sizes), np.repeat(bounds[1:], sizes)
     start, end, piece = _edges(data, word_end, model)
     # characters that are no piece are spelled in bytes, which never merge
@@ -143,13 +144,14 @@ def _encode_words(data: np.ndarray, bounds: np.ndarray, model: Pieces) -> tuple[
     char_end = np.append(np.flatnonzero(begins)[1:], len(data))[np.cumsum(begins) - 1] if len(data) else np.zeros(0, int)
     covered[start[end == char_end[start]]] = True
     spelled = np.flatnonzero(~covered[np.flatnonzero(begins)[np.cumsum(begins) - 1]]) if len(data) else np.zeros(0, int)
+    spelled = spelled.astype(np.int32)
     spelling = np.zeros(len(data) + 1, bool)
     spelling[spelled] = True
     start, end = np.concatenate([start, spelled]), np.concatenate([end, spelled + 1])
-    piece = np.concatenate([piece, model.byte_id[data[spelled]]])
+    piece = np.concatenate([piece, model.byte_id[data[spelled]].astype(np.int32)])
 
     step = end - word_start[start]
-    order = np.argsort(step, kind="stable")
+    order = np.argsort(step.astype(np.uint16) if step.max(initial=0) < 1 << 16 else step, kind="stable")
     start, end, piece, step = start[order], end[order], piece[order], step[order]
     last = np.full(len(data) + 1, -1)  # by where a piece ends: the piece, where it starts, how many lead to it
     origin, count = np.zeros(len(data) + 1, int), np.zeros(len(data) + 1, int)
@@ -210,13 +212,21 @@ def _encode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.R
         ids, sizes = encode_texts(batch.column("text"), load_pieces(model_file))
         lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids)
         yield pa.RecordBatch.from_arrays([batch.column("row"), lists], names=["row", "piece_ids"])
+        pa.default_memory_pool().release_unused()
 
 
 def _decode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists = pc.fill_null(batch.column("piece_ids"), [])
-        text = decode_ids(lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()), load_pieces(model_file))
-        yield pa.RecordBatch.from_arrays([batch.column("row"), text], names=["row", "text"])
+        through = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("piece_ids")), 0).to_numpy())
+        at = 0
+        while at < batch.num_rows:  # about half a million ids at a time, or one longer text
+            before = through[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(through, before + _DECODED_IDS, side="right")))
+            part = batch.slice(at, stop - at)
+            text = decode_ids(part.column("piece_ids").flatten().to_numpy(), np.diff(through[at:stop], prepend=before), load_pieces(model_file))
+            yield pa.RecordBatch.from_arrays([part.column("row"), text], names=["row", "text"])
+            pa.default_memory_pool().release_unused()
+            at = stop
 
 
 def encode_pieces(docs: DataFrame, model_file: str, carry: list[str]) -> DataFrame:

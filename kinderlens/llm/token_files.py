@@ -1,15 +1,15 @@
 """Corpora as files of token ids.
 
-Ids are ranked by their frequency in the corpus and written in as few bytes as
-their rank needs, one to four. How many bytes each takes stands apart, in two
-bits per id, four ids to a control byte. A reader looks up each control byte in
-a table of four lengths and gathers all ids at once.
+Each file ranks its ids by frequency and writes them in as few bytes as their
+rank needs, one to four. How many bytes each takes stands apart, in two bits
+per id, four ids to a control byte. A reader looks up each control byte in a
+table of four lengths and gathers all ids at once.
 
-A file holds whole documents: a header of four little-endian 64-bit integers
-(format mark, documents, ids, bytes of ids), the documents' numbers (64 bits, with a
-byte each that is 0 for a null one), their id counts (64 bits), the control
-bytes, and the id bytes. Files sort by name in the order of the documents. The
-``vocabulary`` folder beside them lists the ids by rank.
+A file holds whole documents and can be read by itself: a header of five
+little-endian 64-bit integers (format mark, documents, ids, bytes of ids, ranks),
+the documents' numbers (64 bits each), a byte for each that is 0 for a null
+number, their id counts (64 bits), the ids by rank (32 bits), the control bytes,
+and the id bytes. Files sort by name in the order of the documents.
 
 Files are written through ``pyarrow.fs``, so the folder may be a local or
 mounted path or the address of an object store. A file is written under a
@@ -19,6 +19,7 @@ same bytes to the same name.
 
 from __future__ import annotations
 
+import itertools
 import os
 import uuid
 import zlib
@@ -41,8 +42,9 @@ MARK = 0x31534449
 FILE_IDS = 4_000_000
 _CHUNK = 8_000_000
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
-_KNOWN_WORDS = 200_000
-_loaded: dict[str, tuple[Tokenizer, dict[str, np.ndarray]]] = {}
+_LINE_WORDS = 1000
+_PLAIN = r"^(?P<core>\p{L}+)(?P<tail>[!-&(-/:-@\[-`{-~]*)$"
+_loaded: dict[str, tuple[Tokenizer, np.ndarray]] = {}
 
 
 def pack(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,66 +74,110 @@ def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def _one_by_one(words: pa.Array, tokenizer: Tokenizer) -> list[list[int]]:
+    return [e.ids for e in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+
+
+def _flatten(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(sizes.sum())), sizes
+
+
+def _plain_words(words: pa.Array, tokenizer: Tokenizer, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of words made of letters only. They are encoded in long lines and told apart by the tokens
+    that end a word; where a tokenizer has none, one by one."""
+    listed = words.to_pylist()
+    lines = [" ".join(listed[k : k + _LINE_WORDS]) for k in range(0, len(listed), _LINE_WORDS)]
+    flat, _ = _flatten([e.ids for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+    ends = np.flatnonzero(last[flat]) + 1
+    if len(ends) != len(listed) or len(flat) and ends[-1] != len(flat):
+        return _flatten(_one_by_one(words, tokenizer))
+    return flat, np.diff(ends, prepend=0)
+
+
+def _word_ids(words: pa.Array, tokenizer: Tokenizer, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of distinct words and their number in each. Most are letters with punctuation behind, which
+    the tokenizer separates anyway; both halves repeat a lot and are encoded once."""
+    parts = pc.extract_regex(pc.ascii_lower(words), _PLAIN)
+    plain = np.asarray(parts.is_valid())
+    halves = parts.filter(pa.array(plain))
+    core, tail = (pc.struct_field(halves, k).dictionary_encode() for k in ("core", "tail"))
+    coded = [_plain_words(core.dictionary, tokenizer, last), _flatten(_one_by_one(tail.dictionary, tokenizer)),
+             _flatten(_one_by_one(words.filter(pa.array(~plain)), tokenizer))]
+    flat, sizes = np.concatenate([c[0] for c in coded]), np.concatenate([c[1] for c in coded])
+    entry = np.full((len(words), 2), len(sizes))  # the entry past the end is empty
+    entry[plain, 0] = core.indices
+    entry[plain, 1] = len(core.dictionary) + np.asarray(tail.indices)
+    entry[~plain, 0] = len(core.dictionary) + len(tail.dictionary) + np.arange(int((~plain).sum()))
+    starts, sizes = np.append(np.cumsum(sizes) - sizes, 0), np.append(sizes, 0)
+    return gather(flat, starts[entry.ravel()], sizes[entry.ravel()]), sizes[entry].sum(axis=1)
+
+
 def token_ids(column: pa.Array, tokenizer_file: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of some texts, each closed by ``end_id``, and the number of ids of each text.
 
-    For tokenizers that split at white space and drop it: every distinct word is encoded once.
+    For lower-casing tokenizers that split at white space and punctuation and drop the white space:
+    every distinct word is encoded once.
     """
     if tokenizer_file not in _loaded:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _loaded[tokenizer_file] = (Tokenizer.from_file(tokenizer_file), {})
-    tokenizer, known = _loaded[tokenizer_file]
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        last = np.zeros(max(tokenizer.get_vocab().values()) + 1, dtype=bool)
+        last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        _loaded[tokenizer_file] = tokenizer, last
     words = pc.ascii_split_whitespace(pc.fill_null(column.cast(pa.large_string()), ""))
     bounds = words.offsets.to_numpy().astype(np.int64)
     coded = words.flatten().dictionary_encode()
-    listed = coded.dictionary.to_pylist()
-    new = [w for w in listed if w not in known]
-    found = dict(zip(new, (np.array(e.ids, dtype=np.uint32) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-    ids = [known[w] if w in known else found[w] for w in listed] + [np.array([end_id], dtype=np.uint32)]
-    if len(known) < _KNOWN_WORDS:
-        known.update(list(found.items())[: _KNOWN_WORDS - len(known)])
-    sizes = np.array([len(i) for i in ids])
-    order = np.insert(coded.indices.to_numpy(), bounds[1:] - bounds[0], len(listed))
+    flat, sizes = _word_ids(coded.dictionary, *_loaded[tokenizer_file])
+    flat, sizes = np.append(flat, np.uint32(end_id)), np.append(sizes, 1)
+    order = np.insert(coded.indices.to_numpy(), bounds[1:] - bounds[0], len(sizes) - 1)
     taken = sizes[order]
-    flat = gather(np.concatenate(ids), (np.cumsum(sizes) - sizes)[order], taken)
-    last = np.cumsum(np.diff(bounds) + 1)
-    through = np.concatenate([[0], np.cumsum(taken)])[last]
-    return flat, np.diff(np.concatenate([[0], through]))
+    through = np.concatenate([[0], np.cumsum(taken)])[np.cumsum(np.diff(bounds) + 1)]
+    return gather(flat, (np.cumsum(sizes) - sizes)[order], taken), np.diff(through, prepend=0)
 
 
-def _count(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(end_id + 1, dtype=np.int64)
-    for batch in texts.chunks(batches, size=_CHUNK):
-        counts = np.bincount(token_ids(batch.column("text"), tokenizer_file, end_id)[0])
-        total = np.pad(total, (0, max(0, len(counts) - len(total))))
-        total[: len(counts)] += counts
-    some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["id", "n"])
+def encode_file(numbers: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> bytes:
+    counts = np.bincount(ids, minlength=1)
+    by_rank = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), dtype=np.uint32)
+    rank[by_rank] = np.arange(len(by_rank))
+    control, data = pack(rank[ids])
+    return b"".join([
+        np.array([MARK, len(sizes), len(ids), len(data), len(by_rank)], dtype="<i8").tobytes(),
+        pc.fill_null(numbers, 0).to_numpy().astype("<i8").tobytes(),
+        numbers.is_valid().to_numpy(zero_copy_only=False).astype(np.uint8).tobytes(),
+        sizes.astype("<i8").tobytes(), by_rank.astype("<u4").tobytes(), control.tobytes(), data.tobytes()])
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int, rank: np.ndarray) -> Iterator[pa.RecordBatch]:
+def decode_file(content: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Document numbers, id counts and ids of one file."""
+    mark, documents, count, size, ranks = (int(x) for x in np.frombuffer(content, "<i8", 5))
+    if mark != MARK:
+        raise ValueError("not a token file")
+    at, found = 40, []
+    for kind, length in (("<i8", documents), ("u1", documents), ("<i8", documents), ("<u4", ranks), ("u1", -(-count // 4)), ("u1", size)):
+        found.append(np.frombuffer(content, kind, length, at))
+        at += found[-1].nbytes
+    numbers, valid, sizes, by_rank, control, data = found
+    return pa.array(numbers, mask=valid == 0), sizes, by_rank[unpack(control, data, count)]
+
+
+def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     store, root = pa.fs.FileSystem.from_uri(folder)
     part, file, held = TaskContext.get().partitionId(), 0, []
 
     def flush() -> pa.RecordBatch:
-        sizes, ranks = np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held])
-        numbers = pa.chunked_array([h[0] for h in held]).combine_chunks()
-        control, data = pack(ranks)
+        numbers, sizes, ids = pa.concat_arrays([h[0] for h in held]), np.concatenate([h[1] for h in held]), np.concatenate([h[2] for h in held])
         name = f"ids-{part:06d}-{file:06d}.bin"
         unfinished = f"{root}/.{name}-{uuid.uuid4().hex}"
         with store.open_output_stream(unfinished) as out:
-            out.write(np.array([MARK, len(sizes), len(ranks), len(data)], dtype="<i8").tobytes())
-            out.write(pc.fill_null(numbers, 0).to_numpy().astype("<i8").tobytes())
-            out.write(numbers.is_valid().to_numpy(zero_copy_only=False).astype(np.uint8).tobytes())
-            out.write(sizes.astype("<i8").tobytes())
-            out.write(control.tobytes())
-            out.write(data.tobytes())
+            out.write(encode_file(numbers, sizes, ids))
         store.move(unfinished, f"{root}/{name}")
-        return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([len(ranks)])], names=["file", "n_ids"])
+        return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([len(ids)])], names=["file", "n_ids"])
 
     for batch in texts.chunks(batches, size=_CHUNK):
         ids, sizes = token_ids(batch.column("text"), tokenizer_file, end_id)
-        held.append((batch.column("doc_id"), sizes, rank[ids]))
+        held.append((batch.column("doc_id"), sizes, ids))
         if sum(len(h[2]) for h in held) >= FILE_IDS:
             yield flush()
             file, held = file + 1, []
@@ -147,40 +193,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ``tokenizer_file`` must be readable on every executor; no special tokens are added.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    counts = docs.select("text").mapInArrow(partial(_count, tokenizer_file=tokenizer_file, end_id=end_id), "id long, n long")
-    by_rank = [r["id"] for r in counts.groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").collect()]  # one vocabulary
-    rank = np.zeros(max(by_rank, default=0) + 1, dtype=np.uint32)
-    rank[by_rank] = np.arange(len(by_rank))
     store, root = pa.fs.FileSystem.from_uri(folder)
     store.create_dir(root)
-    docs.sparkSession.createDataFrame([(by_rank,)], "ids array<long>").coalesce(1).write.parquet(f"{folder}/vocabulary")
     written = docs.repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(
         F.col("doc_id").asc_nulls_first(), "text").mapInArrow(
-        partial(_write, folder=folder, tokenizer_file=tokenizer_file, end_id=end_id, rank=rank), "file string, n_ids long")
+        partial(_write, folder=folder, tokenizer_file=tokenizer_file, end_id=end_id), "file string, n_ids long")
     written = stored(written, "token-file-list")
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     return written.select("file", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("start"), "n_ids")
 
 
-def read_file(content: bytes, by_rank: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Document numbers, id counts and ids of one file."""
-    mark, documents, count, size = np.frombuffer(content, "<i8", 4)
-    if mark != MARK:
-        raise ValueError("not a token file")
-    at = 32
-    numbers = np.frombuffer(content, "<i8", documents, at)
-    valid = np.frombuffer(content, np.uint8, documents, at + 8 * documents)
-    sizes = np.frombuffer(content, "<i8", documents, at + 9 * documents)
-    at += 17 * documents
-    control = np.frombuffer(content, np.uint8, -(-count // 4), at)
-    ranks = unpack(control, np.frombuffer(content, np.uint8, size, at + len(control)), count)
-    return pa.array(numbers, mask=valid == 0), sizes, by_rank[ranks]
-
-
-def _read(batches: Iterator[pa.RecordBatch], by_rank: np.ndarray, with_ids: bool) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, content in zip(batch.column("start").to_pylist(), batch.column("content")):
-            numbers, sizes, ids = read_file(content.as_buffer(), by_rank)
+            numbers, sizes, ids = decode_file(content.as_buffer())
             ends = np.cumsum(sizes)
             check = [zlib.crc32(ids[a:b]) for a, b in zip(ends - sizes, ends)]
             columns = [numbers, pa.array(start + ends - sizes), pa.array(sizes), pa.array(check, pa.int64())]
@@ -193,9 +219,8 @@ def read_token_files(spark: SparkSession, folder: str, files: DataFrame, with_id
     """(``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``, ``ids``) of every document in the files that
     ``write_token_files`` listed. ``start`` counts the ids of all documents before; the checksum is over
     the ids as little-endian unsigned 32-bit integers."""
-    by_rank = np.array(spark.read.parquet(f"{folder}/vocabulary").first()["ids"], dtype=np.uint32)
     content = spark.read.format("binaryFile").option("pathGlobFilter", "ids-*.bin").load(folder).select(
         F.element_at(F.split("path", "/"), -1).alias("file"), "content")
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     return content.join(files.select("file", "start"), "file").select("start", "content").mapInArrow(
-        partial(_read, by_rank=by_rank, with_ids=with_ids), schema)
+        partial(_read, with_ids=with_ids), schema)

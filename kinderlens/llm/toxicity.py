@@ -31,8 +31,8 @@ from kinderlens.llm.storage import stored
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SEPARATORS = " .-_*"
-STEM_SIZES = (4, 5, 6, 7, 8)
-MAX_LABELLED = 40_000
+STEM_SIZES = (4, 6)
+MAX_LABELLED = 10_000
 MAX_STEMS = 5_000
 MAX_DISGUISED = 64  # longest word in bytes that is read as a disguise; longer ones are keys or hashes
 
