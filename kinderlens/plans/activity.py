@@ -160,16 +160,16 @@ def duplicate_log_events(log: DataFrame) -> DataFrame:
 
 
 def approx_active_center_count(log: DataFrame, settings: ReportSettings = DEFAULTS,
-                               relative_sd: float = 0.01) -> DataFrame:
-    """Per filed day, a HyperLogLog++ estimate of the distinct centers with qualifying events.
+                               sketch_bits: int = 14) -> DataFrame:
+    """Per filed day, a HyperLogLog estimate of the distinct centers with qualifying events.
 
     Each task keeps a fixed-size sketch per day instead of the distinct
     centers, so memory and shuffle stay constant however many centers there
-    are. The default 1% standard error keeps estimates well inside 5%.
+    are. 2^14 registers give a standard error under 1%.
     """
     qualifying_center = F.when(is_content_event(settings), F.col("center"))
     return log.groupBy("log_date").agg(
-        F.approx_count_distinct(qualifying_center, relative_sd).cast("bigint").alias("est_centers")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(qualifying_center, sketch_bits)), F.lit(0)).cast("bigint").alias("est_centers")
     )
 
 

@@ -3,7 +3,9 @@
 Rows are kept as filed: exact repeats stay, late rows stay under their filing
 day. The write overwrites only the days present in the input (dynamic partition
 overwrite), so re-ingesting a day replaces that day alone, and rerunning an
-interrupted ingest rewrites the same days instead of appending twice.
+interrupted ingest rewrites the same days instead of appending twice. Rows are
+gathered by day before the write, large days over several tasks, so the number
+of files follows the size of the days and not that of the input files.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ def ingest_activity_log(spark: SparkSession, raw_paths: str | list[str], table:
     paths = [raw_paths] if isinstance(raw_paths, str) else list(raw_paths)
     raw = spark.read.schema(ACTIVITY_LOG).parquet(*paths)
     (
-        raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        raw.hint("rebalance", "log_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_date").parquet(table)
     )
     return log_table_summary(spark.read.schema(ACTIVITY_LOG).parquet(table))

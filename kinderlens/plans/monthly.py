@@ -21,7 +21,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kinderlens.config import DEFAULTS, PUBLISHED_REPORTS, ReportSettings
 from kinderlens.functions.dates import date_suffix
@@ -33,25 +32,16 @@ from kinderlens.sinks.snapshots import read_snapshot, write_snapshot
 
 DATE_INDEPENDENT = ("user_count", "center_count", "device_ver")
 
-# A wide document has one field per label; a finished report has a handful of labels.
-MAX_WIDE_LABELS = 10_000
-
 
 def index_name(report: str, as_of: dt.date) -> str:
     return f"{report}-{date_suffix(as_of)}"
 
 
 def wide_document(long: DataFrame, label: str, value: str) -> DataFrame:
-    """One document (id 0) with a field per label, built from the (label, count) rows of a
-    finished report. Those rows are bounded by the number of labels and are the only report
-    rows brought to the Spark driver."""
-    rows = long.select(label, value).limit(MAX_WIDE_LABELS + 1).collect()
-    if len(rows) > MAX_WIDE_LABELS:
-        raise ValueError(f"more than {MAX_WIDE_LABELS} labels for one wide document")
-    rows = sorted(rows, key=lambda r: r[0])
-    schema = T.StructType([T.StructField("doc_id", T.LongType(), False)]
-                          + [T.StructField(r[0], T.LongType(), True) for r in rows])
-    return long.sparkSession.createDataFrame([tuple([0] + [r[1] for r in rows])], schema)
+    """One document (id 0) from the (label, count) rows of a finished report: ``fields`` maps every
+    label to its count, whatever characters it holds."""
+    entries = F.sort_array(F.collect_list(F.struct(F.col(label), F.col(value).cast("bigint"))))
+    return long.agg(F.map_from_entries(entries).alias("fields")).select(F.lit(0).cast("bigint").alias("doc_id"), "fields")
 
 
 def date_independent_reports(tables, settings: ReportSettings = DEFAULTS) -> dict[str, DataFrame]:
@@ -92,8 +82,10 @@ def flattened_snapshots(spark: SparkSession, out_root: str, as_of: dt.date) -> D
     for report in PUBLISHED_REPORTS:
         name = index_name(report, as_of)
         docs = read_snapshot(spark, out_root, name)
-        fields = [c for c in docs.columns if c != "doc_id"]
-        flat = flatten_fields(docs, ["doc_id"], fields)
+        if "fields" in docs.columns:
+            flat = docs.select("doc_id", F.explode("fields").alias("field", "value")).withColumn("value", F.col("value").cast("string"))
+        else:
+            flat = flatten_fields(docs, ["doc_id"], [c for c in docs.columns if c != "doc_id"])
         parts.append(flat.select(F.lit(name).alias("index_name"), "doc_id", "field", "value"))
     out = parts[0]
     for p in parts[1:]:

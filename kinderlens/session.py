@@ -50,9 +50,6 @@ def shared_folder(spark: SparkSession) -> str:
     )
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     raise NoSharedFolder("set spark.checkpoint.dir to a folder every executor can reach")
 
 

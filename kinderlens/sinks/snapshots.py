@@ -2,9 +2,10 @@
 
 A snapshot is the folder ``<root>/<index_name>`` (``index_name`` being
 ``<report>-YYYY.MM.DD``) holding one Parquet row per document: ``doc_id`` and
-the document's fields. Writing a snapshot replaces the whole folder, so a rerun
-that yields fewer documents, or none, leaves no stale ones; snapshots of other
-dates are untouched. A document without an id fails the write task, and with
+the document's fields. Every write makes a new version in a folder of its own and
+then adds its number to the small table ``finished``; readers take the newest
+finished version. A rerun that yields fewer documents, or none, thus leaves no
+stale ones, and a write that fails or stops leaves the earlier version in force. A document without an id fails the write task, and with
 it the write.
 """
 
@@ -34,24 +35,39 @@ def write_snapshot(docs: DataFrame, root: str, index_name: str, id_col: str = "d
     document-store connector can receive the same documents; the default is a
     Parquet folder under ``root``.
     """
-    path = snapshot_path(root, index_name)
-    writer = _checked(docs, id_col).write.mode("overwrite").format(fmt)
-    for key, value in (options or {}).items():
-        writer = writer.option(key, value)
-    writer.save(path)
+    path, spark = snapshot_path(root, index_name), docs.sparkSession
+    if fmt == "parquet":
+        number = (_newest(spark, path) or 0) + 1
+        _checked(docs, id_col).write.mode("overwrite").options(**(options or {})).parquet(f"{path}/version-{number}")
+        spark.range(number, number + 1, 1, 1).write.mode("append").parquet(f"{path}/finished")
+        return f"{path}/version-{number}"
+    _checked(docs, id_col).write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
     return path
 
 
+def _newest(spark: SparkSession, path: str) -> int | None:
+    """The number of the newest finished version; None if there is no snapshot."""
+    try:
+        finished = spark.read.schema("id bigint").parquet(f"{path}/finished")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return finished.agg(F.max("id")).first()[0]
+
+
 def read_snapshot(spark: SparkSession, root: str, index_name: str) -> DataFrame:
-    return spark.read.parquet(snapshot_path(root, index_name))
+    path = snapshot_path(root, index_name)
+    newest = _newest(spark, path)
+    if newest is None:
+        raise FileNotFoundError(f"no finished snapshot in {path}")
+    return spark.read.parquet(f"{path}/version-{newest}")
 
 
 def snapshot_or_none(spark: SparkSession, root: str, index_name: str) -> DataFrame | None:
     try:
-        df = read_snapshot(spark, root, index_name)
-        df.schema  # resolves the files now, so a missing folder raises here
-        return df
-    except AnalysisException:
+        return read_snapshot(spark, root, index_name)
+    except FileNotFoundError:
         return None
 
 

@@ -23,9 +23,19 @@ class SchemaMismatch(ValueError):
     """A stored column has another type than the declared one."""
 
 
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema that all part files share."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as error:
+        if "CANNOT_MERGE" in str(error):
+            raise SchemaMismatch(f"{path}: part files differ in a column's type") from error
+        raise
+
+
 def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
     """Compare the stored column types (footer only, no data read) with the declaration."""
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    stored = {f.name: f.dataType for f in _stored_schema(spark, path).fields}
     problems = []
     for f in declared.fields:
         if f.name not in stored:

@@ -23,8 +23,10 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kinderlens-checkpoints-"))
+    if not session.conf.get("spark.checkpoint.dir", None):
+        folder = tempfile.mkdtemp(prefix="kinderlens-checkpoints-")
+        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

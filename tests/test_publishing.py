@@ -157,3 +157,17 @@ def test_ndjson_export_replaces_earlier_files(spark, scratch):
     text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{folder}/part-*")))
     assert [line for line in text.split("\n") if line] == [
         '{"index":{"_index":"center_count-2024.01.15","_id":0}}', '{"kind":"z","center_count":9}']
+
+
+def test_a_failed_write_leaves_the_earlier_snapshot(spark, scratch):
+    good = spark.createDataFrame([(1, "a")], "doc_id long, label string")
+    snapshots.write_snapshot(good, scratch, "report-2026.06.30")
+    with pytest.raises(Exception, match="document without id"):
+        snapshots.write_snapshot(spark.createDataFrame([(None, "b")], good.schema), scratch, "report-2026.06.30")
+    assert snapshots.read_snapshot(spark, scratch, "report-2026.06.30").collect() == good.collect()
+
+
+def test_wide_documents_take_any_label(spark):
+    rows = [("nursery", 1), ("Nursery", 2), ("a.b", 3), ("doc_id", 4), ("`", 5)]
+    document = monthly.wide_document(spark.createDataFrame(rows, "kind string, n long"), "kind", "n").first()
+    assert document.doc_id == 0 and document.fields == dict(rows)

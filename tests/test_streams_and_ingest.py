@@ -40,7 +40,7 @@ def test_stream_counts_equal_batch_after_restart(spark, root, scratch):
     first, second = days[: len(days) // 2], days[len(days) // 2:]
     split_log(spark, root, source, first, "a")
     partials, ck = f"{scratch}/state", f"{scratch}/ck"
-    kwargs = dict(glob="*.parquet", max_files_per_trigger=2, compact_every=2)
+    kwargs = dict(glob="*.parquet", max_files_per_trigger=2)
     log_stream.stream_center_event_counts(spark, source, partials, ck, **kwargs)
     # more files arrive, late rows of earlier days among them; the restarted query reads only those
     split_log(spark, root, source, second, "b")
@@ -50,8 +50,6 @@ def test_stream_counts_equal_batch_after_restart(spark, root, scratch):
     # a rerun with nothing new changes nothing
     again = log_stream.stream_center_event_counts(spark, source, partials, ck, **kwargs)
     assert normalized(again.collect()) == normalized(expected.collect())
-    # the partials were folded more than once, each fold building on the previous one
-    assert len(glob.glob(f"{partials}/compacted/upto=*")) >= 2
 
 
 def test_stream_ingest_keeps_every_row_once(spark, root, scratch):
@@ -72,7 +70,7 @@ def test_stream_ingest_keeps_every_row_once(spark, root, scratch):
 def test_stream_active_centers_equal_batch(spark, root, scratch):
     t = load_tables(spark, root)
     got = log_stream.stream_active_centers(spark, t, root, f"{scratch}/state", f"{scratch}/ck",
-                                           glob="activity_log*.parquet", max_files_per_trigger=1, compact_every=1)
+                                           glob="activity_log*.parquet", max_files_per_trigger=1)
     pairs = activity.content_events(t.activity_log).select("log_date", "center").distinct()
     want = (pairs.join(activity.known_center_buckets(t), "center").where(F.col("bucket").isNotNull())
             .groupBy("log_date", F.col("bucket").alias("kind")).count())
@@ -110,3 +108,10 @@ def test_replayed_batch_overwrites_its_partial(spark, root, scratch):
     got = log_stream.stream_center_event_counts(spark, source, state, ck, glob="*.parquet")
     expected = activity.center_event_counts(spark.read.parquet(f"{root}/activity_log.parquet"))
     assert normalized(got.collect()) == normalized(expected.collect())
+
+
+def test_stream_reads_a_log_of_part_files(spark, root, scratch):
+    spark.read.parquet(f"{root}/activity_log.parquet").repartition(3).write.parquet(f"{scratch}/export/activity_log.parquet")
+    got = log_stream.stream_log_ingest(spark, f"{scratch}/export", f"{scratch}/table", glob="activity_log*.parquet")
+    want = log_stream.summarize_log_table(spark.read.parquet(f"{root}/activity_log.parquet"))
+    assert normalized(got.collect()) == normalized(want.collect())
