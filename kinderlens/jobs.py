@@ -259,6 +259,12 @@ def active_center_daily(spark: SparkSession, root: str, max_centers="default") -
     return activity.active_center_daily(t, t.activity_log, _settings(max_centers))
 
 
+def active_kind_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Domestic center kinds of every filed day, ranked by their number of active centers."""
+    t = load_tables(spark, root)
+    return activity.active_kind_ranking(t, t.activity_log)
+
+
 def center_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Content-creating events per filed day and center, uncapped."""
     return activity.center_event_counts(load_tables(spark, root).activity_log)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kinderlens.config import DEFAULTS, ReportSettings
 from kinderlens.functions.dates import dated_name, month_start, previous_month_start
+from kinderlens.operators.counting import count_by
 from kinderlens.operators.joins import broadcast_if_small, keep_matching
 from kinderlens.operators.labels import counts_with_labels
 from kinderlens.operators.ranking import top_k, top_k_per_group
@@ -120,6 +121,16 @@ def active_center_daily(tables, log: DataFrame, settings: ReportSettings = DEFAU
     )
 
 
+def active_kind_ranking(tables, log: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """Domestic center kinds of every filed day, most active centers first (``position`` from 1, ties
+    by kind), without a cap."""
+    active = content_events(log, settings).select("log_date", "center").distinct()
+    domestic = active.join(known_center_buckets(tables, settings), "center").where(F.col("bucket") != settings.foreign_label)
+    counts = count_by(domestic.withColumnRenamed("bucket", "kind"), ["log_date", "kind"], "active_center_count")
+    order = Window.partitionBy("log_date").orderBy(F.desc("active_center_count"), F.asc("kind"))
+    return counts.withColumn("position", F.row_number().over(order))
+
+
 def monthly_active_centers(tables, log: DataFrame, as_of: dt.date, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """Distinct known centers active on any day of the calendar month before ``as_of``'s month,
     per bucket, no cap; the foreign label always present."""
