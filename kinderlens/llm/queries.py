@@ -18,7 +18,7 @@ from kinderlens.llm.mixing import mix, mixing_plan, text_size
 from kinderlens.llm.near_duplicates import near_duplicates
 from kinderlens.llm.personal_data import PATTERNS, find_personal_data, span_list
 from kinderlens.llm.quality import assess_quality
-from kinderlens.llm.sentence_pieces import decode_pieces, encode_pieces
+from kinderlens.llm.sentence_pieces import encode_and_restore
 from kinderlens.llm.storage import fresh_folder
 from kinderlens.llm.token_files import read_token_files, write_token_files
 from kinderlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -96,10 +96,7 @@ def token_files(spark: SparkSession, folder: str, tokenizer_folder: str | None =
 def sentence_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document as SentencePiece ids, and whether decoding them gives the text back."""
     model = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(_table(spark, folder, "documents"), model, ["doc_id", "text"]).select("row.*", "piece_ids")
-    decoded = decode_pieces(encoded, model, ["doc_id", F.col("text").alias("original"), "piece_ids"])
-    return decoded.select("row.doc_id", "row.piece_ids", F.size("row.piece_ids").alias("n_pieces"),
-                          (F.coalesce("row.original", F.lit("")) == F.col("text")).alias("restored"))
+    return encode_and_restore(_table(spark, folder, "documents"), model, ["doc_id"])
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from kinderlens.llm import texts
+from kinderlens.llm.storage import stored
 from kinderlens.llm.token_files import gather
 
 CHUNK_BYTES = 1_500_000
 _DECODED_IDS = 500_000
 _SPACE = "▁"
 _SLOTS = 1 << 21
+_PAIRS = 500_000  # pairs remembered at once; any other is worked out again
 _U = np.uint64
 _loaded: dict[str, Pieces] = {}
 
@@ -93,6 +95,8 @@ class Pieces:
 
     def _apart(self, key: int) -> bool:
         if key not in self.pairs:
+            if len(self.pairs) >= _PAIRS:
+                self.pairs.clear()
             left, right = self.text[key >> 32], self.text[key & 0xFFFFFFFF]
             self.pairs[key] = self.merged(left + right) == [left, right]
         return self.pairs[key]
@@ -243,3 +247,17 @@ def decode_pieces(encoded: DataFrame, model_file: str, carry: list[str]) -> Data
     The space mark U+2581 of an encoded text comes back as a blank."""
     given = encoded.select(F.struct(*carry).alias("row"), "piece_ids")
     return given.mapInArrow(partial(_decode, model_file=model_file), given.select("row", F.lit("").alias("text")).schema)
+
+
+def encode_and_restore(docs: DataFrame, model_file: str, carry: list[str]) -> DataFrame:
+    """The columns ``carry``, the ``piece_ids`` and ``n_pieces`` of every text, and whether the ids decode
+    to it (``restored``, by SHA-256; a null text counts as empty).
+
+    The ids are written before they are decoded, so that a task runs one Python worker at a time and the
+    texts themselves are not carried along.
+    """
+    checksum = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256).alias("checksum")
+    encoded = stored(encode_pieces(docs, model_file, [F.struct(*carry).alias("given"), checksum]), "piece-ids")
+    decoded = decode_pieces(encoded, model_file, ["row", "piece_ids"])
+    return decoded.select("row.row.given.*", "row.piece_ids", F.size("row.piece_ids").alias("n_pieces"),
+                          (F.col("row.row.checksum") == F.sha2("text", 256)).alias("restored"))
