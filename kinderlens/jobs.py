@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinderlens.config import DEFAULTS, ReportSettings
-from kinderlens.plans import activity, affiliation, centers, extracts, ingest, leavers, monthly, quality, users
+from kinderlens.plans import activity, affiliation, centers, extracts, history, ingest, leavers, monthly, quality, shop, users
 from kinderlens.session import ensure_checkpoint_dir, shared_folder
 from kinderlens.sinks import documents, ndjson, snapshots
 from kinderlens.sinks.extracts import write_ordered
@@ -227,6 +227,30 @@ def monthly_leavers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return leavers.monthly_leavers(t, run_date(t, as_of))
 
 
+def monthly_membership_history(spark: SparkSession, root: str) -> DataFrame:
+    """Teachers and children per month, role and center kind: joined, left, open and distinct people."""
+    return history.monthly_membership_history(load_tables(spark, root))
+
+
+def signup_retention(spark: SparkSession, root: str) -> DataFrame:
+    """New users per sign-up day and type, and how many were seen on each day since."""
+    return history.signup_retention(load_tables(spark, root))
+
+
+# Print shop -----------------------------------------------------------------
+
+def monthly_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, items, revenue and refunds per order month and product, net of VAT."""
+    t = load_tables(spark, root)
+    return shop.monthly_sales_report(t.table("item"), t.table("order_table"), t.table("refund"))
+
+
+def workspace_order_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's new workspaces were started, put in the cart, ordered and refunded."""
+    t = load_tables(spark, root)
+    return shop.workspace_order_funnel(t.table("workspace_info"), t.table("item"), t.table("refund"))
+
+
 # Activity log -------------------------------------------------------------
 
 def scan_daily_log(spark: SparkSession, root: str, day=None) -> DataFrame:
@@ -321,6 +345,12 @@ def load_service_tables(spark: SparkSession, root: str, staging_root: str | None
     return quality.load_service_tables(spark, root, staging_root)
 
 
+def load_commerce_exports(spark: SparkSession, root: str, staging_root: str | None = None) -> DataFrame:
+    """Stage the print shop's exports under ``staging_root`` (default: the shared folder)."""
+    staging_root = staging_root or f"{shared_folder(spark)}/kinderlens/shop/{_slug(root)}"
+    return quality.load_commerce_exports(spark, root, staging_root)
+
+
 def _slug(path: str) -> str:
     """A folder name that tells output of different table roots apart."""
     return "".join(ch if ch.isalnum() else "_" for ch in path.strip("/")) or "root"

@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinderlens.config import DEFAULTS, ReportSettings
+from kinderlens.functions.money import net_of_vat
 from kinderlens.operators.joins import broadcast_if_small
-from kinderlens.schemas import SERVICE_SCHEMAS
+from kinderlens.plans.shop import sold_items
+from kinderlens.schemas import SERVICE_SCHEMAS, SHOP_SCHEMAS
 from kinderlens.sources.tables import check_stored_schema, table_path
 
 # (referencing table, column, target table); the target column is always ``id``.
@@ -90,17 +93,17 @@ def repeated_ids(df: DataFrame, id_col: str = "id") -> DataFrame:
 
 
 def stage_table(df: DataFrame, name: str, repeated_path: str | None = None,
-                broadcast_rows: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+                broadcast_rows: int = 1_000_000, key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a table into (valid rows, rejected rows with a reason).
 
-    A row is rejected when its table has an ``id`` column and the id is NULL or
-    occurs more than once (every copy is rejected); in ``center_addresses``
+    A row is rejected when its table has an ``id`` column (or the column ``key``)
+    and the id is NULL or occurs more than once (every copy is rejected); in ``center_addresses``
     when ``center_id`` is NULL. Repeated ids are found first and, with
     ``repeated_path``, written there; the table is then marked against that
     set, broadcast when its measured size allows, so the full table is never
     shuffled by id just to find a few repeats.
     """
-    id_col = _id_column(name)
+    id_col = key or _id_column(name)
     if id_col is None:
         reason = F.when(F.col("center_id").isNull(), F.lit("null center_id"))
         marked = df.withColumn("__reason", reason)
@@ -166,3 +169,53 @@ def staged_counts(spark: SparkSession, staging_root: str) -> DataFrame:
         F.col("staged_count").cast("bigint"),
     )
     return out
+
+
+# Amounts that include VAT, per shop export, and the staged column whose sum the load reports.
+GROSS_AMOUNTS = {
+    "item": ("price_sale", "sum_price_sale", "product_sale_price", "product_discount_price",
+             "product_refund_payment_price", "product_settle_price"),
+    "order_table": ("order_payment_price", "order_discount_price", "order_shipping_cost", "order_payment_amount",
+                    "order_refund_payment_price", "order_settle_amount"),
+    "refund": ("refund_shipping_cost", "refund_payment_price"),
+    "workspace_info": (),
+}
+REPORTED_AMOUNT = {"item": "revenue", "order_table": "order_settle_amount", "refund": "refund_payment_price"}
+
+
+def load_commerce_exports(spark: SparkSession, root: str, staging_root: str,
+                          settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """Stage the four shop exports with amounts net of VAT; return counts per export.
+
+    Rows whose key (the first column) is NULL or repeated go to a quarantine table with the reason; items
+    in other than the accepted statuses are left out. The settle price of items is staged as ``revenue``.
+    A stored column of another type fails the load before anything is written. Each run overwrites the
+    previous staging and quarantine.
+    """
+    staging_root = staging_root.rstrip("/")
+    for name, schema in SHOP_SCHEMAS.items():
+        check_stored_schema(spark, table_path(root, name), schema)
+    quarantine = read = staged = None
+    for name, schema in SHOP_SCHEMAS.items():
+        export = spark.read.schema(schema).parquet(table_path(root, name))
+        valid, rejected = stage_table(export, name, f"{staging_root}/repeated_ids/{name}", key=schema.fieldNames()[0])
+        kept = sold_items(valid, settings) if name == "item" else valid
+        clean = kept.withColumns({c: net_of_vat(c, settings.vat_divisor) for c in GROSS_AMOUNTS[name]})
+        clean = clean.withColumnRenamed("product_settle_price", "revenue")
+        clean.write.mode("overwrite").parquet(f"{staging_root}/tables/{name}")
+        amount = F.lit(None)
+        if name in REPORTED_AMOUNT:
+            amount = F.coalesce(F.sum(REPORTED_AMOUNT[name]), F.lit(0))
+        written = spark.read.schema(clean.schema).parquet(f"{staging_root}/tables/{name}").agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("staged_count"), amount.cast("decimal(32,4)").alias("net_amount"))
+        rows = export.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        quarantine = rejected if quarantine is None else quarantine.unionByName(rejected)
+        staged = written if staged is None else staged.unionByName(written)
+        read = rows if read is None else read.unionByName(rows)
+    quarantine.write.mode("overwrite").partitionBy("table_name").parquet(f"{staging_root}/quarantine")
+    bad = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{staging_root}/quarantine").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rejected"))
+    rejected_count = F.coalesce("rejected", F.lit(0)).cast("bigint")
+    return read.join(staged, "table_name").join(bad, "table_name", "left").select(
+        "table_name", "row_count", rejected_count.alias("rejected_count"),
+        (F.col("row_count") - rejected_count - F.col("staged_count")).alias("filtered_count"), "staged_count", "net_amount")

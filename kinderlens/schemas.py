@@ -1,4 +1,4 @@
-"""Declared schemas of the exported service tables.
+"""Declared schemas of the exported service and shop tables.
 
 Tables are read with these schemas rather than inferred ones, so a column
 exported with another type fails the load instead of silently changing a
@@ -78,4 +78,46 @@ SERVICE_SCHEMAS: dict[str, T.StructType] = {
     "push_devices": PUSH_DEVICES,
 }
 
-ALL_SCHEMAS: dict[str, T.StructType] = {**SERVICE_SCHEMAS, "activity_log": ACTIVITY_LOG}
+_I = T.IntegerType()
+_M = T.DecimalType(18, 2)
+
+ITEM = _struct(
+    ("item_id", _L), ("order_id", _L), ("user_id", _L), ("product_sku", _S), ("product_name", _S),
+    ("vendor_id", _L), ("price_sale", _M), ("product_option", _S), ("sum_price_sale", _M),
+    ("product_quantity", _I), ("product_sale_price", _M), ("product_discount_price", _M),
+    ("product_refund_quantity", _I), ("product_refund_payment_price", _M), ("product_settle_price", _M),
+    ("product_status", _S), ("delivery_status", _S), ("invoice_date", _TS), ("shipping_name", _S),
+    ("invoice_number", _S), ("pages", _I), ("username", _S), ("ws_id", _L),
+)
+
+ORDER_TABLE = _struct(
+    ("order_id", _L), ("order_number", _S), ("order_date", _TS), ("order_status", _S), ("user_username", _S),
+    ("user_id", _L), ("order_quantity", _I), ("order_payment_price", _M), ("order_discount_price", _M),
+    ("order_shipping_cost", _M), ("order_payment_amount", _M), ("order_refund_payment_price", _M),
+    ("order_settle_amount", _M), ("payment_method", _S), ("payment_date", _TS),
+)
+
+REFUND = _struct(
+    ("refund_id", _L), ("refund_date", _TS), ("item_id", _L), ("refund_quantity", _I),
+    ("refund_shipping_cost", _M), ("refund_payment_price", _M), ("status", _S),
+)
+
+WORKSPACE_INFO = _struct(
+    ("workspace_id", _L), ("username", _S), ("user_id", _L), ("child_info", _S), ("shelf_period", _S),
+    ("created_time", _TS), ("recently_modified_time", _TS), ("is_in_cart", _S), ("home_note_count", _I),
+    ("center_note_count", _I), ("short_note_count", _I), ("no_photo_note_count", _I), ("note_comment_count", _I),
+    ("album_count", _I), ("odd_ratio_photo_count", _I), ("device_model", _S), ("device_version", _S),
+    ("device_os", _S), ("device_id", _S), ("step_status", _S), ("filter1_1", _S), ("filter1_2", _S),
+    ("filter2", _S), ("filter3", _S), ("filter4", _S), ("filter5", _S), ("filter6", _S),
+    ("task_progress", T.DoubleType()),
+)
+
+# The print shop's exports; the first column of each is its key.
+SHOP_SCHEMAS: dict[str, T.StructType] = {
+    "item": ITEM,
+    "order_table": ORDER_TABLE,
+    "refund": REFUND,
+    "workspace_info": WORKSPACE_INFO,
+}
+
+ALL_SCHEMAS: dict[str, T.StructType] = {**SERVICE_SCHEMAS, "activity_log": ACTIVITY_LOG, **SHOP_SCHEMAS}

@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "countries", "centers", "center_addresses", "accounts", "center_admins", "teachers", "parents",
     "employments", "children", "enrollments", "push_devices", "activity_log",
+    "item", "order_table", "refund", "workspace_info",
 )
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "kinderlens" / "plans" / "sql"
