@@ -163,8 +163,8 @@ def active_user(spark: SparkSession, root: str, as_of=None, max_centers="default
     return users.active_user(t, t.activity_log, run_date(t, as_of), _settings(max_centers))
 
 
-def active_user_daily(spark: SparkSession, root: str, max_centers="default") -> DataFrame:
-    """Active users per filed day and account type."""
+def active_user_daily(spark: SparkSession, root: str, max_centers: int | None = None) -> DataFrame:
+    """Active users per filed day and account type, over all active centers unless ``max_centers`` caps them."""
     t = load_tables(spark, root)
     return users.active_user_daily(t, t.activity_log, _settings(max_centers))
 

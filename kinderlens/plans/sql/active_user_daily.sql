@@ -6,11 +6,8 @@ WITH days AS (
   SELECT log_date, center, count(*) AS n FROM activity_log
   WHERE menu IN ('report', 'album', 'notice') AND action = 'create' AND center IS NOT NULL
   GROUP BY log_date, center
-), capped AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY log_date ORDER BY n DESC, center ASC) AS rn FROM counts)
-  WHERE rn <= 50000
 ), active_centers AS (
-  SELECT capped.log_date AS d, capped.center AS center_id FROM capped WHERE center IN (SELECT id FROM centers)
+  SELECT log_date AS d, center AS center_id FROM counts WHERE center IN (SELECT id FROM centers)
 ), admin_day AS (
   SELECT DISTINCT a.d, ca.user_id FROM active_centers a JOIN center_admins ca ON ca.center_id = a.center_id
 ), members AS (

@@ -3,7 +3,7 @@
 import pytest
 
 from kinderlens.config import DEFAULTS
-from kinderlens.plans import activity, affiliation, centers, leavers, users
+from kinderlens.plans import activity, affiliation, centers, history, leavers, users
 from tests.golden import AS_OF, golden_tables
 
 
@@ -105,3 +105,10 @@ def test_active_user_daily_equals_one_run_per_day_across_months(spark):
         expected += [(day, ty, n) for ty, n in rows(users.active_user(t, t.activity_log, day), "type", "active_user_count")]
     assert daily == sorted(expected)
     assert len({d for d, _, _ in daily}) >= 3
+
+
+def test_monthly_membership_history(t):
+    # in the last month nobody joined and child 51 left; teacher 3 moved to center 2 the month before
+    got = rows(history.monthly_membership_history(t).where("month = '2024-01-01'"), "role", "kind", *history.COUNTS)
+    assert got == [("child", "kindergarten", 0, 0, 1, 1), ("child", "nursery", 0, 1, 1, 1),
+                   ("teacher", "kindergarten", 0, 0, 2, 2)]
