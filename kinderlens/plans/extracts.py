@@ -55,7 +55,7 @@ def extract_centers(tables, broadcast_rows: int = 1_000_000, hot_rows: int = 1_0
 
     The admin links are the side that can be skewed (one center with a great
     many admins). They are joined to the (center, address) rows as the streamed
-    side: against a broadcast when the number of centers allows, otherwise
+    side: against a broadcast when the number of those rows allows, otherwise
     with a salted join that spreads each center over many tasks. Centers
     without admins are added back by an anti join on the admins' center ids.
     """
@@ -74,7 +74,8 @@ def extract_centers(tables, broadcast_rows: int = 1_000_000, hot_rows: int = 1_0
         "center_id", F.col("user_id").alias("admin__user_id"),
     )
     located = c.join(addr, "center_id", "left")
-    if tables.row_count("centers") > broadcast_rows:
+    # a center has one row per address, or one without any
+    if tables.row_count("centers") + tables.row_count("center_addresses") > broadcast_rows:
         with_admins = salted_join(admins, located, "center_id", ["admin__user_id"], hot_rows=hot_rows)
     else:
         with_admins = admins.join(F.broadcast(located), "center_id", "inner")

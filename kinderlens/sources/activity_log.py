@@ -9,7 +9,6 @@ folders, otherwise it is pushed into the Parquet scan as a row-group filter.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +19,7 @@ def scan_daily_log(log: DataFrame, day: dt.date) -> DataFrame:
     return log.where(F.col("log_date") == F.lit(day))
 
 
-_DAY_FOLDER = re.compile(r"log_date=(\d{4}-\d{2}-\d{2})(?:/|$)")
-
-
 def latest_log_day(log: DataFrame) -> dt.date | None:
-    """The latest filed day; the default run date of the reports.
-
-    On a ``log_date``-partitioned table the answer is read from the folder
-    names of the table's files (no data is read); otherwise it is one
-    aggregate whose partial maxima are computed map-side.
-    """
-    days = [_DAY_FOLDER.search(path) for path in log.inputFiles()]
-    if days and all(days):
-        return max(dt.date.fromisoformat(m.group(1)) for m in days)
-    row = log.agg(F.max("log_date").alias("d")).first()
-    return None if row is None else row["d"]
+    """The latest filed day; the default run date of the reports. One aggregate over the ``log_date``
+    column, with one row per task before its shuffle."""
+    return log.agg(F.max("log_date").alias("d")).first()["d"]
