@@ -31,8 +31,8 @@ from kinderlens.llm.storage import stored
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SEPARATORS = " .-_*"
-STEM_SIZES = (4, 6)
-MAX_LABELLED = 10_000
+STEM_SIZES = (4, 5, 6, 7, 8)
+MAX_LABELLED = 40_000
 MAX_STEMS = 5_000
 MAX_DISGUISED = 64  # longest word in bytes that is read as a disguise; longer ones are keys or hashes
 
@@ -48,6 +48,7 @@ _LEET = np.zeros(256, dtype=bool)
 _LEET[[ord(c) for c in LOOK_ALIKES]] = True
 _BETWEEN = np.zeros(256, dtype=bool)
 _BETWEEN[[ord(c) for c in SEPARATORS.strip()]] = True
+_HELD_STEMS = 1_000_000
 _U = np.uint64
 
 
@@ -127,7 +128,9 @@ def _disguised(words: texts.Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stems(words: texts.Words) -> tuple[np.ndarray, np.ndarray]:
-    """(text, stem hash) of the beginnings of all words, punctuation around them left out, and of whole words."""
+    """(text, stem hash) of the beginnings of all words, punctuation around them left out, and of whole words.
+    Three bits of a hash, the lowest that ``distinct_per_text`` keeps, tell how general the stem is: 0 for a
+    whole word, more for shorter beginnings."""
     start, end = words.start.copy(), words.end.copy()
     plain = _LETTER | (_KIND == 28)
     for _ in range(3):
@@ -138,7 +141,8 @@ def _stems(words: texts.Words) -> tuple[np.ndarray, np.ndarray]:
     for salt, size in enumerate((*STEM_SIZES, None)):
         fits = np.flatnonzero(end - start >= (size or 3))
         stops = start[fits] + size if size else end[fits]
-        stems.append(texts.spans_hash(words.data, start[fits], stops) * _U(2 * salt + 1))
+        hashes = texts.spans_hash(words.data, start[fits], stops) * _U(2 * salt + 1)
+        stems.append(hashes & ~_U(7 << 16) | _U(len(STEM_SIZES) - salt << 16))
         owners.append(owner[fits])
     return np.concatenate(owners), np.concatenate(stems)
 
@@ -161,26 +165,61 @@ def restored_stems(column: pa.Array, costs: np.ndarray, known: dict[bytes, str])
     return np.concatenate([owner, text[again]]), np.concatenate([stems, more])
 
 
-def _labelled_stems(batches: Iterator[pa.RecordBatch], costs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    known: dict[bytes, str] = {}
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds three minima over a text's shingles, which near copies share."""
     for batch in texts.chunks(batches):
-        owner, stems = restored_stems(batch.column("text"), costs, known)
-        order = np.argsort(owner, kind="stable")
-        values, bounds = texts.distinct_per_text(stems[order], np.searchsorted(owner[order], np.arange(batch.num_rows + 1)))
         words = texts.split_words(*texts.text_bytes(batch.column("text")), lower=True)
         shingles, _, at = words.shingles(words.hashes())
         marks = [pa.array(texts.per_text(np.minimum, shingles * _U(odd), at).view(np.int64)) for odd in (1, 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)]
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), *marks, batch.column("text")], names=["toxic", "mark_1", "mark_2", "mark_3", "text"])
+
+
+def _distinct_stems(batch: pa.RecordBatch, costs: np.ndarray, known: dict[bytes, str]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct stems of each text, and their bounds per text."""
+    owner, stems = restored_stems(batch.column("text"), costs, known)
+    order = np.argsort(owner, kind="stable")
+    return texts.distinct_per_text(stems[order], np.searchsorted(owner[order], np.arange(batch.num_rows + 1)))
+
+
+def _stem_counts(batches: Iterator[pa.RecordBatch], costs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """In how many texts, and toxic texts, of this task each stem occurs; summed up before the shuffle."""
+    known: dict[bytes, str] = {}
+    sums = np.zeros((3, 0), dtype=np.int64)
+
+    def summed(parts: list[np.ndarray]) -> np.ndarray:
+        stems, toxic, n = np.concatenate(parts, axis=1)
+        order = np.argsort(stems)
+        first = np.flatnonzero(np.diff(stems[order], prepend=-1))
+        return np.stack([stems[order][first], *(np.add.reduceat(x[order], first) for x in (toxic, n))]) if len(first) else sums
+
+    def flush() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in sums], names=["stem", "toxic", "n"])
+
+    for batch in texts.chunks(batches):
+        values, bounds = _distinct_stems(batch, costs, known)
+        toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(bounds))
+        sums = summed([sums, np.stack([values.view(np.int64), toxic, np.ones_like(toxic)])])
+        if sums.shape[1] > _HELD_STEMS:
+            yield flush()
+            sums = sums[:, :0]
+    yield flush()
+
+
+def _stem_lists(batches: Iterator[pa.RecordBatch], costs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    known: dict[bytes, str] = {}
+    for batch in texts.chunks(batches):
+        values, bounds = _distinct_stems(batch, costs, known)
         yield pa.RecordBatch.from_arrays([
-            batch.column("toxic"), *marks, pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64))],
-            names=["toxic", "mark_1", "mark_2", "mark_3", "stems"])
+            batch.column("id"), pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64))], names=["text", "stems"])
 
 
 def cover(texts_of: dict[int, set[int]], purity: dict[int, float], min_texts: float) -> list[int]:
     """Stems in the order in which they explain most texts. A text counts half as much with every stem
-    that explains it, and of stems found in the same texts one is taken: the words that copies of one
+    that explains it, and of stems found in the same texts one is taken, of equally pure ones the shortest beginning, which other
+    forms of the word share: the words that copies of one
     toxic text share add up to nothing, while a term seen in many different texts is always found."""
     groups: dict[frozenset[int], int] = {}
-    for stem in sorted(texts_of, key=lambda s: (purity[s], s)):
+    for stem in sorted(texts_of, key=lambda s: (purity[s], s & 7, s)):
         groups[frozenset(texts_of[stem])] = stem
     texts_of = {stem: found for found, stem in groups.items()}
     left = {stem: float(len(found)) for stem, found in texts_of.items()}
@@ -213,21 +252,25 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_L
     costs = character_costs(docs)
     total = labelled.count()
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, max_labelled / max(total, 1)))
-    sample = stored(labelled.where(drawn).select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic")).mapInArrow(
-        partial(_labelled_stems, costs=costs), "toxic int, mark_1 long, mark_2 long, mark_3 long, stems array<long>"), "labelled")
+    sample = labelled.where(drawn).select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic")).mapInArrow(
+        _marks, "toxic int, mark_1 long, mark_2 long, mark_3 long, text string")
+    sample = stored(sample.withColumn("id", F.monotonically_increasing_id()), "labelled")
+    distinct = sample.drop("text")
     for mark in ("mark_1", "mark_2", "mark_3"):
-        sample = sample.dropDuplicates([mark, "toxic"])
-    sample = stored(sample.select(F.monotonically_increasing_id().alias("text"), "toxic", "stems"), "distinct-labelled")
-    counts = sample.select("toxic", F.explode("stems").alias("stem")).groupBy("stem").agg(
-        F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).where((F.col("toxic") >= min_texts) & (F.col("toxic") >= min_purity * F.col("n")))
+        distinct = distinct.dropDuplicates([mark, "toxic"])
+    distinct = stored(distinct.select("id", "toxic"), "distinct-labelled")
+    sample = sample.select("id", "toxic", "text").join(F.broadcast(distinct.select("id")), "id", "left_semi")
+    counts = sample.mapInArrow(partial(_stem_counts, costs=costs), "stem long, toxic long, n long").groupBy("stem").agg(
+        F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where((F.col("toxic") >= min_texts) & (F.col("toxic") >= min_purity * F.col("n")))
+    toxic_texts = sample.where("toxic = 1").mapInArrow(partial(_stem_lists, costs=costs), "text long, stems array<long>")
     pure = stored(counts.orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS), "stems")
     purity = {r["stem"]: (r["toxic"] + 0.5) / (r["n"] + 1) for r in pure.collect()}
     found: dict[int, set[int]] = {}
-    for row in sample.where("toxic = 1").select("text", F.explode("stems").alias("stem")).join(pure.select("stem"), "stem", "left_semi").collect():
+    for row in toxic_texts.select("text", F.explode("stems").alias("stem")).join(pure.select("stem"), "stem", "left_semi").collect():
         found.setdefault(row["stem"], set()).add(row["text"])
     chosen = sorted(cover(found, purity, min_texts))
     explained = set().union(*[found[s] for s in chosen]) if chosen else set()
-    toxic, n = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
+    toxic, n = distinct.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
     rest = (toxic - len(explained) + 0.5) / (n - len(explained) + 10)
     return ToxicityModel(costs, np.array(chosen, dtype=np.int64).view(_U), np.array([purity[s] for s in chosen]), min(0.29, rest))
 
