@@ -14,7 +14,7 @@ appear in a toxic text explain little further and stay out.
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -33,8 +33,12 @@ LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 SEPARATORS = " .-_*"
 STEM_SIZES = (4, 5, 6, 7, 8)
 MAX_LABELLED = 40_000
-MAX_STEMS = 5_000
-MAX_DISGUISED = 64  # longest word in bytes that is read as a disguise; longer ones are keys or hashes
+
+_SIGN = r"(?:[^\W_]|[@$!|+])"  # a letter, or what may stand for one
+_SPELLED = rf"(?<![^\W_]){_SIGN}(?:[.\-_*]{_SIGN})+(?![^\W_])"
+_PIECE = re.compile(rf"{_SPELLED}|{_SIGN}{{3,}}")
+_APART = re.compile(r"[^\w@$!|+ .*-]+")  # punctuation that disguises nothing
+_REPEATED = re.compile(r"(.)\1{3,}", re.DOTALL)
 
 _KINDS = 30  # blank, a-z, other letters, digits, other characters
 _KIND = np.full(256, 29, dtype=np.int64)
@@ -82,27 +86,42 @@ def character_costs(docs: DataFrame) -> np.ndarray:
 
 
 def restore(word: str, costs: np.ndarray) -> str:
-    """The most likely word behind a disguised one: Viterbi over the last two characters written."""
-    word = word.lower()
-    paths = {(0, 0): (0.0, "")}
-    for at, char in enumerate(word):
+    """The most likely word behind a disguised one: Viterbi over the last two characters written.
+    Longer repetitions count as three; time and memory grow with the length of the word."""
+    word = _REPEATED.sub(r"\1\1\1", word.lower())
+    # by state: cost, and what was written as (all before, last character)
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+    for char in word:
         choices = [(char, 2.0 if char in LOOK_ALIKES else 0.0)] + [(c, 0.5) for c in LOOK_ALIKES.get(char, "")]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
 
-        def offer(state: tuple[int, int], cost: float, written: str) -> None:
+        def offer(state: tuple[int, int], cost: float, written: tuple | None) -> None:
             if state not in after or cost < after[state][0]:
                 after[state] = cost, written
 
         for (a, b), (cost, written) in paths.items():
             if char in SEPARATORS:
                 offer((a, b), cost + 0.5, written)
-            elif written and any(written[-1] == c for c, _ in choices):
+            elif written and any(written[1] == c for c, _ in choices):
                 offer((a, b), cost + 1.0, written)  # one more of the last character
             for c, channel in choices:
                 kind = int(_KIND[ord(c)]) if ord(c) < 128 else 27
-                offer((b, kind), cost + channel + costs[a, b, kind], written + c)
+                offer((b, kind), cost + channel + costs[a, b, kind], (written, c))
         paths = after
-    return min((cost + costs[a, b, 0], written) for (a, b), (cost, written) in paths.items())[1] if word else ""
+    _, written = paths[min(paths, key=lambda state: (paths[state][0] + costs[*state, 0], state))]
+    found = []
+    while written:
+        written, char = written
+        found.append(char)
+    return "".join(reversed(found))
+
+
+def readings(stretch: str, costs: np.ndarray) -> str:
+    """The restored words of a stretch of any length: of each part between punctuation that disguises
+    nothing, and of the pieces between separators in it, as in an address."""
+    parts = [part for part in _APART.split(stretch.lower()) if part]
+    pieces = [piece for part in parts for piece in _PIECE.findall(part)]
+    return " ".join(restore(part, costs) for part in dict.fromkeys(parts + pieces))
 
 
 def _disguised(words: texts.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +136,7 @@ def _disguised(words: texts.Words) -> tuple[np.ndarray, np.ndarray]:
     through = np.concatenate([[0], np.cumsum(odd)])
     lettered = np.concatenate([[0], np.cumsum(letter)])
     size = words.end - words.start
-    alone = np.flatnonzero((through[words.end] > through[words.start]) & (lettered[words.end] > lettered[words.start]) & (size <= MAX_DISGUISED))
+    alone = np.flatnonzero((through[words.end] > through[words.start]) & (lettered[words.end] > lettered[words.start]))
     # four or more words of one character each are a word spelled out
     short = (size == 1) & (letter | _LEET[data])[words.start]
     edges = np.flatnonzero(np.diff(np.concatenate([[False], short, [False]]).astype(np.int8)))
@@ -158,7 +177,7 @@ def restored_stems(column: pa.Array, costs: np.ndarray, known: dict[bytes, str])
     for a, b in zip(words.start[first], words.end[last]):
         stretch = words.data[a:b].tobytes()
         if stretch not in known:
-            known[stretch] = restore(stretch.decode(errors="replace"), costs)
+            known[stretch] = readings(stretch.decode(errors="replace"), costs)
         found.append(known[stretch])
     text = np.searchsorted(words.first, first, side="right") - 1
     again, more = _stems(texts.split_words(*texts.text_bytes(pa.array(found)), lower=True))
@@ -213,32 +232,37 @@ def _stem_lists(batches: Iterator[pa.RecordBatch], costs: np.ndarray) -> Iterato
             batch.column("id"), pa.ListArray.from_arrays(bounds.astype(np.int32), values.view(np.int64))], names=["text", "stems"])
 
 
-def cover(texts_of: dict[int, set[int]], purity: dict[int, float], min_texts: float) -> list[int]:
-    """Stems in the order in which they explain most texts. A text counts half as much with every stem
-    that explains it, and of stems found in the same texts one is taken, of equally pure ones the shortest beginning, which other
-    forms of the word share: the words that copies of one
-    toxic text share add up to nothing, while a term seen in many different texts is always found."""
-    groups: dict[frozenset[int], int] = {}
-    for stem in sorted(texts_of, key=lambda s: (purity[s], s & 7, s)):
-        groups[frozenset(texts_of[stem])] = stem
-    texts_of = {stem: found for found, stem in groups.items()}
-    left = {stem: float(len(found)) for stem, found in texts_of.items()}
-    stems_of: dict[int, list[int]] = {}
-    for stem, found in texts_of.items():
-        for text in found:
-            stems_of.setdefault(text, []).append(stem)
-    weight, chosen = dict.fromkeys(stems_of, 1.0), []
-    while left:
-        stem = max(left, key=lambda s: (left[s] * purity[s], purity[s], s))
-        if left.pop(stem) < min_texts:
-            break
-        chosen.append(stem)
-        for text in texts_of[stem]:
-            weight[text] /= 2
-            for other in stems_of[text]:
-                if other in left:
-                    left[other] -= weight[text]
-    return chosen
+def cover(found: DataFrame, min_texts: float) -> dict[int, float]:
+    """The stems, with their purity, that explain the toxic texts in ``found`` (``text``, ``stem``, ``purity``).
+
+    In every round each text votes for the stem in it that explains most texts, and stems with enough votes
+    are taken. A text counts half as much with every stem that explains it, and of stems found in the same
+    texts one is taken, of equally pure ones the shortest beginning, which other forms of the word share: the
+    words that copies of one toxic text share add up to nothing, while a term seen in many different texts is
+    always found. The stem that explains most gets all votes of its texts, so the rounds end when no stem
+    is left that explains ``min_texts``.
+    """
+    alike = found.groupBy("stem", "purity").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("text")).alias("x"),
+        F.sum(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 32))).alias("s"))
+    single = alike.groupBy("n", "x", "s").agg(
+        F.max(F.struct("purity", F.col("stem").bitwiseAND(7).alias("general"), "stem")).alias("best")).select("best.stem")
+    left = found.join(single, "stem", "left_semi").withColumn("weight", F.lit(1.0))
+    chosen: dict[int, float] = {}
+    while True:
+        explains = left.groupBy("stem").agg(F.sum("weight").alias("explains")).where(F.col("explains") >= min_texts)
+        left = stored(left.join(explains, "stem"), "unexplained")
+        votes = left.groupBy("text").agg(F.first("weight").alias("weight"), F.max(
+            F.struct((F.col("explains") * F.col("purity")).alias("score"), "purity", "stem")).alias("best"))
+        taken = votes.groupBy("best.stem", "best.purity").agg(F.sum("weight").alias("votes")).where(F.col("votes") >= min_texts).select("stem", "purity")
+        taken = {r["stem"]: r["purity"] for r in taken.collect()}
+        if not taken:
+            return chosen
+        chosen |= taken
+        new = F.broadcast(left.sparkSession.createDataFrame([(s,) for s in taken], "stem long"))
+        times = left.join(new, "stem", "left_semi").groupBy("text").agg(F.count(F.lit(1)).alias("times"))
+        left = left.drop("explains").join(new, "stem", "left_anti").join(times, "text", "left").select(
+            "text", "stem", "purity", (F.col("weight") * F.pow(F.lit(0.5), F.coalesce("times", F.lit(0)))).alias("weight"))
 
 
 def fit_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED, min_texts: int = 2,
@@ -246,8 +270,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_L
     """Learn character costs from all ``docs`` and toxic stems from ``labelled`` (``text``, ``toxic`` 0 or 1).
 
     The stems are learned from at most about ``max_labelled`` labelled texts, drawn by hash, of which near
-    copies count once; at most ``MAX_STEMS`` candidates reach the covering. Without labels every text
-    scores low.
+    copies count once. Without labels every text scores low.
     """
     costs = character_costs(docs)
     total = labelled.count()
@@ -263,15 +286,14 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_L
     counts = sample.mapInArrow(partial(_stem_counts, costs=costs), "stem long, toxic long, n long").groupBy("stem").agg(
         F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where((F.col("toxic") >= min_texts) & (F.col("toxic") >= min_purity * F.col("n")))
     toxic_texts = sample.where("toxic = 1").mapInArrow(partial(_stem_lists, costs=costs), "text long, stems array<long>")
-    pure = stored(counts.orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS), "stems")
-    purity = {r["stem"]: (r["toxic"] + 0.5) / (r["n"] + 1) for r in pure.collect()}
-    found: dict[int, set[int]] = {}
-    for row in toxic_texts.select("text", F.explode("stems").alias("stem")).join(pure.select("stem"), "stem", "left_semi").collect():
-        found.setdefault(row["stem"], set()).add(row["text"])
-    chosen = sorted(cover(found, purity, min_texts))
-    explained = set().union(*[found[s] for s in chosen]) if chosen else set()
+    pure = stored(counts.select("stem", ((F.col("toxic") + 0.5) / (F.col("n") + 1)).alias("purity")), "stems")
+    found = stored(toxic_texts.select("text", F.explode("stems").alias("stem")).join(pure, "stem"), "toxic-stems")
+    purity = cover(found, min_texts)
+    chosen = sorted(purity)
+    lexicon = docs.sparkSession.createDataFrame([(s,) for s in chosen], "stem long")
+    explained = found.join(F.broadcast(lexicon), "stem", "left_semi").select("text").distinct().count()
     toxic, n = distinct.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
-    rest = (toxic - len(explained) + 0.5) / (n - len(explained) + 10)
+    rest = (toxic - explained + 0.5) / (n - explained + 10)
     return ToxicityModel(costs, np.array(chosen, dtype=np.int64).view(_U), np.array([purity[s] for s in chosen]), min(0.29, rest))
 
 
