@@ -21,7 +21,7 @@ from kinderlens.llm.quality import assess_quality
 from kinderlens.llm.sentence_pieces import encode_and_restore
 from kinderlens.llm.storage import fresh_folder
 from kinderlens.llm.token_files import read_token_files, write_token_files
-from kinderlens.llm.toxicity import fit_toxicity, score_toxicity
+from kinderlens.llm.toxicity import draw_labels, fit_toxicity, score_toxicity
 from kinderlens.llm.url_filter import filter_urls
 
 # Listed URL rules: host, path prefix, verdict.
@@ -104,7 +104,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     known = labels.where(~held_out & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity(docs, docs.join(known, "doc_id").select("text", "toxic"))
+    model = fit_toxicity(docs, docs.join(draw_labels(known), "doc_id").select("text", "toxic"))
     return score_toxicity(docs, model, ["doc_id"]).select(
         "row.doc_id", F.coalesce(F.crc32(F.col("row.doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out"),
         "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -265,24 +265,27 @@ def cover(found: DataFrame, min_texts: float) -> dict[int, float]:
             "text", "stem", "purity", (F.col("weight") * F.pow(F.lit(0.5), F.coalesce("times", F.lit(0)))).alias("weight"))
 
 
-def fit_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED, min_texts: int = 2,
-                 min_purity: float = 0.9) -> ToxicityModel:
+def draw_labels(labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """About ``max_labelled`` of the ``labels`` at most, drawn by the hash of their ``doc_id``. They are few
+    enough to be sent to the texts, which then stay where they are."""
+    share = min(1.0, max_labelled / max(labels.count(), 1))
+    return F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int((1 << 30) * share)))
+
+
+def fit_toxicity(docs: DataFrame, labelled: DataFrame, min_texts: int = 2, min_purity: float = 0.9) -> ToxicityModel:
     """Learn character costs from all ``docs`` and toxic stems from ``labelled`` (``text``, ``toxic`` 0 or 1).
 
-    The stems are learned from at most about ``max_labelled`` labelled texts, drawn by hash, of which near
-    copies count once. Without labels every text scores low.
+    Near copies among the labelled texts count once. Without labels every text scores low.
     """
     costs = character_costs(docs)
-    total = labelled.count()
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, max_labelled / max(total, 1)))
-    sample = labelled.where(drawn).select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic")).mapInArrow(
+    sample = labelled.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic")).mapInArrow(
         _marks, "toxic int, mark_1 long, mark_2 long, mark_3 long, text string")
     sample = stored(sample.withColumn("id", F.monotonically_increasing_id()), "labelled")
     distinct = sample.drop("text")
     for mark in ("mark_1", "mark_2", "mark_3"):
         distinct = distinct.dropDuplicates([mark, "toxic"])
     distinct = stored(distinct.select("id", "toxic"), "distinct-labelled")
-    sample = sample.select("id", "toxic", "text").join(F.broadcast(distinct.select("id")), "id", "left_semi")
+    sample = sample.select("id", "toxic", "text").join(distinct.select("id"), "id", "left_semi")
     counts = sample.mapInArrow(partial(_stem_counts, costs=costs), "stem long, toxic long, n long").groupBy("stem").agg(
         F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).where((F.col("toxic") >= min_texts) & (F.col("toxic") >= min_purity * F.col("n")))
     toxic_texts = sample.where("toxic = 1").mapInArrow(partial(_stem_lists, costs=costs), "text long, stems array<long>")
