@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kinderlens.llm.chat import format_chats
 from kinderlens.llm.embedding_links import link_embeddings
+from kinderlens.llm.manifest import leaf_digest, verify_documents
 from kinderlens.llm.mixing import mix, mixing_plan, text_size
 from kinderlens.llm.near_duplicates import near_duplicates
 from kinderlens.llm.personal_data import PATTERNS, find_personal_data, span_list
@@ -108,3 +109,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model, ["doc_id"]).select(
         "row.doc_id", F.coalesce(F.crc32(F.col("row.doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out"),
         "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle root over all documents, every document's proof, and whether a tampered copy is noticed:
+    in about half of the documents, line breaks are deleted before the check."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    return verify_documents(_table(spark, folder, "documents").select(
+        "doc_id", "source", leaf_digest(*fields, F.col("text")).alias("leaf"), leaf_digest(*fields, tampered).alias("changed")))
