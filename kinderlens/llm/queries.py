@@ -21,6 +21,7 @@ from kinderlens.llm.personal_data import PATTERNS, find_personal_data, span_list
 from kinderlens.llm.quality import assess_quality
 from kinderlens.llm.sentence_pieces import encode_and_restore
 from kinderlens.llm.storage import fresh_folder
+from kinderlens.llm.token_alignment import align_tokens
 from kinderlens.llm.token_files import read_token_files, write_token_files
 from kinderlens.llm.toxicity import draw_labels, fit_toxicity, score_toxicity
 from kinderlens.llm.url_filter import filter_urls
@@ -118,3 +119,10 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
     return verify_documents(_table(spark, folder, "documents").select(
         "doc_id", "source", leaf_digest(*fields, F.col("text")).alias("leaf"), leaf_digest(*fields, tampered).alias("changed")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in every document, and how
+    common their links are in the corpus."""
+    models = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    return align_tokens(_table(spark, folder, "documents"), os.path.join(models, "byte_bpe_50k.json"), os.path.join(models, "piece_bpe_32k.model"))
