@@ -19,6 +19,7 @@ from kinderlens.llm.mixing import mix, mixing_plan, text_size
 from kinderlens.llm.near_duplicates import near_duplicates
 from kinderlens.llm.personal_data import PATTERNS, find_personal_data, span_list
 from kinderlens.llm.quality import assess_quality
+from kinderlens.llm.repeated_passages import remove_repeated_passages
 from kinderlens.llm.sentence_pieces import encode_and_restore
 from kinderlens.llm.storage import fresh_folder
 from kinderlens.llm.token_alignment import align_tokens
@@ -126,3 +127,8 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | Non
     common their links are in the corpus."""
     models = tokenizer_folder or os.environ["TOKENIZER_DIR"]
     return align_tokens(_table(spark, folder, "documents"), os.path.join(models, "byte_bpe_50k.json"), os.path.join(models, "piece_bpe_32k.model"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document remain when passages of 13 words that an earlier document has are removed."""
+    return remove_repeated_passages(_table(spark, folder, "documents")).drop("kept_text")
