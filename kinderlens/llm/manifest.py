@@ -238,9 +238,10 @@ def verify_documents(leaves: DataFrame, height: int = LEVELS) -> DataFrame:
     A single leaf is its source's root, and a single source's root is the dataset's. No rows give none.
     ``height`` is the number of levels hashed in one task; results don't depend on it.
     """
-    rows = placed(leaves.select(F.col("source").alias("tree"), F.col("doc_id").cast("long").alias("doc_id"),
-                                F.unhex("leaf").alias("digest"), F.unhex("changed").alias("changed")), ["doc_id", "digest", "changed"])
-    rows = stored(rows, "manifest-leaves")
+    # hashed once, then sorted
+    given = stored(leaves.select(F.col("source").alias("tree"), F.col("doc_id").cast("long").alias("doc_id"),
+                                 F.unhex("leaf").alias("digest"), F.unhex("changed").alias("changed")), "manifest-digests")
+    rows = stored(placed(given, ["doc_id", "digest", "changed"]), "manifest-leaves")
     subroots, inside = _trees(_tops(_climbed(rows, False, height), height), height)
     ranked = stored(placed(subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("source"), F.col("root").alias("digest")), ["source"]),
                     "manifest-sources")

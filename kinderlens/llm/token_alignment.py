@@ -20,7 +20,7 @@ import hashlib
 import itertools
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -48,19 +48,15 @@ _PIECE = ", ".join(f"{name} array<{ {pa.int64(): 'long', pa.int32(): 'int'}.get(
 
 @dataclass
 class Vocabulary:
-    """Bytes of every token: token ``i`` is ``data[start[i] : start[i] + size[i]]``."""
+    """How to encode texts, and the bytes of every token, their number and whether a space comes first."""
 
-    encode: object
+    encode: Callable[[list[str]], list[list[int]]]
     tokens: list[bytes]
-    data: np.ndarray = field(init=False)
     size: np.ndarray = field(init=False)
-    start: np.ndarray = field(init=False)
     spaced: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
-        self.data = np.frombuffer(b"".join(self.tokens), dtype=np.uint8)
         self.size = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
-        self.start = np.cumsum(self.size) - self.size
         self.spaced = np.array([t.startswith(b" ") for t in self.tokens])
 
 
@@ -102,11 +98,10 @@ _loaded: dict[tuple[str, str], tuple[Vocabulary, Vocabulary]] = {}
 @dataclass
 class Windows:
     """Distinct windows: the number of groups in each, their groups as text, ``a1,a2|b1;a3|b2;``, and their
-    links, ``a << 32 | b`` with the number of times each occurs. Both lie one after the other."""
+    links, ``a << 32 | b`` with the number of times each occurs, one window after the other."""
 
     groups: np.ndarray
-    text: np.ndarray
-    text_size: np.ndarray
+    text: list[bytes]
     links: np.ndarray
     times: np.ndarray
     n_links: np.ndarray
@@ -140,8 +135,10 @@ def align_windows(ids_a: np.ndarray, sizes_a: np.ndarray, ids_b: np.ndarray, siz
     stops = ends[np.cumsum(n_a + n_b) - 1]
     text[stops] = ord(";")
     n = len(sizes_a)
-    return Windows(np.bincount(window, minlength=n), text, np.bincount(window, np.diff(stops, prepend=-1), minlength=n).astype(np.int64),
-                   links, count_a[one] * count_b[partner], np.bincount(window[owner], distinct_b[owner], minlength=n).astype(np.int64))
+    groups_of = np.bincount(window, minlength=n)
+    written, stops = text.tobytes(), np.append(0, stops + 1)[np.append(0, np.cumsum(groups_of))].tolist()
+    return Windows(groups_of, [written[x:y] for x, y in zip(stops, stops[1:])], links, count_a[one] * count_b[partner],
+                   np.bincount(window[owner], distinct_b[owner], minlength=n).astype(np.int64))
 
 
 class _Piece:
@@ -166,9 +163,8 @@ def _encoded(vocabulary: Vocabulary, given: list[str], whole: list[bytes]) -> tu
     ids = vocabulary.encode(given)
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
     flat = np.fromiter(itertools.chain.from_iterable(ids), np.int64, int(sizes.sum()))
-    data = gather(vocabulary.data, vocabulary.start[flat], vocabulary.size[flat]).tobytes()
-    ends = np.concatenate([[0], np.cumsum(vocabulary.size[flat])])[np.concatenate([[0], np.cumsum(sizes)])]
-    return flat, sizes, np.array([data[a:b] == text for a, b, text in zip(ends, ends[1:], whole)], dtype=bool)
+    right = [b"".join(map(vocabulary.tokens.__getitem__, found)) == text for found, text in zip(ids, whole)]
+    return flat, sizes, np.array(right, dtype=bool)
 
 
 def _align(column: pa.Array, a: Vocabulary, b: Vocabulary) -> dict[str, np.ndarray]:
@@ -208,9 +204,9 @@ def _align(column: pa.Array, a: Vocabulary, b: Vocabulary) -> dict[str, np.ndarr
     result["n_links"][some] = np.bincount(owner, result["pair_n"], minlength=len(some)).astype(np.int64)
     result["n_a"][some], result["n_b"][some] = sizes_a, sizes_b
     result["n_groups"][some] = np.add.reduceat(known.groups[window], bounds[:-1])
-    written = gather(known.text, _slices(known.text_size)[window], known.text_size[window]).data
-    ends = np.append(0, np.cumsum(known.text_size[window]))[bounds]
-    result["groups_sha256"][some] = [hashlib.sha256(written[x : y - 1]).hexdigest() for x, y in zip(ends, ends[1:])]
+    order = window.tolist()
+    result["groups_sha256"][some] = [hashlib.sha256(b"".join(map(known.text.__getitem__, order[x:y]))[:-1]).hexdigest()
+                                     for x, y in zip(bounds, bounds[1:])]
     return result
 
 
