@@ -62,12 +62,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
         signature = np.stack(minima, axis=1).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"),
+            batch.column("text_hash"),
             pa.array(np.diff(bounds)),
             pa.array(texts.per_text(np.add, mixed, bounds).view(np.int64)),
             pa.array(texts.per_text(np.bitwise_xor, texts.mix(mixed), bounds).view(np.int64)),
             _byte_lengths(batch.column("text")),
             pa.ListArray.from_arrays(np.arange(len(signature) + 1, dtype=np.int32) * COORDINATES, signature.ravel()),
-        ], names=["doc_id", "n_shingles", "set_sum", "set_xor", "n_bytes", "signature"])
+        ], names=["doc_id", "text_hash", "n_shingles", "set_sum", "set_xor", "n_bytes", "signature"])
 
 
 def _byte_lengths(column: pa.Array) -> pa.Array:
@@ -139,19 +140,20 @@ def candidate_lists(classes: DataFrame, matches: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = texts.SHINGLE_WORDS) -> DataFrame:
-    """Groups of near-duplicate documents: (``doc_id``, ``n_shingles``, ``component_id``, ``kept``).
+    """Groups of near-duplicate documents: (``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``text_hash``).
 
     Two documents are linked when 100 * intersection >= ``percent`` * union of their sets of distinct
     shingles, with A-Z lower-cased; a text with fewer words than a shingle is one shingle.
     ``component_id`` is the smallest ``doc_id`` reachable over links and ``kept`` marks that document.
     Null, empty and blank texts have no shingles and link with nothing. Rows with a null ``doc_id`` are
     kept and stand for no one else. Every input row is returned once; rows that repeat an id are judged
-    by their own text. Columns other than ``doc_id`` and ``text`` are not read.
+    by their own text, which ``text_hash`` (Spark's ``xxhash64``) tells apart. Columns other than ``doc_id`` and
+    ``text`` are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = stored(docs.mapInArrow(
+    sketches = stored(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         partial(_sketch, words=shingle_words),
-        "doc_id long, n_shingles long, set_sum long, set_xor long, n_bytes long, signature array<int>"), "sketches")
+        "doc_id long, text_hash long, n_shingles long, set_sum long, set_xor long, n_bytes long, signature array<int>"), "sketches")
     a_set = ["n_shingles", "set_sum", "set_xor"]
     classes = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(a_set).agg(
         F.min(F.struct("doc_id", "n_bytes", "signature")).alias("m")).select(
@@ -169,5 +171,5 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = tex
     named = classes.select(*a_set, "rep").join(found, F.col("rep") == found["vertex"], "left").select(
         *a_set, F.coalesce("component", "rep").alias("group"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
-    return sketches.select("doc_id", *a_set).join(named, a_set, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return sketches.select("doc_id", "text_hash", *a_set).join(named, a_set, "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")

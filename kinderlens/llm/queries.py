@@ -43,7 +43,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose 5-word shingles overlap by 85 % or more; one document per group is kept."""
-    return near_duplicates(_table(spark, folder, "documents"))
+    return near_duplicates(_table(spark, folder, "documents")).drop("text_hash")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
