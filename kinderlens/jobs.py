@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinderlens.config import DEFAULTS, ReportSettings
-from kinderlens.plans import activity, affiliation, centers, extracts, history, ingest, leavers, monthly, quality, shop, users
+from kinderlens.plans import activity, affiliation, centers, extracts, history, ingest, leavers, monthly, people, quality, shop, users
 from kinderlens.session import ensure_checkpoint_dir, shared_folder
 from kinderlens.sinks import documents, ndjson, snapshots
 from kinderlens.sinks.extracts import write_ordered
@@ -237,8 +237,39 @@ def signup_retention(spark: SparkSession, root: str) -> DataFrame:
     return history.signup_retention(load_tables(spark, root))
 
 
+def child_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Children who left a center, per month, by the kind of center they moved on to."""
+    return history.child_moves(load_tables(spark, root))
+
+
+# People -----------------------------------------------------------------------
+
+def distinct_people(spark: SparkSession, root: str) -> DataFrame:
+    """Which accounts belong to the same person, by phone number."""
+    return people.distinct_people(load_tables(spark, root))
+
+
+def archive_dormant_accounts(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 6, 30), idle_months: int = 6,
+                             out_root: str | None = None) -> DataFrame:
+    """Write accounts unused for ``idle_months`` and their records to an archive, and the rest as live tables."""
+    out_root = out_root or f"{shared_folder(spark)}/kinderlens/archive/{_slug(root)}"
+    return people.archive_dormant_accounts(load_tables(spark, root), as_of, idle_months, out_root)
+
+
 # Print shop -----------------------------------------------------------------
 
+def reconcile_shop_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose booked totals don't agree with their items and refunds."""
+    t = load_tables(spark, root)
+    return shop.reconcile_shop_orders(t.table("order_table"), t.table("item"), t.table("refund"))
+
+
+def photo_book_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How many users of each center bought photo books, and for how much."""
+    t = load_tables(spark, root)
+    return shop.photo_book_reach(affiliation.user_affiliation(t), t.table("item"))
+
+
 def monthly_sales_report(spark: SparkSession, root: str) -> DataFrame:
     """Orders, items, revenue and refunds per order month and product, net of VAT."""
     t = load_tables(spark, root)
@@ -253,6 +284,11 @@ def workspace_order_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 # Activity log -------------------------------------------------------------
 
+def usage_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's visits: logged actions with no longer pause than ``gap_minutes``."""
+    return activity.usage_sessions(load_tables(spark, root).activity_log, gap_minutes)
+
+
 def scan_daily_log(spark: SparkSession, root: str, day=None) -> DataFrame:
     """The rows filed under ``day`` (default: the latest filed day)."""
     t = load_tables(spark, root)

@@ -196,6 +196,30 @@ def approx_top_active_centers(log: DataFrame, k: int = 100, settings: ReportSett
     return top.select("log_date", "center", F.col("event_count").alias("est_count"))
 
 
+def _joined_visits(parts: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Parts of visits (``start_time``, ``end_time``, ``action_count``) of the same ``keys``, joined unless more than
+    ``gap_minutes`` lie between them."""
+    order = Window.partitionBy(*keys).orderBy("start_time")
+    gap = F.col("start_time") > F.lag("end_time").over(order) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    numbered = parts.withColumn("__gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("__visit", F.sum("__gap").over(order))
+    return numbered.groupBy(*keys, "__visit").agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("action_count").alias("action_count")).drop("__visit")
+
+
+def usage_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Every user's visits: actions no more than ``gap_minutes`` apart, repeated log rows counted once.
+
+    Actions are joined within each day first and the days' visits afterwards, so a very busy user's actions
+    spread over as many tasks as days.
+    """
+    actions = log.where(F.col("user_id").isNotNull()).select(*LOG_COLUMNS).distinct().groupBy("user_id", "event_time").agg(
+        F.count(F.lit(1)).alias("action_count"))
+    moments = actions.select("user_id", F.to_date("event_time").alias("day"), F.col("event_time").alias("start_time"),
+                             F.col("event_time").alias("end_time"), "action_count")
+    within = _joined_visits(moments, ["user_id", "day"], gap_minutes).drop("day")
+    return _joined_visits(within, ["user_id"], gap_minutes).select("user_id", "start_time", "end_time", "action_count")
+
+
 def report_window(log: DataFrame) -> DataFrame:
     """Per filed day: the window start of a run on that day, and the dated names it uses."""
     days = log.select("log_date").distinct()

@@ -9,9 +9,8 @@ admin-link id, the highest employment id, or the lowest child id and then
 enrollment id wins.
 
 The three role link sets are stacked by priority and ranked with one window
-per user, so the ranking is a single shuffle on ``user_id``; the center details
-are joined before it, so the result stays partitioned by ``user_id`` for the
-join with the accounts that follows in the counts.
+per user, so the ranking is a single shuffle on ``user_id`` that carries ids only.
+The details of the chosen centers are attached afterwards.
 """
 
 from __future__ import annotations
@@ -51,16 +50,17 @@ def parent_links(tables) -> DataFrame:
 def user_affiliation(tables, centers: DataFrame | None = None, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """One row per user with a link to a known center: that center and its details.
 
-    The center details are one row per center. When the measured number of
-    centers allows, they are broadcast, so the role links (the large side, with
-    one center holding a large share of them) are never shuffled by center.
+    Center ids and details have one row per center. When the measured number of centers
+    allows, they are broadcast, so neither the role links nor the users (with one center
+    holding a large share of them) are shuffled by center.
     """
     centers = centers if centers is not None else unique_centers(tables)
     details = centers.select("center_id", "name", "kind", "type__name", "status", "address__country__alpha2")
-    details = broadcast_if_small(details, tables.row_count("centers"), settings.broadcast_rows)
+    n_centers = tables.row_count("centers")
+    ids = broadcast_if_small(tables.centers.select(F.col("id").alias("center_id")), n_centers, settings.broadcast_rows)
 
     def known(links: DataFrame) -> DataFrame:
-        return links.join(details, "center_id", "inner")
+        return links.join(ids, "center_id", "left_semi")
 
     best = union_by_priority(
         [known(admin_links(tables)), known(teacher_links(tables)), known(parent_links(tables))],
@@ -72,7 +72,8 @@ def user_affiliation(tables, centers: DataFrame | None = None, settings: ReportS
             F.col("enrollment_id").asc_nulls_last(),
         ],
     )
-    return best.select(*AFFILIATION_COLUMNS)
+    details = broadcast_if_small(details, n_centers, settings.broadcast_rows)
+    return best.select("user_id", "center_id").join(details, "center_id").select(*AFFILIATION_COLUMNS)
 
 
 def users_with_bucket(tables, affiliation: DataFrame | None = None,

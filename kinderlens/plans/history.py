@@ -78,3 +78,24 @@ def signup_retention(tables) -> DataFrame:
         *cohort, F.datediff("log_date", "joined_date").alias("day_number")).agg(F.count(F.lit(1)).alias("seen_count"))
     return sizes.join(seen, [*cohort, "day_number"], "left").select(
         *cohort, "day_number", "cohort_size", F.coalesce("seen_count", F.lit(0)).cast("bigint").alias("seen_count"))
+
+
+def child_moves(tables, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """Children who left a center, per month and kind of center, by the kind they moved on to or ``gone``.
+
+    A child has left once all its approved memberships there have ended. Its next center is the one approved
+    first among those it is still in or left later.
+    """
+    known = keep_matching(tables.enrollments, tables.children, "child_id", "id").where(
+        "date_approved is not null and (date_left is null or date_left >= date_approved)")
+    stays = known.withColumnRenamed("center_id", "center").join(known_center_buckets(tables, settings), "center").select(
+        "child_id", "center", "bucket", "date_approved", "date_left", "id")
+    pair = ["child_id", "center"]
+    ended = stays.groupBy(pair).agg(F.max("date_left").alias("left_time"), F.first("bucket").alias("from_kind"), F.count_if(
+        F.col("date_left").isNull()).alias("open")).where("open = 0").drop("open")
+    others = stays.select("child_id", F.col("center").alias("other"), "date_left", F.struct("date_approved", "id", "bucket").alias("next"))
+    moved = ended.select(*pair, "left_time").join(others, "child_id").where(
+        "other <> center and (date_left is null or date_left > left_time)").groupBy(pair).agg(F.min("next").alias("next"))
+    return ended.join(moved, pair, "left").groupBy(
+        F.trunc("left_time", "MM").alias("left_month"), "from_kind",
+        F.when(F.col("next").isNull(), "gone").otherwise(F.col("next.bucket")).alias("to_kind")).agg(F.count(F.lit(1)).alias("leaver_count"))

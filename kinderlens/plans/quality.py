@@ -16,6 +16,7 @@ from kinderlens.functions.money import net_of_vat
 from kinderlens.operators.joins import broadcast_if_small
 from kinderlens.plans.shop import sold_items
 from kinderlens.schemas import SERVICE_SCHEMAS, SHOP_SCHEMAS
+from kinderlens.sinks.snapshots import current_version, finish_version, start_version
 from kinderlens.sources.tables import check_stored_schema, table_path
 
 # (referencing table, column, target table); the target column is always ``id``.
@@ -133,33 +134,35 @@ def load_service_tables(spark: SparkSession, root: str, staging_root: str) -> Da
     the rejected ones; return per-table counts read back from what was written.
 
     A stored column of another type fails the load before anything is
-    written. Each run overwrites the previous staging and quarantine.
+    written. Tables and quarantine form one version under ``staging_root``, in force once all are complete.
     """
     staging_root = staging_root.rstrip("/")
+    number, folder = start_version(spark, staging_root)
     for name, schema in SERVICE_SCHEMAS.items():
         check_stored_schema(spark, table_path(root, name), schema)
     quarantine = None
     for name, schema in SERVICE_SCHEMAS.items():
         df = spark.read.schema(schema).parquet(table_path(root, name))
-        valid, rejected = stage_table(df, name, f"{staging_root}/repeated_ids/{name}")
-        valid.write.mode("overwrite").parquet(f"{staging_root}/tables/{name}")
+        valid, rejected = stage_table(df, name, f"{folder}/repeated_ids/{name}")
+        valid.write.parquet(f"{folder}/tables/{name}")
         quarantine = rejected if quarantine is None else quarantine.unionByName(rejected)
-    quarantine.write.mode("overwrite").partitionBy("table_name").parquet(f"{staging_root}/quarantine")
+    quarantine.write.partitionBy("table_name").parquet(f"{folder}/quarantine")
+    finish_version(spark, staging_root, number, folder)
     return staged_counts(spark, staging_root)
 
 
 def staged_counts(spark: SparkSession, staging_root: str) -> DataFrame:
-    staging_root = staging_root.rstrip("/")
+    folder = current_version(spark, staging_root.rstrip("/"))
     parts = []
     for name, schema in SERVICE_SCHEMAS.items():
-        staged = spark.read.schema(schema).parquet(f"{staging_root}/tables/{name}")
+        staged = spark.read.schema(schema).parquet(f"{folder}/tables/{name}")
         parts.append(staged.agg(F.count(F.lit(1)).alias("staged_count")).select(
             F.lit(name).alias("table_name"), "staged_count"))
     staged = parts[0]
     for p in parts[1:]:
         staged = staged.unionByName(p)
     rejected = (
-        spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{staging_root}/quarantine")
+        spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{folder}/quarantine")
         .groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected_count"))
     )
     out = staged.join(F.broadcast(rejected), "table_name", "left").select(
@@ -189,31 +192,33 @@ def load_commerce_exports(spark: SparkSession, root: str, staging_root: str,
 
     Rows whose key (the first column) is NULL or repeated go to a quarantine table with the reason; items
     in other than the accepted statuses are left out. The settle price of items is staged as ``revenue``.
-    A stored column of another type fails the load before anything is written. Each run overwrites the
-    previous staging and quarantine.
+    A stored column of another type fails the load before anything is written. Tables and
+    quarantine form one version under ``staging_root``, in force once all are complete.
     """
     staging_root = staging_root.rstrip("/")
+    number, folder = start_version(spark, staging_root)
     for name, schema in SHOP_SCHEMAS.items():
         check_stored_schema(spark, table_path(root, name), schema)
     quarantine = read = staged = None
     for name, schema in SHOP_SCHEMAS.items():
         export = spark.read.schema(schema).parquet(table_path(root, name))
-        valid, rejected = stage_table(export, name, f"{staging_root}/repeated_ids/{name}", key=schema.fieldNames()[0])
+        valid, rejected = stage_table(export, name, f"{folder}/repeated_ids/{name}", key=schema.fieldNames()[0])
         kept = sold_items(valid, settings) if name == "item" else valid
         clean = kept.withColumns({c: net_of_vat(c, settings.vat_divisor) for c in GROSS_AMOUNTS[name]})
         clean = clean.withColumnRenamed("product_settle_price", "revenue")
-        clean.write.mode("overwrite").parquet(f"{staging_root}/tables/{name}")
+        clean.write.parquet(f"{folder}/tables/{name}")
         amount = F.lit(None)
         if name in REPORTED_AMOUNT:
             amount = F.coalesce(F.sum(REPORTED_AMOUNT[name]), F.lit(0))
-        written = spark.read.schema(clean.schema).parquet(f"{staging_root}/tables/{name}").agg(
+        written = spark.read.schema(clean.schema).parquet(f"{folder}/tables/{name}").agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("staged_count"), amount.cast("decimal(32,4)").alias("net_amount"))
         rows = export.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         quarantine = rejected if quarantine is None else quarantine.unionByName(rejected)
         staged = written if staged is None else staged.unionByName(written)
         read = rows if read is None else read.unionByName(rows)
-    quarantine.write.mode("overwrite").partitionBy("table_name").parquet(f"{staging_root}/quarantine")
-    bad = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{staging_root}/quarantine").groupBy("table_name").agg(
+    quarantine.write.partitionBy("table_name").parquet(f"{folder}/quarantine")
+    finish_version(spark, staging_root, number, folder)
+    bad = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{folder}/quarantine").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rejected"))
     rejected_count = F.coalesce("rejected", F.lit(0)).cast("bigint")
     return read.join(staged, "table_name").join(bad, "table_name", "left").select(

@@ -65,3 +65,42 @@ def workspace_order_funnel(workspaces: DataFrame, items: DataFrame, refunds: Dat
         F.count_if(F.col("is_in_cart") == "Y").alias("in_cart_count"),
         F.count("refunded_items").alias("ordered_count"),
         F.count_if(F.col("refunded_items") > 0).alias("refunded_count"))
+
+
+def reconcile_shop_orders(orders: DataFrame, items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Orders whose booked totals differ from their items and refunds, that have no items or that are unknown.
+
+    Every row adds its amount to its order, or takes it off, so one sum per order finds the gaps. Refunds
+    of unknown items gather under a NULL order.
+    """
+    amount = lambda column: F.coalesce(column, F.lit(0)).cast("decimal(28,2)")
+    nothing = F.lit(0).cast("decimal(28,2)")
+    booked = orders.select("order_id", F.lit(True).alias("has_order"), F.lit(0).alias("items"), amount("order_payment_price").alias("price"),
+                           amount("order_discount_price").alias("discount"), amount("order_refund_payment_price").alias("refund"))
+    sold = items.select("order_id", F.lit(False), F.lit(1), -amount("sum_price_sale"), -amount("product_discount_price"), nothing)
+    per_item = refunds.groupBy(F.col("item_id").alias("refunded")).agg(F.sum(amount("refund_payment_price")).alias("paid"))
+    holder = items.select("order_id", "item_id").distinct()
+    paid = per_item.join(holder, F.col("refunded") == F.col("item_id"), "left").select(
+        "order_id", F.lit(False), F.lit(0), nothing, nothing, -F.col("paid"))
+    gaps = {"price_gap": "price", "discount_gap": "discount", "refund_gap": "refund"}
+    return booked.union(sold).union(paid).groupBy("order_id").agg(
+        F.bool_or("has_order").alias("has_order"), F.sum("items").cast("bigint").alias("item_count"),
+        *[F.sum(of).cast("decimal(28,2)").alias(gap) for gap, of in gaps.items()],
+    ).where("not has_order or item_count = 0 or price_gap <> 0 or discount_gap <> 0 or refund_gap <> 0")
+
+
+def photo_book_reach(affiliation: DataFrame, items: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """Users, buyers, orders and net revenue of photo books per center; buyers without a center share a NULL one.
+
+    Items are summed up per user and order before they meet the users' centers.
+    """
+    bought = sold_items(items, settings).where(F.col("user_id").isNotNull()).groupBy("user_id", "order_id").agg(
+        F.sum(_net("product_settle_price", settings)).alias("revenue"))
+    users = affiliation.select("user_id", "center_id")
+    sales = bought.join(users, "user_id", "left").groupBy("center_id").agg(
+        F.count_distinct("user_id").alias("buyer_count"), F.count_distinct("order_id").alias("order_count"), F.sum("revenue").alias("revenue"))
+    sales = sales.withColumn("user_count", F.when(F.col("center_id").isNull(), F.col("buyer_count")).otherwise(0))
+    sizes = users.groupBy("center_id").agg(F.count(F.lit(1)).alias("user_count")).select(
+        "center_id", "user_count", *[F.lit(0).alias(c) for c in ("buyer_count", "order_count", "revenue")])
+    return sizes.unionByName(sales).groupBy("center_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("user_count", "buyer_count", "order_count")], F.sum("revenue").cast("decimal(32,4)").alias("revenue"))

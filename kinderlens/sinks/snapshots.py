@@ -3,19 +3,24 @@
 A snapshot is the folder ``<root>/<index_name>`` (``index_name`` being
 ``<report>-YYYY.MM.DD``) holding one Parquet row per document: ``doc_id`` and
 the document's fields. Every write makes a new version in a folder of its own and
-then adds its number to the small table ``finished``; readers take the newest
-finished version. A rerun that yields fewer documents, or none, thus leaves no
+then adds its name to the small table ``finished``; readers take the newest
+finished version (``current_version`` gives its folder, a plain Parquet folder). A rerun that yields fewer documents, or none, thus leaves no
 stale ones, and a write that fails or stops leaves the earlier version in force. A document without an id fails the write task, and with
 it the write.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+_FINISHED = "id bigint, folder string"
+
+
 def snapshot_path(root: str, index_name: str) -> str:
     return f"{root.rstrip('/')}/{index_name}"
 
@@ -27,6 +32,26 @@ def _checked(docs: DataFrame, id_col: str) -> DataFrame:
     )
 
 
+def start_version(spark: SparkSession, path: str) -> tuple[int, str]:
+    """The number of the next version under ``path`` and a new folder for it, for one table or several."""
+    number = (_newest(spark, path) or (0, ""))[0] + 1
+    return number, f"{path}/version-{number}-{uuid.uuid4().hex[:8]}"
+
+
+def finish_version(spark: SparkSession, path: str, number: int, folder: str) -> None:
+    """Put a complete version in force with one small file; until then readers get the earlier one."""
+    entry = spark.range(number, number + 1, 1, 1).withColumn("folder", F.lit(folder.rsplit("/", 1)[1]))
+    entry.write.mode("append").parquet(f"{path}/finished")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the newest finished version under ``path``."""
+    newest = _newest(spark, path)
+    if newest is None:
+        raise FileNotFoundError(f"no finished version in {path}")
+    return f"{path}/{newest[1]}"
+
+
 def write_snapshot(docs: DataFrame, root: str, index_name: str, id_col: str = "doc_id",
                    fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
     """Replace the snapshot ``index_name`` with ``docs``; returns its location.
@@ -37,31 +62,29 @@ def write_snapshot(docs: DataFrame, root: str, index_name: str, id_col: str = "d
     """
     path, spark = snapshot_path(root, index_name), docs.sparkSession
     if fmt == "parquet":
-        number = (_newest(spark, path) or 0) + 1
-        _checked(docs, id_col).write.mode("overwrite").options(**(options or {})).parquet(f"{path}/version-{number}")
-        spark.range(number, number + 1, 1, 1).write.mode("append").parquet(f"{path}/finished")
-        return f"{path}/version-{number}"
+        number, folder = start_version(spark, path)
+        _checked(docs, id_col).write.options(**(options or {})).parquet(folder)
+        finish_version(spark, path, number, folder)
+        return folder
     _checked(docs, id_col).write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
     return path
 
 
-def _newest(spark: SparkSession, path: str) -> int | None:
-    """The number of the newest finished version; None if there is no snapshot."""
+def _newest(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """Number and folder name of the newest finished version; None if there is none."""
     try:
-        finished = spark.read.schema("id bigint").parquet(f"{path}/finished")
+        finished = spark.read.schema(_FINISHED).parquet(f"{path}/finished")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return finished.agg(F.max("id")).first()[0]
+    folder = F.coalesce("folder", F.concat(F.lit("version-"), "id")).alias("folder")  # as named by earlier releases
+    newest = finished.agg(F.max(F.struct("id", folder)).alias("newest")).first()["newest"]
+    return None if newest is None else (newest["id"], newest["folder"])
 
 
 def read_snapshot(spark: SparkSession, root: str, index_name: str) -> DataFrame:
-    path = snapshot_path(root, index_name)
-    newest = _newest(spark, path)
-    if newest is None:
-        raise FileNotFoundError(f"no finished snapshot in {path}")
-    return spark.read.parquet(f"{path}/version-{newest}")
+    return spark.read.parquet(current_version(spark, snapshot_path(root, index_name)))
 
 
 def snapshot_or_none(spark: SparkSession, root: str, index_name: str) -> DataFrame | None:

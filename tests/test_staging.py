@@ -2,6 +2,7 @@ import pytest
 
 from kinderlens.plans import quality
 from kinderlens.schemas import SERVICE_SCHEMAS
+from kinderlens.sinks.snapshots import current_version
 from kinderlens.sources.tables import SchemaMismatch
 from tests.conftest import data_dir
 
@@ -21,7 +22,7 @@ def test_rejects_null_and_repeated_ids(spark, scratch):
     out = {r.table_name: r for r in quality.load_service_tables(spark, f"{scratch}/in", f"{scratch}/stage").collect()}
     assert (out["teachers"].row_count, out["teachers"].rejected_count, out["teachers"].staged_count) == (5, 3, 2)
     assert (out["center_addresses"].row_count, out["center_addresses"].rejected_count) == (3, 1)
-    reasons = sorted(r.reason for r in spark.read.parquet(f"{scratch}/stage/quarantine").collect())
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{current_version(spark, f'{scratch}/stage')}/quarantine").collect())
     assert reasons == ["null center_id", "null id", "repeated id", "repeated id"]
     # a rerun replaces the previous staging
     copy_tables(spark, src, f"{scratch}/in")
