@@ -1,15 +1,15 @@
 """Corpora as files of token ids.
 
-Each file ranks its ids by frequency and writes them in as few bytes as their
-rank needs, one to four. How many bytes each takes stands apart, in two bits
-per id, four ids to a control byte. A reader looks up each control byte in a
+Ids are ranked by their frequency in the whole corpus and written in as few
+bytes as their rank needs, one to four. How many bytes each takes stands apart,
+in two bits per id, four ids to a control byte. A reader looks up each control byte in a
 table of four lengths and gathers all ids at once.
 
 A file holds whole documents and can be read by itself: a header of five
 little-endian 64-bit integers (format mark, documents, ids, bytes of ids, ranks),
 the documents' numbers (64 bits each), a byte for each that is 0 for a null
-number, their id counts (64 bits), the ids by rank (32 bits), the control bytes,
-and the id bytes. Files sort by name in the order of the documents.
+number, their id counts (64 bits), the ids by rank up to the last rank that the
+file uses (32 bits), the control bytes, and the id bytes. Files sort by name in the order of the documents.
 
 Files are written through ``pyarrow.fs``, so the folder may be a local or
 mounted path or the address of an object store. A file is written under a
@@ -136,12 +136,12 @@ def token_ids(column: pa.Array, tokenizer_file: str, end_id: int) -> tuple[np.nd
     return gather(flat, (np.cumsum(sizes) - sizes)[order], taken), np.diff(through, prepend=0)
 
 
-def encode_file(numbers: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> bytes:
-    counts = np.bincount(ids, minlength=1)
-    by_rank = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-    rank = np.zeros(len(counts), dtype=np.uint32)
+def encode_file(numbers: pa.Array, sizes: np.ndarray, ids: np.ndarray, by_rank: np.ndarray) -> bytes:
+    rank = np.zeros(by_rank.max(initial=0) + 1, dtype=np.uint32)
     rank[by_rank] = np.arange(len(by_rank))
-    control, data = pack(rank[ids])
+    ranks = rank[ids]
+    by_rank = by_rank[: int(ranks.max(initial=0)) + 1]
+    control, data = pack(ranks)
     return b"".join([
         np.array([MARK, len(sizes), len(ids), len(data), len(by_rank)], dtype="<i8").tobytes(),
         pc.fill_null(numbers, 0).to_numpy().astype("<i8").tobytes(),
@@ -149,8 +149,8 @@ def encode_file(numbers: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> bytes:
         sizes.astype("<i8").tobytes(), by_rank.astype("<u4").tobytes(), control.tobytes(), data.tobytes()])
 
 
-def decode_file(content: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Document numbers, id counts and ids of one file."""
+def _sections(content: bytes) -> tuple[int, list[np.ndarray]]:
+    """The number of ids in a file and what follows its header."""
     mark, documents, count, size, ranks = (int(x) for x in np.frombuffer(content, "<i8", 5))
     if mark != MARK:
         raise ValueError("not a token file")
@@ -158,11 +158,35 @@ def decode_file(content: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     for kind, length in (("<i8", documents), ("u1", documents), ("<i8", documents), ("<u4", ranks), ("u1", -(-count // 4)), ("u1", size)):
         found.append(np.frombuffer(content, kind, length, at))
         at += found[-1].nbytes
-    numbers, valid, sizes, by_rank, control, data = found
+    return count, found
+
+
+def file_ranks(content: bytes) -> np.ndarray:
+    """The ids that a file lists by rank."""
+    return _sections(content)[1][3]
+
+
+def decode_file(content: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Document numbers, id counts and ids of one file."""
+    count, (numbers, valid, sizes, by_rank, control, data) = _sections(content)
     return pa.array(numbers, mask=valid == 0), sizes, by_rank[unpack(control, data, count)]
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    for batch in texts.chunks(batches, size=_CHUNK):
+        ids, sizes = token_ids(batch.column("text"), tokenizer_file, end_id)
+        bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(bounds, ids.astype(np.int32))], names=["doc_id", "ids"])
+
+
+def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
+    """All ids in ``encoded``, the most frequent first; no more than the tokenizer's vocabulary has."""
+    counts = encoded.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    ids, n = counts.column("id").to_numpy(), counts.column("n").to_numpy()
+    return ids[np.lexsort((ids, -n))]
+
+
+def _write(batches: Iterator[pa.RecordBatch], folder: str, by_rank: np.ndarray) -> Iterator[pa.RecordBatch]:
     store, root = pa.fs.FileSystem.from_uri(folder)
     part, file, held = TaskContext.get().partitionId(), 0, []
 
@@ -171,13 +195,13 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str,
         name = f"ids-{part:06d}-{file:06d}.bin"
         unfinished = f"{root}/.{name}-{uuid.uuid4().hex}"
         with store.open_output_stream(unfinished) as out:
-            out.write(encode_file(numbers, sizes, ids))
+            out.write(encode_file(numbers, sizes, ids, by_rank))
         store.move(unfinished, f"{root}/{name}")
         return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([len(ids)])], names=["file", "n_ids"])
 
-    for batch in texts.chunks(batches, size=_CHUNK):
-        ids, sizes = token_ids(batch.column("text"), tokenizer_file, end_id)
-        held.append((batch.column("doc_id"), sizes, ids))
+    for batch in batches:
+        ids = batch.column("ids")
+        held.append((batch.column("doc_id"), np.diff(ids.offsets.to_numpy()), ids.flatten().to_numpy()))
         if sum(len(h[2]) for h in held) >= FILE_IDS:
             yield flush()
             file, held = file + 1, []
@@ -193,11 +217,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ``tokenizer_file`` must be readable on every executor; no special tokens are added.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    encoded = stored(docs.mapInArrow(partial(_encode, tokenizer_file=tokenizer_file, end_id=end_id), "doc_id long, ids array<int>"), "token-ids")
     store, root = pa.fs.FileSystem.from_uri(folder)
     store.create_dir(root)
-    written = docs.repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(
-        F.col("doc_id").asc_nulls_first(), "text").mapInArrow(
-        partial(_write, folder=folder, tokenizer_file=tokenizer_file, end_id=end_id), "file string, n_ids long")
+    written = encoded.repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(
+        F.col("doc_id").asc_nulls_first(), "ids").mapInArrow(
+        partial(_write, folder=folder, by_rank=ids_by_frequency(encoded)), "file string, n_ids long")
     written = stored(written, "token-file-list")
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     return written.select("file", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("start"), "n_ids")
