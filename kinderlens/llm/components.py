@@ -3,8 +3,8 @@
 Every round links each vertex's larger neighbours to its smallest one (large
 star), then its smaller neighbours to the smallest of them (small star), until
 each component is one star around its smallest vertex. Minima are aggregated
-before they are joined back, so a vertex with very many links is summed up in
-every task first and its rows can be split over tasks in the join.
+and stored before they are joined back: a vertex with very many links is summed
+up in every task first, and the join is free to split its rows over tasks.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
         F.struct(F.col("src").alias("u"), F.col("dst").alias("v")),
         F.struct(F.col("dst").alias("u"), F.col("src").alias("v")),
     )).alias("e")).select("e.u", "e.v")
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
     return both.where("v > u").join(least, "u").select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     down = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where("u > v")
-    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    least = stored(down.groupBy("u").agg(F.min("v").alias("m")), "least")
     moved = down.join(least, "u").where("v > m").select(F.col("v").alias("src"), F.col("m").alias("dst"))
     return moved.unionByName(least.select(F.col("u").alias("src"), F.col("m").alias("dst"))).distinct()
 
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.select("src", "dst").where("src <> dst"), "links")
     before = _mark(edges)
     while before[0]:
-        edges = stored(_small_star(_large_star(edges)), "links")
+        edges = stored(_small_star(stored(_large_star(edges), "links")), "links")
         after = _mark(edges)
         if after == before:
             break
