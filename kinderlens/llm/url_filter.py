@@ -83,13 +83,15 @@ def filter_urls(pages: DataFrame, rules: DataFrame, min_support: float = 0.002,
     split = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), url.alias("url"))
     fits = F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"]))
     best = F.when(F.size(fits) > 0, F.array_max(fits))
-    ruled = stored(split.join(fitting_rules(split.select("host"), rules), F.col("host") == F.col("named"), "left").select(
+    # rules per host and verdicts per token set are stored first, so that the joins can split a host with very many pages
+    of_hosts = stored(fitting_rules(split.select("host"), rules), "host-rules")
+    ruled = stored(split.join(of_hosts, F.col("host") == F.col("named"), "left").select(
         "page_id", "host", "path", url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens"), best.alias("best")), "urls")
     index = stored(mine_rules(ruled.where("best is not null").select("tokens", "best.verdict"), min_support, min_confidence), "mined")
     open_sets = ruled.where("best is null").select("tokens").distinct()
-    judged = open_sets.select("tokens", F.explode("tokens").alias("key")).join(index, "key").where(
+    judged = stored(open_sets.select("tokens", F.explode("tokens").alias("key")).join(index, "key").where(
         F.size(F.array_except("needs", "tokens")) == 0).groupBy(F.col("tokens").alias("of")).agg(
-        F.max(F.struct("confidence", "support", "verdict")).alias("mined"))
+        F.max(F.struct("confidence", "support", "verdict")).alias("mined")), "judged")
     return ruled.join(judged, F.col("best").isNull() & (F.col("tokens") == F.col("of")), "left").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", "mined.verdict", F.lit(ALLOW)).alias("verdict"),
