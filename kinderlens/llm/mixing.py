@@ -97,7 +97,10 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] | DataFrame, max_epo
 
 def mix(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
     """``docs`` with ``copies``, how often the mix takes each document, and its source's ``source_size``
-    and ``target``; ``seed`` is the plan's."""
-    plan = plan.select(F.col("source").alias("named"), "source_size", "target", "whole", "cut")
-    return docs.join(plan, docs["source"].eqNullSafe(plan["named"]), "left").withColumn(
-        "copies", (F.col("whole") + (draw(seed) < F.col("cut")).cast("int")).cast("long")).drop("named", "whole", "cut")
+    and ``target``; ``seed`` is the plan's. Columns of ``docs`` that have one of these three names are replaced."""
+    plan = plan.select(F.col("source").alias("named"), F.struct("source_size", "target", "whole", "cut").alias("plan"))
+    packed = docs.select(F.struct("*").alias("row"), F.col("source").alias("of"), draw(seed).alias("draw"))
+    copies = (F.col("plan.whole") + (F.col("draw") < F.col("plan.cut")).cast("int")).cast("long")
+    added = {"source_size": F.col("plan.source_size"), "target": F.col("plan.target"), "copies": copies}
+    return packed.join(plan, F.col("of").eqNullSafe(F.col("named")), "left").select(
+        *[F.col("row").getField(c).alias(c) for c in docs.columns if c not in added], *[v.alias(k) for k, v in added.items()])
