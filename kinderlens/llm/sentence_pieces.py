@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from kinderlens.llm import texts
-from kinderlens.llm.storage import stored
 from kinderlens.llm.token_files import gather
 
 CHUNK_BYTES = 1_500_000
@@ -211,11 +210,14 @@ def decode_ids(ids: np.ndarray, sizes: np.ndarray, model: Pieces) -> pa.Array:
     return pa.array([raw[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(through[:-1], through[1:])], pa.string())
 
 
-def _encode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], model_file: str, decode: bool = False) -> Iterator[pa.RecordBatch]:
     for batch in texts.chunks(batches, size=CHUNK_BYTES):
         ids, sizes = encode_texts(batch.column("text"), load_pieces(model_file))
         lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids)
-        yield pa.RecordBatch.from_arrays([batch.column("row"), lists], names=["row", "piece_ids"])
+        columns = [batch.column("row"), lists]
+        if decode:
+            columns.append(pc.equal(decode_ids(ids, sizes, load_pieces(model_file)), pc.fill_null(batch.column("text"), "")))
+        yield pa.RecordBatch.from_arrays(columns, names=["row", "piece_ids", "restored"][: len(columns)])
         pa.default_memory_pool().release_unused()
 
 
@@ -250,14 +252,13 @@ def decode_pieces(encoded: DataFrame, model_file: str, carry: list[str]) -> Data
 
 
 def encode_and_restore(docs: DataFrame, model_file: str, carry: list[str]) -> DataFrame:
-    """The columns ``carry``, the ``piece_ids`` and ``n_pieces`` of every text, and whether the ids decode
-    to it (``restored``, by SHA-256; a null text counts as empty).
+    """The columns ``carry``, the ``piece_ids`` and ``n_pieces`` of every text, and whether the ids alone
+    decode to it (``restored``; a null text counts as empty).
 
-    The ids are written before they are decoded, so that a task runs one Python worker at a time and the
-    texts themselves are not carried along.
+    Ids are decoded beside their texts, some at a time, so that a task runs one Python worker and neither
+    texts nor ids are written or sent twice.
     """
-    checksum = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256).alias("checksum")
-    encoded = stored(encode_pieces(docs, model_file, [F.struct(*carry).alias("given"), checksum]), "piece-ids")
-    decoded = decode_pieces(encoded, model_file, ["row", "piece_ids"])
-    return decoded.select("row.row.given.*", "row.piece_ids", F.size("row.piece_ids").alias("n_pieces"),
-                          (F.col("row.row.checksum") == F.sha2("text", 256)).alias("restored"))
+    given = docs.select(F.struct(*carry).alias("row"), F.col("text").cast("string").alias("text"))
+    schema = given.select("row", F.array(F.lit(0)).alias("piece_ids"), F.lit(True).alias("restored")).schema
+    return given.mapInArrow(partial(_encode, model_file=model_file, decode=True), schema).select(
+        "row.*", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
