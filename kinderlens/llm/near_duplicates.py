@@ -8,10 +8,14 @@
    anyone is dropped, and the rest are posted only under their rarest values:
    two classes with that many matches always meet within these prefixes. The
    common values, such as those of widely repeated passages, are skipped.
-3. The texts of a posting list are compared by their full shingle sets. Long
-   lists are cut into blocks compared block by block, and each comparison
-   returns a spanning set of links, never all pairs.
-4. Links are joined into connected components.
+3. Within a posting list, the equal coordinates of every two signatures are counted.
+   Texts are fetched only for classes that reach ``min_matches`` with another one,
+   and their full shingle sets decide.
+4. Long lists are cut into blocks. Each block is first compared with itself and with
+   the list's most typical member, which joins most copies of one text at a cost in
+   proportion to their number. Only members still apart from that one are then
+   compared with all other blocks, so no link is lost.
+5. Links are joined into connected components.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinderlens.llm import texts
@@ -108,6 +112,26 @@ def _similar(values: np.ndarray, bounds: np.ndarray, percent: int) -> np.ndarray
     return (100 * common.astype(np.float64) >= percent * both) & (common > 0)
 
 
+def _match(batches: Iterator[pa.RecordBatch], matches: int) -> Iterator[pa.RecordBatch]:
+    """Rows hold the signatures of one comparison each; returns the groups of members that are connected
+    by pairs with enough equal coordinates, leaving out pairs that are known to belong together."""
+    for batch in batches:
+        groups = []
+        for row in range(batch.num_rows):
+            members = batch.column("members").slice(row, 1).flatten()
+            ids = members.field("rep").to_numpy(zero_copy_only=False)
+            known = members.field("component").to_numpy(zero_copy_only=False)
+            signatures = members.field("signature").flatten().to_numpy(zero_copy_only=False).reshape(len(ids), COORDINATES)
+            equal = np.zeros((len(ids), len(ids)), dtype=np.uint8)
+            for values in signatures.T:
+                equal += values[:, None] == values[None, :]
+            first = spanning_links((equal >= matches) & (known[:, None] != known[None, :]))
+            order = np.argsort(first, kind="stable")
+            cuts = np.flatnonzero(np.diff(first[order])) + 1
+            groups += [np.unique(ids[part]) for part in np.split(order, cuts) if len(part) > 1]
+        yield pa.RecordBatch.from_arrays([pa.array(groups, pa.list_(pa.int64()))], names=["reps"])
+
+
 def _link(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Rows hold the texts of one block comparison each; returns the links found."""
     for batch in batches:
@@ -122,21 +146,65 @@ def _link(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterat
 
 
 def candidate_lists(classes: DataFrame, matches: int) -> DataFrame:
-    """(``rep``, ``key``, ``bytes``) of classes posted under their rarest shared coordinate values,
-    lists with the same members once only."""
+    """(``rep``, ``n_bytes``, ``key``, ``members``, ``bytes``, ``typical``) of classes posted under their rarest
+    shared coordinate values, lists with the same members once only. ``typical`` is the member whose
+    values are the most common ones."""
     posts = classes.select("rep", "n_bytes", F.posexplode("signature").alias("at", "value")).select(
         "rep", "n_bytes", (F.col("at").cast("long") * (1 << 32) + F.col("value")).alias("key"))
     shared = posts.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     per_class = posts.join(shared, "key").groupBy("rep", "n_bytes").agg(
+        F.sum("holders").alias("common"),
         F.sort_array(F.collect_list(F.struct("holders", "key"))).alias("values")).where(F.size("values") >= matches)
     # the values that nobody shares are the rarest ones and use up their part of the prefix
-    posted = stored(per_class.select("rep", "n_bytes", F.explode(F.expr(
-        f"slice(values, 1, size(values) - {matches - 1})")).alias("v")).select("rep", "n_bytes", "v.key"), "posts")
+    posted = stored(per_class.select("rep", "n_bytes", "common", F.explode(F.expr(
+        f"slice(values, 1, size(values) - {matches - 1})")).alias("v")).select("rep", "n_bytes", "common", "v.key"), "posts")
     lists = posted.groupBy("key").agg(
-        F.count(F.lit(1)).alias("members"), F.sum("n_bytes").alias("bytes"), F.bit_xor(F.xxhash64("rep")).alias("x"),
+        F.count(F.lit(1)).alias("members"), F.sum("n_bytes").alias("bytes"), F.max(F.struct("common", "rep")).alias("t"),
+        F.bit_xor(F.xxhash64("rep")).alias("x"),
         F.sum(F.pmod(F.xxhash64("rep", F.lit(1)), F.lit(1 << 32))).alias("s")).where("members > 1")
-    lists = lists.groupBy("members", "x", "s").agg(F.min(F.struct("key", "bytes")).alias("l")).select("members", "l.*")
-    return posted.drop("n_bytes").join(lists, "key")
+    lists = lists.groupBy("members", "x", "s").agg(
+        F.min(F.struct("key", "bytes", F.col("t.rep").alias("typical"))).alias("l")).select("members", "l.*")
+    return posted.drop("common").join(stored(lists, "lists"), "key")
+
+
+def _blocks(size: str, count: str) -> Column:
+    return F.greatest(F.ceil(F.col(size) / BLOCK_BYTES), F.ceil(F.col(count) / BLOCK_TEXTS)).cast("int")
+
+
+def _spread(salt: int, blocks: str) -> Column:
+    return F.pmod(F.xxhash64("rep", F.lit(salt)), F.col(blocks)).cast("int")
+
+
+def matching_groups(compared: DataFrame, classes: DataFrame, matches: int) -> DataFrame:
+    """(``group``, ``rep``) of classes that reach ``matches`` equal coordinates with another one among the
+    ``compared`` (``key``, ``a``, ``b``, ``rep``, ``component``) rows of the same key, a and b."""
+    members = compared.join(classes.select("rep", "signature"), "rep").groupBy("key", "a", "b").agg(
+        F.collect_list(F.struct("rep", "component", "signature")).alias("members")).select("members")
+    groups = members.mapInArrow(partial(_match, matches=matches), "reps array<long>")
+    # pairs that meet in several lists are fetched once
+    return stored(groups.select(F.xxhash64("reps").alias("group"), F.explode("reps").alias("rep")).distinct(), "matches")
+
+
+def first_comparisons(members: DataFrame) -> DataFrame:
+    """Every block of a list with itself and the list's typical member."""
+    own = members.select("key", _spread(7, "blocks").alias("a"), "rep")
+    typical = members.where("blocks > 1 and rep = typical").select("key", F.explode(F.expr("sequence(0, blocks - 1)")).alias("a"), "rep")
+    return own.unionByName(typical).distinct().select("key", "a", F.lit(0).alias("b"), "rep", F.col("rep").alias("component"))
+
+
+def remaining_comparisons(members: DataFrame, found: DataFrame) -> DataFrame:
+    """For lists of several blocks: members that are not yet connected with the typical one, in blocks of
+    their own, with each other and with all blocks of the rest."""
+    placed = stored(members.where("blocks > 1").join(found, F.col("rep") == found["vertex"], "left").select(
+        "key", "rep", "typical", "n_bytes", "blocks", F.coalesce("component", "rep").alias("component")), "placed")
+    centre = placed.where("rep = typical").select("key", F.col("component").alias("centre")).distinct()
+    apart = stored(placed.join(centre, "key").withColumn("apart", F.col("component") != F.col("centre")), "apart")
+    sizes = apart.where("apart").groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("size"))
+    sizes = stored(sizes.select("key", _blocks("size", "n").alias("own_blocks")), "sizes")
+    block = F.when(F.col("apart"), _spread(8, "own_blocks")).otherwise(F.col("own_blocks") + _spread(7, "blocks"))
+    others = F.expr("filter(sequence(0, own_blocks - 1 + if(apart, blocks, 0)), other -> other <> block)")
+    return apart.join(sizes, "key").withColumn("block", block).withColumn("other", F.explode(others)).select(
+        "key", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "rep", "component")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = texts.SHINGLE_WORDS) -> DataFrame:
@@ -158,16 +226,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = tex
     classes = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(a_set).agg(
         F.min(F.struct("doc_id", "n_bytes", "signature")).alias("m")).select(
         *a_set, F.col("m.doc_id").alias("rep"), "m.n_bytes", "m.signature"), "classes")
-    blocks = F.greatest(F.ceil(F.col("bytes") / BLOCK_BYTES), F.ceil(F.col("members") / BLOCK_TEXTS)).cast("int")
-    members = candidate_lists(classes, min_matches(percent)).withColumn("blocks", blocks).withColumn(
-        "block", F.pmod(F.xxhash64("rep", F.lit(7)), F.col("blocks")).cast("int"))
-    others = F.expr("filter(sequence(0, blocks - 1), other -> blocks = 1 or other <> block)")
-    members = members.withColumn("other", F.explode(others)).select(
-        "rep", "key", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
-    compared = members.join(docs, members["rep"] == docs["doc_id"]).groupBy("key", "a", "b").agg(
-        F.collect_list(F.struct("doc_id", "text")).alias("members")).select("members")
-    links = compared.mapInArrow(partial(_link, words=shingle_words, percent=percent), "src long, dst long")
+    matches = min_matches(percent)
+    members = stored(candidate_lists(classes, matches).withColumn("blocks", _blocks("bytes", "members")), "members")
+
+    def confirmed(compared: DataFrame) -> DataFrame:
+        groups = matching_groups(compared, classes, matches)
+        fetched = groups.join(docs, groups["rep"] == docs["doc_id"]).groupBy("group").agg(
+            F.collect_list(F.struct("doc_id", "text")).alias("members")).select("members")
+        return stored(fetched.mapInArrow(partial(_link, words=shingle_words, percent=percent), "src long, dst long"), "confirmed")
+
+    links = confirmed(first_comparisons(members))
     found = connected_components(links)
+    if not members.where("blocks > 1").isEmpty():
+        links = confirmed(remaining_comparisons(members, found))
+        found = connected_components(links.unionByName(found.select(F.col("vertex").alias("src"), F.col("component").alias("dst"))))
     named = classes.select(*a_set, "rep").join(found, F.col("rep") == found["vertex"], "left").select(
         *a_set, F.coalesce("component", "rep").alias("group"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
