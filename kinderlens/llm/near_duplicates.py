@@ -229,16 +229,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = tex
     matches = min_matches(percent)
     members = stored(candidate_lists(classes, matches).withColumn("blocks", _blocks("bytes", "members")), "members")
 
-    def confirmed(compared: DataFrame) -> DataFrame:
-        groups = matching_groups(compared, classes, matches)
+    def confirmed(groups: DataFrame) -> DataFrame:
         fetched = groups.join(docs, groups["rep"] == docs["doc_id"]).groupBy("group").agg(
             F.collect_list(F.struct("doc_id", "text")).alias("members")).select("members")
         return stored(fetched.mapInArrow(partial(_link, words=shingle_words, percent=percent), "src long, dst long"), "confirmed")
 
-    links = confirmed(first_comparisons(members))
+    # the matches grow with the documents, so they are not for broadcasting
+    links = confirmed(matching_groups(first_comparisons(members), classes, matches).hint("merge"))
     found = connected_components(links)
     if not members.where("blocks > 1").isEmpty():
-        links = confirmed(remaining_comparisons(members, found))
+        links = confirmed(matching_groups(remaining_comparisons(members, found), classes, matches))
         found = connected_components(links.unionByName(found.select(F.col("vertex").alias("src"), F.col("component").alias("dst"))))
     named = classes.select(*a_set, "rep").join(found, F.col("rep") == found["vertex"], "left").select(
         *a_set, F.coalesce("component", "rep").alias("group"))
