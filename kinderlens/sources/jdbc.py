@@ -3,7 +3,7 @@
 A table is split into ``num_partitions`` range reads on its numeric ``id``, so
 the read runs in parallel on the executors instead of one cursor. Parallel
 reads do not share one transaction: for a consistent month-end report, read a
-staged export (see ``kinderlens.plans.staging``) instead.
+staged export (see ``load_service_tables`` in ``kinderlens.plans.quality``) instead.
 """
 
 from __future__ import annotations
