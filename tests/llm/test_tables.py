@@ -34,6 +34,18 @@ def test_snapshots_of_longer_conversations_are_dropped(spark):
     assert format_chats(chats.limit(0)).count() == 0
 
 
+def test_kept_conversations_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    # made-up chat turns of two words, so that many conversations are prefixes or copies of others
+    said = {c: tuple(rng.choice(["yes", "no"], rng.integers(1, 8)).tolist()) for c in range(150)}
+    chats = spark.createDataFrame([(c, t, "user", word) for c, words in said.items() for t, word in enumerate(words)],
+                                  "conv_id long, turn long, role string, text string")
+    maximal = {w for w in said.values() if not any(len(o) > len(w) and o[: len(w)] == w for o in said.values())}
+    want = {(min(c for c, o in said.items() if o == w), sum(o == w for o in said.values()), " ".join(w) + " ") for w in maximal}
+    got = format_chats(chats.repartition(5), ("", "", " ")).collect()
+    assert {(r.conv_id, r.copies, r.text.replace("user", "")) for r in got} == want and len(got) == len(want)
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centers = rng.normal(size=(12, 16))
