@@ -10,8 +10,10 @@ window's groups depend on its token ids alone, so they are worked out once for a
 windows of a batch with the same ids, and looked up for each.
 
 How telling a link is shows in the number of documents that hold it. Tasks process
-texts in large pieces and keep one list of distinct id pairs per piece. Only these
-lists travel to be summed up and joined with the sums.
+texts in pieces and keep one list of distinct id pairs per piece. These lists are
+summed up and joined with the sums, then each piece's texts meet its list again. A
+piece is kept as one row per text, so that memory does not grow with the number of
+pieces that a task or a file holds.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,14 +40,12 @@ from kinderlens.llm import texts
 from kinderlens.llm.storage import stored
 from kinderlens.llm.token_files import gather
 
-PIECE_BYTES = 32_000_000
+PIECE_BYTES = 8_000_000
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLANK_RUN = re.compile(r"\s{10000}")  # too long for the quicker library
 _PER_TEXT = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
-_COLUMNS = {"doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(),
-            "groups_sha256": pa.string(), "n_pairs": pa.int32(), "pair_at": pa.int32(), "pair_n": pa.int32(),
-            "pairs": pa.int64(), "pair_docs": pa.int32()}
-_PIECE = ", ".join(f"{name} array<{ {pa.int64(): 'long', pa.int32(): 'int'}.get(kind, 'string')}>" for name, kind in _COLUMNS.items())
+_PIECE = ("piece long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string,"
+          " pair_at array<int>, pair_n array<int>, listed int, pairs array<long>, pair_docs array<int>")
 
 
 @dataclass
@@ -145,17 +147,28 @@ class _Piece:
     """Collects aligned texts that share one list of id pairs."""
 
     def __init__(self) -> None:
-        self.parts: dict[str, list[np.ndarray]] = {name: [] for name in _COLUMNS}
+        self.doc_ids: list[pa.Array] = []
+        self.parts: dict[str, list[np.ndarray]] = {}
         self.bytes = 0
-        self.codes: list[np.ndarray] = []
 
-    def batch(self) -> pa.RecordBatch:
-        columns = {name: np.concatenate(parts) if parts else np.zeros(0) for name, parts in self.parts.items()}
-        columns["pairs"], at, count = np.unique(np.concatenate(self.codes), return_inverse=True, return_counts=True)
-        columns["pair_at"], columns["pair_docs"] = at, count  # a text lists each of its pairs once
+    def add(self, batch: pa.RecordBatch, aligned: dict[str, np.ndarray]) -> None:
+        self.doc_ids.append(batch.column("doc_id"))
+        for name, values in aligned.items():
+            self.parts.setdefault(name, []).append(values)
+        self.bytes += batch.column("text").nbytes
+
+    def batch(self, number: int) -> pa.RecordBatch:
+        """One row per text with its pairs, as places in the piece's list. The list itself is dealt to the
+        rows in equal parts, each beginning at ``listed``."""
+        columns = {name: np.concatenate(parts) for name, parts in self.parts.items()}
+        pairs, at, count = np.unique(columns["codes"], return_inverse=True, return_counts=True)  # a text lists each of its pairs once
+        own = np.append(0, np.cumsum(columns["n_pairs"]))
+        dealt = np.arange(len(own)) * len(pairs) // (len(own) - 1)
+        lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind)) for bounds, values, kind in (
+            (own, at, pa.int32()), (own, columns["pair_n"], pa.int32()), (dealt, pairs, pa.int64()), (dealt, count, pa.int32()))]
         return pa.RecordBatch.from_arrays([
-            pa.ListArray.from_arrays([0, len(columns[name])], pa.array(columns[name], kind, from_pandas=True)) for name, kind in _COLUMNS.items()],
-            names=list(_COLUMNS))
+            pa.array(np.full(len(own) - 1, number)), pa.concat_arrays(self.doc_ids), *[pa.array(columns[name]) for name in _PER_TEXT[1:]],
+            *lists[:2], pa.array(dealt[:-1], pa.int32()), *lists[2:]], names=["piece", *_PER_TEXT, "pair_at", "pair_n", "listed", "pairs", "pair_docs"])
 
 
 def _encoded(vocabulary: Vocabulary, given: list[str], whole: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -214,34 +227,26 @@ def _pieces(batches: Iterator[pa.RecordBatch], file_a: str, file_b: str) -> Iter
     if (file_a, file_b) not in _loaded:
         _loaded[file_a, file_b] = byte_level_vocabulary(file_a), piece_vocabulary(file_b)
     a, b = _loaded[file_a, file_b]
-    piece = _Piece()
+    number, piece = TaskContext.get().partitionId() << 32, _Piece()
     for batch in texts.chunks(batches):
-        aligned = _align(batch.column("text"), a, b)
-        piece.codes.append(aligned.pop("codes"))
-        piece.parts["doc_id"].append(batch.column("doc_id").to_numpy(zero_copy_only=False))
-        for name, values in aligned.items():
-            piece.parts[name].append(values)
-        piece.bytes += batch.column("text").nbytes
+        piece.add(batch, _align(batch.column("text"), a, b))
         if piece.bytes >= PIECE_BYTES:
-            yield piece.batch()
-            piece = _Piece()
-    if piece.codes:
-        yield piece.batch()
-
-
-def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows are pieces with the ``counts`` of their pairs; returns their texts."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            lists = {name: batch.column(name).slice(row, 1).flatten() for name in (*_PER_TEXT, "n_pairs", "pair_at", "pair_n")}
-            counts = batch.column("counts").slice(row, 1).flatten()
-            at = counts.field("at").to_numpy()
-            count, best = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.int64)
-            count[at], best[at] = counts.field("n").to_numpy(), counts.field("best").to_numpy(zero_copy_only=False)
-            pair, times = lists["pair_at"].to_numpy(), lists["pair_n"].to_numpy().astype(np.int64)
-            first = np.concatenate([[0], np.cumsum(lists["n_pairs"].to_numpy())])
-            sums = [texts.per_text(np.add, times * of[pair] if len(pair) else times, first) for of in (best, count)]
-            yield pa.RecordBatch.from_arrays([*[lists[name] for name in _PER_TEXT], *map(pa.array, sums)], names=[*_PER_TEXT, "n_best", "count_sum"])
+            yield piece.batch(number)
+            number, piece = number + 1, _Piece()
+    if piece.doc_ids:
+        yield piece.batch(number)
+
+
+def _weigh(piece: pa.Table, counts: pa.Table) -> pa.Table:
+    """The texts of a piece with the sums over their links, from the ``counts`` of the piece's pairs."""
+    at = counts.column("at").to_numpy()
+    count, best = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.int64)
+    count[at] = counts.column("n").to_numpy()
+    best[at] = counts.column("best").to_numpy()
+    pair, times = (pc.list_flatten(piece.column(name)).to_numpy().astype(np.int64) for name in ("pair_at", "pair_n"))
+    first = np.append(0, np.cumsum(pc.list_value_length(piece.column("pair_at")).to_numpy()))
+    sums = [pa.array(texts.per_text(np.add, times * of[pair], first)) for of in (best, count)]
+    return piece.select(_PER_TEXT).append_column("n_best", sums[0]).append_column("count_sum", sums[1])
 
 
 def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
@@ -257,13 +262,12 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
     and an empty hash. Every input row is returned once and counts as a document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    pieces = stored(docs.mapInArrow(partial(_pieces, file_a=byte_level_file, file_b=piece_file), _PIECE).withColumn(
-        "piece", F.monotonically_increasing_id()), "aligned-pieces")
-    lists = pieces.select("piece", F.posexplode(F.arrays_zip("pairs", "pair_docs")).alias("at", "p")).select(
-        "piece", "at", F.col("p.pairs").alias("pair"), F.col("p.pair_docs").alias("docs"))
+    pieces = stored(docs.mapInArrow(partial(_pieces, file_a=byte_level_file, file_b=piece_file), _PIECE), "aligned-pieces")
+    lists = pieces.select("piece", "listed", F.posexplode(F.arrays_zip("pairs", "pair_docs")).alias("at", "p")).select(
+        "piece", (F.col("listed") + F.col("at")).alias("at"), F.col("p.pairs").alias("pair"), F.col("p.pair_docs").alias("docs"))
     counts = stored(lists.groupBy("pair").agg(F.sum("docs").alias("n")), "pair-counts")
     most = counts.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("n").alias("most"))
     counts = stored(counts.join(most, F.shiftright("pair", 32) == F.col("a")).select("pair", "n", (F.col("n") == F.col("most")).alias("best")), "pair-weights")
-    weighed = lists.join(counts.hint("merge"), "pair").groupBy("piece").agg(F.collect_list(F.struct("at", "n", "best")).alias("counts"))
-    return pieces.drop("pairs", "pair_docs").join(weighed.hint("merge"), "piece", "left").mapInArrow(
+    weighed = lists.join(counts.hint("merge"), "pair").select(F.col("piece").alias("listing"), "at", "n", "best")
+    return pieces.select("piece", *_PER_TEXT, "pair_at", "pair_n").groupBy("piece").cogroup(weighed.groupBy("listing")).applyInArrow(
         _weigh, ", ".join(f"{name} {'string' if name == 'groups_sha256' else 'long'}" for name in _PER_TEXT) + ", n_best long, count_sum long")

@@ -4,11 +4,12 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import sentencepiece
 from tokenizers import Tokenizer
 
-from kinderlens.llm import queries
+from kinderlens.llm import queries, token_alignment
 from kinderlens.llm.token_alignment import align_tokens
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -79,6 +80,17 @@ def test_very_long_texts_and_no_rows(spark):
     assert align_tokens(docs.where("false"), *FILES).collect() == []
 
 
+def test_pieces_are_kept_as_one_row_per_text(spark):
+    texts = made_up_texts() * 4
+    ids = [None, *(2**62 + i for i in range(1, len(texts)))]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").coalesce(1)
+    rows = docs.mapInArrow(partial(token_alignment._pieces, file_a=FILES[0], file_b=FILES[1]), token_alignment._PIECE).collect()
+    assert [r.doc_id for r in rows] == ids
+    listed = [pair for r in rows for pair in r.pairs]
+    assert len(listed) == len(set(listed)) and max(len(r.pairs) for r in rows) <= len(listed) // len(rows) + 1
+    assert {r.doc_id for r in align_tokens(docs, *FILES).collect()} == set(ids)
+
+
 def test_query_reads_the_documents_table(spark, tmp_path):
     spark.createDataFrame([(7, "some words")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert [tuple(r)[1:] for r in queries.aligned_tokens(spark, str(tmp_path)).collect()] == list(expected(["some words"]))
