@@ -35,6 +35,7 @@ _NEEDED = {"email": r"contains(text, '@')", "ip": r"text rlike r'[0-9][.][0-9]+[
            "card": r"text rlike r'(?:[0-9][\x20-]?){15}[0-9]'", "phone": r"text rlike r'[+][0-9]'"}
 _NO_MATCHES = "cast(array() as array<struct<gap: string, hit: string>>)"
 TERM = r"\p{L}[\p{L}\p{M}'-]*+"
+_RUN_WORDS = 3  # short enough for copies in which every tenth word was changed
 _SKETCH = 32
 _COMPARED = 8
 _SLOTS = 1 << 20
@@ -110,7 +111,7 @@ def _may_match(column: str, values: DataFrame) -> DataFrame:
 
 def _distinct_documents(held: DataFrame, similarity: float = 0.5) -> DataFrame:
     """``held`` (``identifier``, ``of``, ``sketch``) without documents that are near copies of another one with
-    the same identifier. Sketches are the smallest hashes of runs of five words. Documents that share
+    the same identifier. Sketches are the smallest hashes of short runs of words. Documents that share
     one of the first are compared by all: a notice or footer that both carry doesn't make them copies."""
     posted = held.select("identifier", "of", "sketch", F.explode(F.slice("sketch", 1, _COMPARED)).alias("mark"))
     first = stored(posted.groupBy("identifier", "mark").agg(F.min(F.struct("of", "sketch")).alias("first")), "first-holders")
@@ -119,7 +120,7 @@ def _distinct_documents(held: DataFrame, similarity: float = 0.5) -> DataFrame:
     return held.select("identifier", "of").join(copies, ["identifier", "of"], "left_anti")
 
 
-def revealing_terms(found: DataFrame, max_disclosure: float = 0.8, max_chance: float = 0.01, max_terms: int = 8) -> DataFrame:
+def revealing_terms(found: DataFrame, max_disclosure: float = 0.8, max_chance: float = 0.01) -> DataFrame:
     """(``term``) of all terms that disclose more than ``max_disclosure`` of some identifier, from texts with
     the spans of ``find_identifiers``.
 
@@ -127,15 +128,13 @@ def revealing_terms(found: DataFrame, max_disclosure: float = 0.8, max_chance: f
     near copies that hold the same identifier count as one document, so they prove nothing. Every
     identifier found in two documents or more is considered. If terms were spread at random, ``max_chance``
     pairs at most in the whole corpus would occur together as often as those returned: the chance
-    of one pair is bounded by Chernoff's inequality and multiplied by the number of pairs.
-
-    A name comes in a few words. Where more than ``max_terms`` terms would reveal an identifier, its documents
-    share passages, and those terms are left alone.
+    of one pair is bounded by Chernoff's inequality and multiplied by the number of pairs. An identifier may
+    have any number of such terms: a name, an address and an employer take many words.
     """
     every = F.expr("concat({})".format(", ".join(f"{k}_spans" for k in PATTERNS)))
     outside = f"regexp_replace(text, {_quoted(PATTERNS['email'])}, ' ')"  # no other identifier has letters
     words = r"split(lower(text), '\\s+')"
-    runs = f"transform(sequence(0, greatest(size({words}) - 5, 0)), k -> xxhash64(slice(words, k + 1, 5)))"
+    runs = f"transform(sequence(0, greatest(size({words}) - {_RUN_WORDS}, 0)), k -> xxhash64(slice(words, k + 1, {_RUN_WORDS})))"
     holders = stored(found.where(F.size(every) > 0).select(
         F.xxhash64("text").alias("of"), F.array_distinct(F.transform(every, lambda s: F.lower(s["hit"]))).alias("identifiers"),
         F.expr(_terms(outside)).alias("terms"), F.expr(words).alias("words")).withColumn("sketch", F.expr(
@@ -164,9 +163,7 @@ def revealing_terms(found: DataFrame, max_disclosure: float = 0.8, max_chance: f
     # n_both of n_identifier documents hold the term, where n_term of n do in general
     chance = F.expr("""ln(n_pairs) - n_both * ln(n_both * double(n) / (n_identifier * double(n_term)))
         - if(n_both = n_identifier, 0, (n_identifier - n_both) * ln((1 - n_both / n_identifier) / (1 - least(n_term, n - 1) / n)))""")
-    telling = stored(counted.where((share > max_disclosure) & (chance < F.log(F.lit(max_chance)))).select("identifier", "term"), "telling")
-    named = telling.groupBy("identifier").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= max_terms).select("identifier")
-    return stored(telling.join(named, "identifier", "left_semi").select("term").distinct(), "revealing")
+    return stored(counted.where((share > max_disclosure) & (chance < F.log(F.lit(max_chance)))).select("term").distinct(), "revealing")
 
 
 def find_personal_data(docs: DataFrame, carry: list[str], max_disclosure: float = 0.8, max_chance: float = 0.01) -> DataFrame:

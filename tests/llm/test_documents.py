@@ -147,6 +147,17 @@ def test_a_shared_notice_hides_no_name_and_copies_prove_nothing(spark):
     assert not any(hits[i] for i in range(8, len(texts)))
 
 
+def test_every_term_that_reveals_an_identifier_is_found(spark):
+    # a made-up person with a long name and address
+    rng = random.Random(12)
+    noise = lambda n: " ".join("".join(rng.choices("abcdefghijkl", k=6)) for _ in range(n))
+    person = "Zorvina Quellmark Ostrovane Tumbrick Wexlow Pyrrindale Vuntzer Yarrowmun Sprixton Zuvemont Trosswyn Nuxoria".split()
+    texts = [" ".join(f"{term} {noise(8)}" for term in person) + f" z.q@mail.example.com {noise(20)}" for _ in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts + [noise(50) for _ in range(300)])), "doc_id long, text string")
+    found = personal_data.find_personal_data(docs, ["doc_id"]).collect()
+    assert {s.hit for r in found for s in r.term_spans} == set(person)
+
+
 def test_terms_far_from_a_rare_identifier_reveal_it(spark):
     # made-up people and addresses; "Quibblex" stands far from an address found in three documents
     rng = random.Random(8)
