@@ -173,15 +173,37 @@ def decode_file(content: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Ids as big-endian numbers, which sort like the ids, in two bytes each if the vocabulary allows."""
     for batch in texts.chunks(batches, size=_CHUNK):
         ids, sizes = token_ids(batch.column("text"), tokenizer_file, end_id)
-        bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(bounds, ids.astype(np.int32))], names=["doc_id", "ids"])
+        width = 2 if max(len(_loaded[tokenizer_file][1]) - 1, end_id) < 1 << 16 else 4
+        bounds = np.append(0, np.cumsum(sizes) * width).astype(np.int64)
+        packed = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype(f">u{width}"))])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int32()), packed.cast(pa.binary())], names=["doc_id", "n_ids", "ids"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> np.ndarray:
+    """All ids of a batch from ``_encode``; every document has one at least."""
+    column = batch.column("ids").cast(pa.large_binary())
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    width = int(bounds[-1] - bounds[0]) // int(batch.column("n_ids").to_numpy().sum())
+    return np.frombuffer(column.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view(f">u{width}").astype(np.uint32)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(0, dtype=np.int64)
+    for batch in batches:
+        if batch.num_rows:
+            found = np.bincount(_unpacked(batch), minlength=len(total))
+            found[: len(total)] += total
+            total = found
+    ids = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
 
 
 def ids_by_frequency(encoded: DataFrame) -> np.ndarray:
     """All ids in ``encoded``, the most frequent first; no more than the tokenizer's vocabulary has."""
-    counts = encoded.select(F.explode("ids").alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = encoded.select("n_ids", "ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids, n = counts.column("id").to_numpy(), counts.column("n").to_numpy()
     return ids[np.lexsort((ids, -n))]
 
@@ -200,8 +222,8 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, by_rank: np.ndarray)
         return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([len(ids)])], names=["file", "n_ids"])
 
     for batch in batches:
-        ids = batch.column("ids")
-        held.append((batch.column("doc_id"), np.diff(ids.offsets.to_numpy()), ids.flatten().to_numpy()))
+        if batch.num_rows:
+            held.append((batch.column("doc_id"), batch.column("n_ids").to_numpy(), _unpacked(batch)))
         if sum(len(h[2]) for h in held) >= FILE_IDS:
             yield flush()
             file, held = file + 1, []
@@ -217,7 +239,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ``tokenizer_file`` must be readable on every executor; no special tokens are added.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    encoded = stored(docs.mapInArrow(partial(_encode, tokenizer_file=tokenizer_file, end_id=end_id), "doc_id long, ids array<int>"), "token-ids")
+    encoded = stored(docs.mapInArrow(partial(_encode, tokenizer_file=tokenizer_file, end_id=end_id), "doc_id long, n_ids int, ids binary"), "token-ids")
     store, root = pa.fs.FileSystem.from_uri(folder)
     store.create_dir(root)
     written = encoded.repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(
