@@ -1,10 +1,12 @@
 """Plan shape: no Python in the plans, no cartesian products, filters and pruning reach the scan,
 and results do not depend on how the inputs are partitioned."""
 
+import datetime as dt
+
 import pytest
 
 from kinderlens import jobs
-from kinderlens.plans import affiliation, users
+from kinderlens.plans import activity, affiliation, users
 from kinderlens.sources.tables import ServiceTables, load_tables
 from tests.compare import normalized
 from tests.conftest import data_dir
@@ -108,3 +110,12 @@ def test_reports_over_the_ingested_log_prune_days(spark, scratch):
                   lambda t: users.active_user(t, t.activity_log, day),
                   lambda t: activity.active_center_daily(t, t.activity_log)):
         assert normalized(build(flat).collect()) == normalized(build(partitioned).collect())
+
+
+def test_visits_shuffle_the_log_once_and_count_repeated_rows_once(spark):
+    at = [dt.datetime(2026, 1, 1, 23, 50), dt.datetime(2026, 1, 2, 0, 20), dt.datetime(2026, 1, 2, 0, 51), None]
+    rows = [(dt.date(2026, 1, 1), t, None, user, "album", action, None) for t in at for user in (1, None) for action in ("create", "create", "view", None)]
+    log = spark.createDataFrame(rows, "log_date date, event_time timestamp_ntz, center long, user_id long, menu string, action string, platform string")
+    visits = activity.usage_sessions(log)
+    assert plan_text(visits).count("Exchange hashpartitioning") == 2  # of actions by user and day, of visits by user
+    assert sorted(tuple(r) for r in visits.collect()) == [(1, at[0], at[1], 9), (1, at[2], at[2], 3)]
