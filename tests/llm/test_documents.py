@@ -156,6 +156,9 @@ def test_every_term_that_reveals_an_identifier_is_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts + [noise(50) for _ in range(300)])), "doc_id long, text string")
     found = personal_data.find_personal_data(docs, ["doc_id"]).collect()
     assert {s.hit for r in found for s in r.term_spans} == set(person)
+    masked = [r.text for r in corpus_pipeline.mask_personal(spark, docs, "").orderBy("doc_id").collect()]
+    assert all(text.count("[term]") == len(person) and "[email]" in text for text in masked[:6])
+    assert masked[6:] == [r.text for r in docs.where("doc_id > 5").orderBy("doc_id").collect()]
 
 
 def test_terms_far_from_a_rare_identifier_reveal_it(spark):
