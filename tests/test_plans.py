@@ -117,5 +117,5 @@ def test_visits_shuffle_the_log_once_and_count_repeated_rows_once(spark):
     rows = [(dt.date(2026, 1, 1), t, None, user, "album", action, None) for t in at for user in (1, None) for action in ("create", "create", "view", None)]
     log = spark.createDataFrame(rows, "log_date date, event_time timestamp_ntz, center long, user_id long, menu string, action string, platform string")
     visits = activity.usage_sessions(log)
-    assert plan_text(visits).count("Exchange hashpartitioning") == 2  # of actions by user and day, of visits by user
+    assert plan_text(visits).count("Exchange ") == 2  # of actions by user and day, of visits by user
     assert sorted(tuple(r) for r in visits.collect()) == [(1, at[0], at[1], 9), (1, at[2], at[2], 3)]
