@@ -16,19 +16,15 @@ from kinderlens.llm.storage import stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.explode(F.array(
-        F.struct(F.col("src").alias("u"), F.col("dst").alias("v")),
-        F.struct(F.col("dst").alias("u"), F.col("src").alias("v")),
-    )).alias("e")).select("e.u", "e.v")
-    least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
-    return both.where("v > u").join(least, "u").select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct()
+    # the smallest neighbour of a vertex is found among the lower ends of its links, so no link is turned round
+    least = stored(edges.groupBy("src").agg(F.min("dst").alias("m")), "least")
+    return edges.join(least.withColumnRenamed("src", "dst"), "dst", "left").select("src", F.coalesce("m", "dst").alias("dst")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    down = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where("u > v")
-    least = stored(down.groupBy("u").agg(F.min("v").alias("m")), "least")
-    moved = down.join(least, "u").where("v > m").select(F.col("v").alias("src"), F.col("m").alias("dst"))
-    return moved.unionByName(least.select(F.col("u").alias("src"), F.col("m").alias("dst"))).distinct()
+    least = stored(edges.groupBy("src").agg(F.min("dst").alias("m")), "least")
+    moved = edges.join(least, "src").where("dst > m").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    return moved.unionByName(least.select("src", F.col("m").alias("dst"))).distinct()
 
 
 def _mark(edges: DataFrame) -> tuple:
@@ -39,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(``src``, ``dst``) links of integer vertices -> (``vertex``, ``component``), the component being
     its smallest vertex. Vertices without a link to another one are not listed; links with a null end
     and links of a vertex to itself say nothing and are ignored."""
-    edges = stored(edges.select("src", "dst").where("src <> dst"), "links")
+    # comparisons may report a link many times; every round reads it once, from its larger end to its smaller one
+    edges = stored(edges.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), "links")
     before = _mark(edges)
     while before[0]:
         edges = stored(_small_star(stored(_large_star(edges), "links")), "links")
