@@ -21,7 +21,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -39,12 +39,12 @@ BLOCK_TEXTS = 1000
 _MISS = 1e-6
 
 
-def min_matches(percent: int, coordinates: int = COORDINATES) -> int:
-    """Most coordinates that a pair at the threshold reaches but for a chance of one in a million."""
+def min_matches(percent: int, coordinates: int = COORDINATES, miss: float = _MISS) -> int:
+    """Most coordinates that a pair at the threshold reaches but for a chance of ``miss``, one in a million."""
     p, missed = percent / 100, 0.0
     for k in range(coordinates + 1):
         missed += math.comb(coordinates, k) * p**k * (1 - p) ** (coordinates - k)
-        if missed > _MISS:
+        if missed > miss:
             return max(1, k)
     return coordinates
 
@@ -207,6 +207,30 @@ def remaining_comparisons(members: DataFrame, found: DataFrame) -> DataFrame:
         "key", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "rep", "component")
 
 
+def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return stored(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        partial(_sketch, words=shingle_words),
+        "doc_id long, text_hash long, n_shingles long, set_sum long, set_xor long, n_bytes long, signature array<int>"), "sketches")
+
+
+def linked_classes(classes: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int, shingle_words: int, matches: int) -> DataFrame:
+    """(``vertex``, ``component``) of the ``classes`` (``rep``, ``n_bytes``, ``signature``) that are linked with another
+    one. ``fetch`` turns (``group``, ``rep``) rows into (``group``, ``doc_id``, ``text``), where ``doc_id`` is the ``rep``."""
+    members = stored(candidate_lists(classes, matches).withColumn("blocks", _blocks("bytes", "members")), "members")
+
+    def confirmed(groups: DataFrame) -> DataFrame:
+        fetched = fetch(groups).groupBy("group").agg(F.collect_list(F.struct("doc_id", "text")).alias("members")).select("members")
+        return stored(fetched.mapInArrow(partial(_link, words=shingle_words, percent=percent), "src long, dst long"), "confirmed")
+
+    # the matches grow with the documents, so they are not for broadcasting
+    links = confirmed(matching_groups(first_comparisons(members), classes, matches).hint("merge"))
+    found = connected_components(links)
+    if not members.where("blocks > 1").isEmpty():
+        links = confirmed(matching_groups(remaining_comparisons(members, found), classes, matches))
+        found = connected_components(links.unionByName(found.select(F.col("vertex").alias("src"), F.col("component").alias("dst"))))
+    return found
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = texts.SHINGLE_WORDS) -> DataFrame:
     """Groups of near-duplicate documents: (``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``text_hash``).
 
@@ -219,29 +243,34 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = tex
     ``text`` are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = stored(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        partial(_sketch, words=shingle_words),
-        "doc_id long, text_hash long, n_shingles long, set_sum long, set_xor long, n_bytes long, signature array<int>"), "sketches")
+    sketches = _sketches(docs, shingle_words)
     a_set = ["n_shingles", "set_sum", "set_xor"]
     classes = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(a_set).agg(
         F.min(F.struct("doc_id", "n_bytes", "signature")).alias("m")).select(
         *a_set, F.col("m.doc_id").alias("rep"), "m.n_bytes", "m.signature"), "classes")
-    matches = min_matches(percent)
-    members = stored(candidate_lists(classes, matches).withColumn("blocks", _blocks("bytes", "members")), "members")
-
-    def confirmed(groups: DataFrame) -> DataFrame:
-        fetched = groups.join(docs, groups["rep"] == docs["doc_id"]).groupBy("group").agg(
-            F.collect_list(F.struct("doc_id", "text")).alias("members")).select("members")
-        return stored(fetched.mapInArrow(partial(_link, words=shingle_words, percent=percent), "src long, dst long"), "confirmed")
-
-    # the matches grow with the documents, so they are not for broadcasting
-    links = confirmed(matching_groups(first_comparisons(members), classes, matches).hint("merge"))
-    found = connected_components(links)
-    if not members.where("blocks > 1").isEmpty():
-        links = confirmed(matching_groups(remaining_comparisons(members, found), classes, matches))
-        found = connected_components(links.unionByName(found.select(F.col("vertex").alias("src"), F.col("component").alias("dst"))))
+    found = linked_classes(classes, lambda groups: groups.join(docs, groups["rep"] == docs["doc_id"]), percent, shingle_words, min_matches(percent))
     named = classes.select(*a_set, "rep").join(found, F.col("rep") == found["vertex"], "left").select(
         *a_set, F.coalesce("component", "rep").alias("group"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
     return sketches.select("doc_id", "text_hash", *a_set).join(named, a_set, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")
+
+
+def distinct_documents(docs: DataFrame, labels: DataFrame, percent: int, shingle_words: int = texts.SHINGLE_WORDS, miss: float = 0.001) -> DataFrame:
+    """(``label``, ``doc_id``) of ``labels``, with one document only of each group of near duplicates that have the same label.
+
+    ``docs`` holds every ``doc_id`` once, with its ``text``; ``labels`` every pair once. Documents are linked as by
+    ``near_duplicates``, but only over documents with that label. A pair at the threshold is missed with a chance of
+    ``miss`` at most; less would compare all documents that share a notice or footer.
+    """
+    # values of different labels never meet
+    own = F.transform("signature", lambda value: F.pmod(F.xxhash64(value, "label"), F.lit(1 << 31)).cast("int"))
+    classes = stored(labels.join(_sketches(docs.select("doc_id", "text"), shingle_words), "doc_id").select(
+        "label", "doc_id", F.xxhash64("label", "doc_id").alias("rep"), "n_bytes", own.alias("signature")), "labelled")
+
+    def fetch(groups: DataFrame) -> DataFrame:
+        return groups.join(classes.select("rep", "doc_id"), "rep").join(docs.select("doc_id", "text"), "doc_id").select(
+            "group", F.col("rep").alias("doc_id"), "text")
+
+    found = linked_classes(classes, fetch, percent, shingle_words, min_matches(percent, miss=miss))
+    return classes.join(found.where("vertex <> component"), F.col("rep") == F.col("vertex"), "left_anti").select("label", "doc_id")

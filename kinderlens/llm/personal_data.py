@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinderlens.llm.near_duplicates import distinct_documents
 from kinderlens.llm.storage import stored
 
 # A match may begin after a character that it could not contain, or right after the last match (\G).
@@ -36,8 +37,7 @@ _NEEDED = {"email": r"contains(text, '@')", "ip": r"text rlike r'[0-9][.][0-9]+[
 _NO_MATCHES = "cast(array() as array<struct<gap: string, hit: string>>)"
 TERM = r"\p{L}[\p{L}\p{M}'-]*+"
 _RUN_WORDS = 3  # short enough for copies in which every tenth word was changed
-_SKETCH = 32
-_COMPARED = 8
+_COPY_PERCENT = 50
 _SLOTS = 1 << 20
 
 _DIGITS = "regexp_replace({m}, '[^0-9]', '')"
@@ -109,23 +109,13 @@ def _may_match(column: str, values: DataFrame) -> DataFrame:
     return F.broadcast(values.select(_coarse(column).alias("slot")).distinct())
 
 
-def _distinct_documents(held: DataFrame, similarity: float = 0.5) -> DataFrame:
-    """``held`` (``identifier``, ``of``, ``sketch``) without documents that are near copies of another one with
-    the same identifier. Sketches are the smallest hashes of short runs of words. Documents that share
-    one of the first are compared by all: a notice or footer that both carry doesn't make them copies."""
-    posted = held.select("identifier", "of", "sketch", F.explode(F.slice("sketch", 1, _COMPARED)).alias("mark"))
-    first = stored(posted.groupBy("identifier", "mark").agg(F.min(F.struct("of", "sketch")).alias("first")), "first-holders")
-    alike = F.size(F.array_intersect("sketch", "first.sketch")) >= similarity * F.size(F.array_union("sketch", "first.sketch"))
-    copies = posted.join(first, ["identifier", "mark"]).where((F.col("first.of") != F.col("of")) & alike).select("identifier", "of").distinct()
-    return held.select("identifier", "of").join(copies, ["identifier", "of"], "left_anti")
-
-
 def revealing_terms(found: DataFrame, max_disclosure: float = 0.8, max_chance: float = 0.01) -> DataFrame:
     """(``term``) of all terms that disclose more than ``max_disclosure`` of some identifier, from texts with
     the spans of ``find_identifiers``.
 
     A term and an identifier occur together when one document holds both, however far apart. Copies and
-    near copies that hold the same identifier count as one document, so they prove nothing. Every
+    near copies that hold the same identifier count as one document, so they prove nothing; a notice or footer
+    that documents share doesn't make them copies. Every
     identifier found in two documents or more is considered. If terms were spread at random, ``max_chance``
     pairs at most in the whole corpus would occur together as often as those returned: the chance
     of one pair is bounded by Chernoff's inequality and multiplied by the number of pairs. An identifier may
@@ -133,22 +123,24 @@ def revealing_terms(found: DataFrame, max_disclosure: float = 0.8, max_chance: f
     """
     every = F.expr("concat({})".format(", ".join(f"{k}_spans" for k in PATTERNS)))
     outside = f"regexp_replace(text, {_quoted(PATTERNS['email'])}, ' ')"  # no other identifier has letters
-    words = r"split(lower(text), '\\s+')"
-    runs = f"transform(sequence(0, greatest(size({words}) - {_RUN_WORDS}, 0)), k -> xxhash64(slice(words, k + 1, {_RUN_WORDS})))"
     holders = stored(found.where(F.size(every) > 0).select(
         F.xxhash64("text").alias("of"), F.array_distinct(F.transform(every, lambda s: F.lower(s["hit"]))).alias("identifiers"),
-        F.expr(_terms(outside)).alias("terms"), F.expr(words).alias("words")).withColumn("sketch", F.expr(
-            f"slice(array_sort(array_distinct({runs.replace(words, 'words')})), 1, {_SKETCH})")).drop("words"), "holders")
+        F.expr(_terms(outside)).alias("terms"), "text"), "holders")
     # exact copies count once
-    texts = stored(holders.groupBy("of").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("identifiers", "terms", "sketch")).alias("t")).select(
+    texts = stored(holders.groupBy("of").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("identifiers", "terms", "text")).alias("t")).select(
         "of", "copies", "t.*"), "distinct-holders")
-    held = texts.select("of", "copies", "sketch", F.explode("identifiers").alias("identifier"))
-    recurring = held.groupBy("identifier").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("identifier")
-    held = stored(held.join(recurring, "identifier", "left_semi"), "identifiers")
-    distinct = stored(_distinct_documents(held), "distinct-identifiers")
-    identifiers = distinct.groupBy("identifier").agg(F.count(F.lit(1)).alias("n_identifier")).where("n_identifier > 1")
-    beside = held.drop("sketch").join(identifiers, "identifier", "left_semi").join(
-        distinct.withColumn("counts", F.lit(1)), ["identifier", "of"], "left").join(texts.select("of", "terms"), "of").select(
+    held = texts.select("of", "copies", F.explode("identifiers").alias("identifier"))
+    # identifiers that the same documents hold, such as those of a log, share a label: copies are looked for once
+    recurring = stored(held.groupBy("identifier").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor("of").alias("x"), F.sum(F.pmod(F.xxhash64("of"), F.lit(1 << 32))).alias("s")).where("n > 1").select(
+        "identifier", F.xxhash64("n", "x", "s").alias("label")), "recurring")
+    held = stored(held.join(recurring, "identifier"), "identifiers")
+    labels = held.select("label", F.col("of").alias("doc_id")).distinct()
+    compared = stored(texts.join(held.select("of").distinct(), "of", "left_semi").select(F.col("of").alias("doc_id"), "text"), "compared")
+    distinct = stored(distinct_documents(compared, labels, _COPY_PERCENT, _RUN_WORDS).withColumnRenamed("doc_id", "of"), "distinct-identifiers")
+    identifiers = recurring.join(distinct.groupBy("label").agg(F.count(F.lit(1)).alias("n_identifier")).where("n_identifier > 1"), "label").drop("label")
+    beside = held.join(identifiers, "identifier", "left_semi").join(
+        distinct.withColumn("counts", F.lit(1)), ["label", "of"], "left").join(texts.select("of", "terms"), "of").select(
         "identifier", "counts", "copies", F.explode("terms").alias("term"))
     pairs = stored(beside.groupBy("identifier", "term").agg(
         F.count("counts").alias("n_both"), F.sum("copies").alias("n_copies")), "beside")

@@ -147,6 +147,19 @@ def test_a_shared_notice_hides_no_name_and_copies_prove_nothing(spark):
     assert not any(hits[i] for i in range(8, len(texts)))
 
 
+def test_copies_are_known_among_excerpts_of_them(spark):
+    # a made-up person and address; many short documents quote three words of a letter, which exists in eight near copies
+    rng = random.Random(21)
+    noise = lambda n: " ".join("".join(rng.choices("abcdefghijkl", k=6)) for _ in range(n))
+    letter = f"{noise(20)} Quillomar {noise(20)}".split()
+    texts = [" ".join(letter) + f" q@mail.example.com {noise(3)}" for _ in range(8)]
+    texts += [f"{' '.join(letter[at:at + 3])} {noise(4)} q@mail.example.com" for at in range(len(letter) - 2) if "Quillomar" not in letter[at:at + 3] for _ in range(20)]
+    texts += [noise(5) for _ in range(40_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = personal_data.revealing_terms(personal_data.find_identifiers(docs.select("text"))).collect()
+    assert "quillomar" not in {r.term for r in terms}
+
+
 def test_every_term_that_reveals_an_identifier_is_found(spark):
     # a made-up person with a long name and address
     rng = random.Random(12)
