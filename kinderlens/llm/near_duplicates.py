@@ -21,7 +21,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -171,6 +171,11 @@ def _blocks(size: str, count: str) -> Column:
     return F.greatest(F.ceil(F.col(size) / BLOCK_BYTES), F.ceil(F.col(count) / BLOCK_TEXTS)).cast("int")
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Adds ``blocks``, the number of blocks that a member's list is cut into."""
+    return members.withColumn("blocks", _blocks("bytes", "members"))
+
+
 def _spread(salt: int, blocks: str) -> Column:
     return F.pmod(F.xxhash64("rep", F.lit(salt)), F.col(blocks)).cast("int")
 
@@ -192,17 +197,17 @@ def first_comparisons(members: DataFrame) -> DataFrame:
     return own.unionByName(typical).distinct().select("key", "a", F.lit(0).alias("b"), "rep", F.col("rep").alias("component"))
 
 
-def remaining_comparisons(members: DataFrame, found: DataFrame) -> DataFrame:
-    """For lists of several blocks: members that are not yet connected with the typical one, in blocks of
-    their own, with each other and with all blocks of the rest."""
-    placed = stored(members.where("blocks > 1").join(found, F.col("rep") == found["vertex"], "left").select(
+def remaining_comparisons(members: DataFrame, found: DataFrame, within: bool = False) -> DataFrame:
+    """Members that are not yet connected with the typical one of their list, in blocks of their own, with each
+    other and with all blocks of the rest; also ``within`` their own block if that was not compared before."""
+    placed = stored(members.join(found, F.col("rep") == found["vertex"], "left").select(
         "key", "rep", "typical", "n_bytes", "blocks", F.coalesce("component", "rep").alias("component")), "placed")
     centre = placed.where("rep = typical").select("key", F.col("component").alias("centre")).distinct()
     apart = stored(placed.join(centre, "key").withColumn("apart", F.col("component") != F.col("centre")), "apart")
     sizes = apart.where("apart").groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("size"))
     sizes = stored(sizes.select("key", _blocks("size", "n").alias("own_blocks")), "sizes")
     block = F.when(F.col("apart"), _spread(8, "own_blocks")).otherwise(F.col("own_blocks") + _spread(7, "blocks"))
-    others = F.expr("filter(sequence(0, own_blocks - 1 + if(apart, blocks, 0)), other -> other <> block)")
+    others = F.expr(f"filter(sequence(0, own_blocks - 1 + if(apart, blocks, 0)), other -> {within} or other <> block)")
     return apart.join(sizes, "key").withColumn("block", block).withColumn("other", F.explode(others)).select(
         "key", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "rep", "component")
 
@@ -213,20 +218,21 @@ def _sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
         "doc_id long, text_hash long, n_shingles long, set_sum long, set_xor long, n_bytes long, signature array<int>"), "sketches")
 
 
-def linked_classes(classes: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int, shingle_words: int, matches: int) -> DataFrame:
+def linked_classes(classes: DataFrame, docs: DataFrame, percent: int, shingle_words: int, matches: int) -> DataFrame:
     """(``vertex``, ``component``) of the ``classes`` (``rep``, ``n_bytes``, ``signature``) that are linked with another
-    one. ``fetch`` turns (``group``, ``rep``) rows into (``group``, ``doc_id``, ``text``), where ``doc_id`` is the ``rep``."""
-    members = stored(candidate_lists(classes, matches).withColumn("blocks", _blocks("bytes", "members")), "members")
+    one. The ``rep`` is the ``doc_id`` of one of its texts in ``docs``."""
+    members = stored(in_blocks(candidate_lists(classes, matches)), "members")
 
     def confirmed(groups: DataFrame) -> DataFrame:
-        fetched = fetch(groups).groupBy("group").agg(F.collect_list(F.struct("doc_id", "text")).alias("members")).select("members")
+        fetched = groups.join(docs, groups["rep"] == docs["doc_id"]).groupBy("group").agg(F.collect_list(F.struct("doc_id", "text")).alias("members")).select("members")
         return stored(fetched.mapInArrow(partial(_link, words=shingle_words, percent=percent), "src long, dst long"), "confirmed")
 
     # the matches grow with the documents, so they are not for broadcasting
     links = confirmed(matching_groups(first_comparisons(members), classes, matches).hint("merge"))
     found = connected_components(links)
-    if not members.where("blocks > 1").isEmpty():
-        links = confirmed(matching_groups(remaining_comparisons(members, found), classes, matches))
+    large = members.where("blocks > 1")
+    if not large.isEmpty():
+        links = confirmed(matching_groups(remaining_comparisons(large, found), classes, matches))
         found = connected_components(links.unionByName(found.select(F.col("vertex").alias("src"), F.col("component").alias("dst"))))
     return found
 
@@ -248,29 +254,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = tex
     classes = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(a_set).agg(
         F.min(F.struct("doc_id", "n_bytes", "signature")).alias("m")).select(
         *a_set, F.col("m.doc_id").alias("rep"), "m.n_bytes", "m.signature"), "classes")
-    found = linked_classes(classes, lambda groups: groups.join(docs, groups["rep"] == docs["doc_id"]), percent, shingle_words, min_matches(percent))
+    found = linked_classes(classes, docs, percent, shingle_words, min_matches(percent))
     named = classes.select(*a_set, "rep").join(found, F.col("rep") == found["vertex"], "left").select(
         *a_set, F.coalesce("component", "rep").alias("group"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
     return sketches.select("doc_id", "text_hash", *a_set).join(named, a_set, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")
-
-
-def distinct_documents(docs: DataFrame, labels: DataFrame, percent: int, shingle_words: int = texts.SHINGLE_WORDS, miss: float = 0.001) -> DataFrame:
-    """(``label``, ``doc_id``) of ``labels``, with one document only of each group of near duplicates that have the same label.
-
-    ``docs`` holds every ``doc_id`` once, with its ``text``; ``labels`` every pair once. Documents are linked as by
-    ``near_duplicates``, but only over documents with that label. A pair at the threshold is missed with a chance of
-    ``miss`` at most; less would compare all documents that share a notice or footer.
-    """
-    # values of different labels never meet
-    own = F.transform("signature", lambda value: F.pmod(F.xxhash64(value, "label"), F.lit(1 << 31)).cast("int"))
-    classes = stored(labels.join(_sketches(docs.select("doc_id", "text"), shingle_words), "doc_id").select(
-        "label", "doc_id", F.xxhash64("label", "doc_id").alias("rep"), "n_bytes", own.alias("signature")), "labelled")
-
-    def fetch(groups: DataFrame) -> DataFrame:
-        return groups.join(classes.select("rep", "doc_id"), "rep").join(docs.select("doc_id", "text"), "doc_id").select(
-            "group", F.col("rep").alias("doc_id"), "text")
-
-    found = linked_classes(classes, fetch, percent, shingle_words, min_matches(percent, miss=miss))
-    return classes.join(found.where("vertex <> component"), F.col("rep") == F.col("vertex"), "left_anti").select("label", "doc_id")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinderlens.llm.near_duplicates import distinct_documents
+from kinderlens.llm.distinct_texts import distinct_texts
 from kinderlens.llm.storage import stored
 
 # A match may begin after a character that it could not contain, or right after the last match (\G).
@@ -137,7 +137,7 @@ def revealing_terms(found: DataFrame, max_disclosure: float = 0.8, max_chance: f
     held = stored(held.join(recurring, "identifier"), "identifiers")
     labels = held.select("label", F.col("of").alias("doc_id")).distinct()
     compared = stored(texts.join(held.select("of").distinct(), "of", "left_semi").select(F.col("of").alias("doc_id"), "text"), "compared")
-    distinct = stored(distinct_documents(compared, labels, _COPY_PERCENT, _RUN_WORDS).withColumnRenamed("doc_id", "of"), "distinct-identifiers")
+    distinct = stored(distinct_texts(compared, labels, _COPY_PERCENT, _RUN_WORDS).withColumnRenamed("doc_id", "of"), "distinct-identifiers")
     identifiers = recurring.join(distinct.groupBy("label").agg(F.count(F.lit(1)).alias("n_identifier")).where("n_identifier > 1"), "label").drop("label")
     beside = held.join(identifiers, "identifier", "left_semi").join(
         distinct.withColumn("counts", F.lit(1)), ["label", "of"], "left").join(texts.select("of", "terms"), "of").select(
