@@ -144,18 +144,23 @@ def revealing_terms(found: DataFrame, max_disclosure: float = 0.8, max_chance: f
         "identifier", "counts", "copies", F.explode("terms").alias("term"))
     pairs = stored(beside.groupBy("identifier", "term").agg(
         F.count("counts").alias("n_both"), F.sum("copies").alias("n_copies")), "beside")
-    together = stored(pairs.where("n_both > 1").join(identifiers, "identifier"), "together")
-    # only terms that may be among these are counted, and summed up per task first
-    frequency = found.select(F.explode(F.expr(_terms("text"))).alias("term")).join(
-        _may_match("term", together), _coarse("term") == F.col("slot"), "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = found.agg(F.count(F.lit(1)).alias("n")).crossJoin(pairs.agg(F.count(F.lit(1)).alias("n_pairs")))
-    counted = together.join(frequency, "term").join(F.broadcast(total)).withColumn(
-        "n_term", F.expr("greatest(n_term - n_copies + n_both, n_both)"))
+    total = stored(found.agg(F.count(F.lit(1)).alias("n")).crossJoin(pairs.agg(F.count(F.lit(1)).alias("n_pairs"))), "total")
     share = F.expr("ln(n_both * double(n) / (n_term * double(n_identifier))) / ln(greatest(n, n_identifier + 1) / double(n_identifier))")
     # n_both of n_identifier documents hold the term, where n_term of n do in general
     chance = F.expr("""ln(n_pairs) - n_both * ln(n_both * double(n) / (n_identifier * double(n_term)))
         - if(n_both = n_identifier, 0, (n_identifier - n_both) * ln((1 - n_both / n_identifier) / (1 - least(n_term, n - 1) / n)))""")
-    return stored(counted.where((share > max_disclosure) & (chance < F.log(F.lit(max_chance)))).select("term").distinct(), "revealing")
+
+    def disclosing(pairs: DataFrame, frequency: DataFrame) -> DataFrame:
+        return pairs.join(frequency, "term").join(F.broadcast(total)).withColumn(
+            "n_term", F.expr("greatest(n_term - n_copies + n_both, n_both)")).where((share > max_disclosure) & (chance < F.log(F.lit(max_chance))))
+
+    # a term that is too common among texts with identifiers is too common among all, where it needn't be counted
+    at_least = texts.select("copies", F.explode(F.expr(_terms("text"))).alias("term")).groupBy("term").agg(F.sum("copies").alias("n_term"))
+    together = stored(disclosing(pairs.where("n_both > 1").join(identifiers, "identifier"), at_least).drop("n_term", "n", "n_pairs"), "together")
+    # only terms that may be among these are counted, and summed up per task first
+    frequency = found.select(F.explode(F.expr(_terms("text"))).alias("term")).join(
+        _may_match("term", together), _coarse("term") == F.col("slot"), "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    return stored(disclosing(together, frequency).select("term").distinct(), "revealing")
 
 
 def find_personal_data(docs: DataFrame, carry: list[str], max_disclosure: float = 0.8, max_chance: float = 0.01) -> DataFrame:

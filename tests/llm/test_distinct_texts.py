@@ -72,3 +72,16 @@ def test_personal_data_needs_no_python_on_executors(spark, monkeypatch):
         monkeypatch.setattr(type(docs), name, refused)
     found = personal_data.find_personal_data(docs, ["doc_id"]).collect()
     assert {s.hit for r in found for s in r.term_spans} == {"Vorlantes"}
+
+
+def test_common_terms_are_not_counted_in_all_documents(spark, monkeypatch):
+    # made-up names and addresses
+    rng = random.Random(9)
+    noise = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30))
+    texts = [f"{noise()} Vorlantes wrote v@mail.example.com {noise()}" for _ in range(6)]
+    texts += [f"{noise()} wrote {at}@mail.example.com" for at in range(60)] + [noise() for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    steps, real = {}, personal_data.stored
+    monkeypatch.setattr(personal_data, "stored", lambda df, name: steps.setdefault(name, real(df, name)))
+    terms = personal_data.revealing_terms(personal_data.find_identifiers(docs.select("text"))).collect()
+    assert {r.term for r in terms} == {r.term for r in steps["together"].collect()} == {"vorlantes"}
